@@ -28,21 +28,29 @@ _STRICT_JSON = {
 }
 
 
-def parse_purchase(text: Column | str, keep_unparsed: bool = False) -> Column:
+def parse_purchase(text: Column | str) -> Column:
     """Parse a purchase text into ``PURCHASE_SCHEMA``.
 
     NULL, '' or malformed text gives NULL fields; a field whose JSON value has
     the wrong type (such as a quoted number) is NULL on its own while the
-    other fields keep their values.  With ``keep_unparsed`` the struct has an
-    extra field holding the raw text of records that are not one JSON object.
+    other fields keep their values.
     """
-    if not keep_unparsed:
-        return F.from_json(text, PURCHASE_SCHEMA, _STRICT_JSON)
-    schema = T.StructType(
-        PURCHASE_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())]
+    return F.from_json(text, PURCHASE_SCHEMA, _STRICT_JSON)
+
+
+_OBJECT_PROBE = T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())])
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is one strict JSON object (``{}`` included).
+
+    The probe schema has no typed fields, so a mistyped field cannot flag a
+    well-formed object; only text that fails to parse lands in the probe.
+    """
+    probe = F.from_json(
+        text, _OBJECT_PROBE, dict(_STRICT_JSON, columnNameOfCorruptRecord=CORRUPT_FIELD)
     )
-    options = dict(_STRICT_JSON, columnNameOfCorruptRecord=CORRUPT_FIELD)
-    return F.from_json(text, schema, options)
+    return probe.isNotNull() & probe[CORRUPT_FIELD].isNull()
 
 
 def extract_number(text: Column | str, key: str = "average_price") -> Column:

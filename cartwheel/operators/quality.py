@@ -83,8 +83,8 @@ def type_validity(df: DataFrame) -> DataFrame:
     return conditional_counts(df, type_rules())
 
 
-def quality_report(df: DataFrame) -> DataFrame:
-    """All checks as a long table ``(check, name, n)`` from one aggregation.
+def report_specs(df: DataFrame) -> list[tuple[str, str, Column]]:
+    """The checks of the quality report as ``(check, name, predicate)``.
 
     Checks: ``count``/``rows``; ``missing`` per column; ``outlier`` per rule;
     ``type`` per rule.
@@ -93,8 +93,16 @@ def quality_report(df: DataFrame) -> DataFrame:
     specs += [("missing", f.name, missing_condition(f)) for f in df.schema.fields]
     specs += [("outlier", k, v) for k, v in outlier_rules().items()]
     specs += [("type", k, v) for k, v in type_rules().items()]
-    aggs = [_count(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(specs)]
-    wide = df.agg(*aggs)
+    return specs
+
+
+def count_true(cond: Column) -> Column:
+    """Rows where ``cond`` holds (NULL counts as false)."""
+    return _count(cond)
+
+
+def long_report(wide: DataFrame, specs: list[tuple[str, str, Column]]) -> DataFrame:
+    """Turn the one-row counts ``c0, c1, ...`` into ``(check, name, n)`` rows."""
     rows = [
         F.struct(F.lit(check).alias("check"), F.lit(name).alias("name"), F.col(f"c{i}").alias("n"))
         for i, (check, name, _) in enumerate(specs)
@@ -102,6 +110,13 @@ def quality_report(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.check", "r.name", "r.n")
 
 
+def quality_report(df: DataFrame) -> DataFrame:
+    """All checks as a long table ``(check, name, n)`` from one aggregation."""
+    specs = report_specs(df)
+    wide = df.agg(*[_count(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(specs)])
+    return long_report(wide, specs)
+
+
 def grouped_quality(df: DataFrame, key: Column, key_name: str) -> DataFrame:
     """Row count, outliers and invalid dates per value of ``key``."""
     rules = outlier_rules()

@@ -32,8 +32,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -205,8 +208,14 @@ def _scan_partitions(space: PatternSpace, key_type: str):
 def _combine_slices(space: PatternSpace):
     """Per key: combine its slices in task order and emit its pattern counts."""
 
+    cache: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        tables = space.split_tables() if len(pdf) > 1 else None
+        tables = None
+        if len(pdf) > 1:
+            if "t" not in cache:
+                cache["t"] = space.split_tables()
+            tables = cache["t"]
         pdf = pdf.sort_values("_part")
         state = None
         for blob in pdf["state"]:
@@ -324,3 +333,8 @@ def _prefixspan(
     return ps.findFrequentSequentialPatterns(seqs).select(
         F.col("sequence").cast(T.ArrayType(T.ArrayType(T.StringType()))), "freq"
     )
+
+
+# The task functions above are shipped to Python workers by value, so the
+# miner works on executors where this package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
