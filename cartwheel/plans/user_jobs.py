@@ -366,14 +366,27 @@ def latest_user_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return public_profiles(table)
 
 
+_PROFILE_FIELDS = [
+    "user_name",
+    "email",
+    "gender",
+    "age",
+    "income",
+    "credit_score",
+    "is_active",
+    "registration_date",
+    "chinese_address",
+]
+
 LATEST_USER_PROFILES_SQL = (
-    "SELECT id, arg_max(timestamp, k) AS last_timestamp, "
-    + ", ".join(f"arg_max({c}, k) AS {c}" for c in
-                ["user_name", "email", "gender", "age", "income", "credit_score", "is_active",
-                 "registration_date", "chinese_address"])
-    + ", count(*) AS n_records FROM (SELECT *, "
-    "(coalesce(epoch_us(timestamp), -9223372036854775807), purchase_history IS NOT NULL, purchase_history) AS k "
-    "FROM user_records) GROUP BY id"
+    "SELECT id, s.t AS last_timestamp, "
+    + ", ".join(f"s.{c} AS {c}" for c in _PROFILE_FIELDS)
+    + ", n_records FROM (SELECT id, arg_max({'t': timestamp, "
+    + ", ".join(f"'{c}': {c}" for c in _PROFILE_FIELDS)
+    + "}, k) AS s, count(*) AS n_records FROM (SELECT *, "
+    "(coalesce(epoch_us(timestamp), -9223372036854775807), purchase_history IS NOT NULL, purchase_history, "
+    + ", ".join(f"{c} IS NOT NULL, {c}" for c in _PROFILE_FIELDS)
+    + ") AS k FROM user_records) GROUP BY id)"
 )
 
 
