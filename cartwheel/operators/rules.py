@@ -18,6 +18,8 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.session import checkpointed
+
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 
 
@@ -28,8 +30,13 @@ def fit_fpgrowth(
     min_confidence: float = 0.8,
     num_partitions: int | None = None,
 ) -> FPGrowthModel:
-    """Fit FP-growth over ``baskets``; NULL baskets are ignored, empty ones count."""
-    data = baskets.select(F.array_distinct(F.col(items_col)).alias("items"))
+    """Fit FP-growth over ``baskets``; NULL baskets are ignored, empty ones count.
+
+    The baskets are checkpointed first: FP-growth reads its input several
+    times (counting, frequent items, the trees, and again for the rules), and
+    the checkpoint keeps those reads from recomputing the upstream plan.
+    """
+    data = checkpointed(baskets.select(F.array_distinct(F.col(items_col)).alias("items")))
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)

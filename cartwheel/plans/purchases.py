@@ -62,11 +62,17 @@ def record_items(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     """
     keep = keep if keep is not None else ["id", "timestamp"]
     parsed = records.select(*keep, parse_purchase("purchase_history").alias("_p"))
-    return parsed.select(
+    # The outer form plus a filter on the position drops records without
+    # items exactly like posexplode, but stops the optimizer from copying the
+    # JSON parse into an inferred filter: each record is parsed once.
+    exploded = parsed.select(
         *keep,
-        F.posexplode("_p.items").alias("item_pos", "_item"),
+        F.posexplode_outer("_p.items").alias("item_pos", "_item"),
         F.col("_p.category").alias("purchase_category"),
-    ).select(*keep, "item_pos", F.col("_item.id").alias("item_id"), "purchase_category")
+    ).where(F.col("item_pos").isNotNull())
+    return exploded.select(
+        *keep, "item_pos", F.col("_item.id").alias("item_id"), "purchase_category"
+    )
 
 
 def enriched_catalog(catalog_lines: DataFrame, category_map: DataFrame) -> DataFrame:

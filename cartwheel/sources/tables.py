@@ -108,9 +108,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str)
     return df.select(*[f.name for f in schema.fields])
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A Parquet file is split at row groups, so a file with one large row group
+    is read by one task however many cores there are.  Large inputs have far
+    more splits than cores and are returned untouched; a small input with few
+    splits is spread round-robin so the parsing after the scan runs in
+    parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_user_records(spark: SparkSession, path: str) -> DataFrame:
     """All user-record files at ``path`` as one table of the declared columns."""
-    return read_table(spark, path, USER_RECORDS_SCHEMA, "user_records")
+    return spread_small_input(read_table(spark, path, USER_RECORDS_SCHEMA, "user_records"))
 
 
 def read_catalog_lines(spark: SparkSession, path: str) -> DataFrame:
