@@ -54,8 +54,11 @@ _N_SLOT = -1
 class PatternSpace:
     """Numbering of all patterns of length 1..L over an alphabet of size A.
 
-    Level k holds the ``A^k`` patterns of length k, in mixed radix with the
-    first item most significant, after the ``A + ... + A^(k-1)`` shorter ones.
+    Level k holds the ``A^k`` patterns of length k after the ``A + ... +
+    A^(k-1)`` shorter ones.  Within a level a pattern ``c1 c2 ... ck`` has the
+    local number ``c1 + c2 A + ... + ck A^(k-1)``: the last item is the most
+    significant digit, so appending item ``x`` to every pattern of level k
+    fills one contiguous block of level k + 1.
     """
 
     def __init__(self, alphabet_size: int, max_length: int):
@@ -65,23 +68,24 @@ class PatternSpace:
         for k in range(1, max_length + 1):
             self.base[k + 1] = self.base[k] + alphabet_size**k
         self.size = self.base[max_length + 1]
-
-    def level(self, k: int) -> slice:
-        return slice(self.base[k], self.base[k + 1])
+        # (start of level k, size of level k, start of level k + 1) per k.
+        self._levels = [
+            (self.base[k], alphabet_size**k, self.base[k + 1]) for k in range(max_length - 1, 0, -1)
+        ]
 
     def new_state(self) -> np.ndarray:
         return np.zeros(self.size, dtype=bool)
 
     def extend(self, state: np.ndarray, code: int) -> None:
-        """Append one step ``code`` to the sequence whose pattern set is ``state``."""
-        a = self.a
-        for k in range(self.length - 1, 0, -1):
-            shorter = state[self.level(k)]
-            if not shorter.any():
-                continue
-            longer = state[self.level(k + 1)].reshape(a**k, a)
-            longer[:, code] |= shorter
-        state[self.base[1] + code] = True
+        """Append one step ``code`` to the sequence whose pattern set is ``state``.
+
+        Longer levels are updated first so that a step is used at most once
+        in each new pattern.
+        """
+        for start, size, nxt in self._levels:
+            block = state[nxt + code * size : nxt + (code + 1) * size]
+            np.bitwise_or(block, state[start : start + size], out=block)
+        state[code] = True
 
     def split_tables(self) -> tuple[np.ndarray, np.ndarray]:
         """For each pattern and split point, the ids of its prefix and suffix.
@@ -97,14 +101,8 @@ class PatternSpace:
             rows = self.base[k] + local
             for j in range(0, k + 1):
                 tail = k - j
-                if j == 0:
-                    prefix[rows, j] = empty
-                else:
-                    prefix[rows, j] = self.base[j] + local // (self.a**tail)
-                if tail == 0:
-                    suffix[rows, j] = empty
-                else:
-                    suffix[rows, j] = self.base[tail] + local % (self.a**tail)
+                prefix[rows, j] = empty if j == 0 else self.base[j] + local % (self.a**j)
+                suffix[rows, j] = empty if tail == 0 else self.base[tail] + local // (self.a**j)
         return prefix, suffix
 
     def concat(self, left: np.ndarray, right: np.ndarray, tables) -> np.ndarray:
@@ -175,32 +173,26 @@ def _scan_partitions(space: PatternSpace, key_type: str):
         if current is not None:
             boundary.append((current, part, _pack(state)))
         nz = np.flatnonzero(counts)
-        out = pd.DataFrame(
+        # One row carries this task's whole count vector (sparse), so the
+        # Python-to-JVM transfer is two arrays rather than a row per pattern.
+        rows = [
             {
-                "kind": np.zeros(len(nz) + 1, dtype=np.int32),
-                "_key": pd.Series([None] * (len(nz) + 1), dtype=object),
-                "_part": np.full(len(nz) + 1, -1, dtype=np.int32),
-                "pattern": np.r_[nz, _N_SLOT].astype(np.int64),
-                "cnt": np.r_[counts[nz], inner_keys].astype(np.int64),
-                "state": pd.Series([None] * (len(nz) + 1), dtype=object),
+                "kind": 0,
+                "_key": None,
+                "_part": -1,
+                "patterns": np.r_[nz, _N_SLOT].astype(np.int64),
+                "cnts": np.r_[counts[nz], inner_keys].astype(np.int64),
+                "state": None,
             }
-        )
-        if boundary:
-            b = pd.DataFrame(
-                {
-                    "kind": np.ones(len(boundary), dtype=np.int32),
-                    "_key": pd.Series([x[0] for x in boundary], dtype=object),
-                    "_part": np.array([x[1] for x in boundary], dtype=np.int32),
-                    "pattern": np.zeros(len(boundary), dtype=np.int64),
-                    "cnt": np.zeros(len(boundary), dtype=np.int64),
-                    "state": pd.Series([x[2] for x in boundary], dtype=object),
-                }
-            )
-            out = pd.concat([out, b], ignore_index=True)
-        yield out
+        ]
+        rows += [
+            {"kind": 1, "_key": k, "_part": p, "patterns": None, "cnts": None, "state": blob}
+            for k, p, blob in boundary
+        ]
+        yield pd.DataFrame(rows, columns=["kind", "_key", "_part", "patterns", "cnts", "state"])
 
     schema = (
-        f"kind int, _key {key_type}, _part int, pattern long, cnt long, state binary"
+        f"kind int, _key {key_type}, _part int, patterns array<long>, cnts array<long>, state binary"
     )
     return scan, schema
 
@@ -244,7 +236,7 @@ def _decode(space: PatternSpace, alphabet: Sequence[str], pattern: Column) -> Co
     a = space.a
 
     def step(j):
-        power = F.pow(F.lit(float(a)), (level - j).cast("double")).cast("long")
+        power = F.pow(F.lit(float(a)), (j - 1).cast("double")).cast("long")
         digit = F.pmod(F.floor(local / power).cast("long"), F.lit(a)).cast("int")
         return F.array(F.element_at(names, digit + 1))
 
@@ -294,7 +286,11 @@ def frequent_sequences(
     key_type = steps.schema[key].dataType.simpleString()
     scan, schema = _scan_partitions(space, key_type)
     scanned = checkpointed(ranged.mapInPandas(scan, schema))
-    inner = scanned.where(F.col("kind") == 0).select("pattern", "cnt")
+    inner = (
+        scanned.where(F.col("kind") == 0)
+        .select(F.explode(F.arrays_zip("patterns", "cnts")).alias("z"))
+        .select(F.col("z.patterns").alias("pattern"), F.col("z.cnts").alias("cnt"))
+    )
     cut = (
         scanned.where(F.col("kind") == 1)
         .select("_key", "_part", "state")
