@@ -87,32 +87,30 @@ def exact_quantiles(
     """
     if not specs:
         return []
+    # One aggregation gives the counts, the value range and a sketched
+    # bracket around each target.  The target position ceil(p n) lies within
+    # 1/n of p, far inside the margin whenever the sketch is approximate (for
+    # small n the sketch holds every value); the exact pass below checks the
+    # bracket anyway and widens it on a miss.
     margin = 3.0 / accuracy
-    counts = df.agg(
-        *[F.count(F.col(c)).alias(f"n{i}") for i, (c, _) in enumerate(specs)],
-        *[F.min(F.col(c).cast("double")).alias(f"mn{i}") for i, (c, _) in enumerate(specs)],
-        *[F.max(F.col(c).cast("double")).alias(f"mx{i}") for i, (c, _) in enumerate(specs)],
-    ).first()
+    aggs = []
+    for i, (c, p) in enumerate(specs):
+        v = F.col(c).cast("double")
+        lo_q, hi_q = max(0.0, p - margin), min(1.0, p + margin)
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.min(v).alias(f"mn{i}"),
+            F.max(v).alias(f"mx{i}"),
+            F.percentile_approx(v, F.array(F.lit(lo_q), F.lit(hi_q)), F.lit(accuracy)).alias(f"b{i}"),
+        ]
+    counts = df.agg(*aggs).first()
     n = [counts[f"n{i}"] for i in range(len(specs))]
     k = [target_position(p, n[i]) if n[i] else None for i, (_, p) in enumerate(specs)]
-    # Sketch a bracket around each target position.
-    sketch_aggs = []
-    for i, (c, _) in enumerate(specs):
-        if not n[i]:
-            continue
-        q = k[i] / n[i]
-        lo_q, hi_q = max(0.0, q - margin), min(1.0, q + margin)
-        sketch_aggs.append(
-            F.percentile_approx(
-                F.col(c).cast("double"), F.array(F.lit(lo_q), F.lit(hi_q)), F.lit(accuracy)
-            ).alias(f"b{i}")
-        )
     brackets: dict[int, tuple[float, float]] = {}
-    if sketch_aggs:
-        b = df.agg(*sketch_aggs).first()
-        for i in range(len(specs)):
-            if n[i]:
-                brackets[i] = (b[f"b{i}"][0], b[f"b{i}"][1])
+    for i in range(len(specs)):
+        if n[i]:
+            lo, hi = counts[f"b{i}"]
+            brackets[i] = (min(lo, hi), max(lo, hi))
     result: list[float | None] = [None] * len(specs)
     pending = dict(brackets)
     for _attempt in range(2):

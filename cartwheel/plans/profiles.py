@@ -66,41 +66,93 @@ def latest_user_profiles(records: DataFrame) -> DataFrame:
 
 HISTORY_COLUMNS = ["id", "valid_from", "valid_to", *PROFILE_COLUMNS, "n_records"]
 
+# Width of the time buckets that split a user's rows (one hour, in microseconds).
+HOUR_MICROS = 3_600_000_000
 
-def profile_history(records: DataFrame) -> DataFrame:
+
+def profile_history(records: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """One row per version: a maximal run of rows with equal profile fields.
 
     Rows with a timestamp are ordered per user by timestamp, then purchase
-    text (NULL first).  ``valid_to`` is the next version's ``valid_from``.
-    Identical repeated rows never start a version because they are merged
-    before ordering.
+    text (NULL first), then the profile fields.  ``valid_to`` is the next
+    version's ``valid_from``; ``n_records`` counts the run's rows, repeats
+    included.  Identical repeated rows are merged before ordering, so they
+    never start a version.
+
+    No window spans all rows of a user: rows are ordered within (user, time
+    bucket) groups, and only per-bucket summaries, whose number is bounded by
+    the calendar rather than by the rows, are ordered per user to carry the
+    previous profile and the row offsets across buckets.  A user with a large
+    share of all rows is therefore spread over many tasks.
     """
+    profile = F.struct(*PROFILE_COLUMNS)
+    order = F.struct("timestamp", "purchase_history", *PROFILE_COLUMNS)
     rows = (
         records.where(F.col("timestamp").isNotNull())
         .groupBy("id", "timestamp", "purchase_history", *PROFILE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
+        .select(
+            "id",
+            "timestamp",
+            "_copies",
+            F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)).alias("_b"),
+            order.alias("_o"),
+            profile.alias("_prof"),
+        )
     )
-    order = Window.partitionBy("id").orderBy(
-        F.col("timestamp").asc(), F.col("purchase_history").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in PROFILE_COLUMNS],
+    in_bucket = Window.partitionBy("id", "_b").orderBy("_o")
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.select(
+        "*",
+        F.lag("_prof").over(in_bucket).alias("_prev_in"),
+        (F.row_number().over(in_bucket) == 1).alias("_first_in"),
+        F.sum("_copies").over(upto).alias("_cum_in"),
     )
-    profile = F.struct(*PROFILE_COLUMNS)
-    changed = ~F.coalesce(F.lag(profile).over(order).eqNullSafe(profile), F.lit(False))
-    runs = rows.withColumn("_new", changed.cast("int")).withColumn(
-        "_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    per_user = Window.partitionBy("id").orderBy("_b")
+    buckets = rows.groupBy("id", "_b").agg(
+        F.max_by("_prof", "_o").alias("_last"), F.sum("_copies").alias("_bc")
     )
-    versions = runs.groupBy("id", "_run").agg(
-        F.min("timestamp").alias("valid_from"),
-        F.sum("_copies").alias("n_records"),
-        F.first(profile, ignorenulls=False).alias("_p"),
+    buckets = buckets.select(
+        "id",
+        "_b",
+        F.lag("_last").over(per_user).alias("_prev_last"),
+        F.coalesce(
+            F.sum("_bc").over(per_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.sum("_bc").over(Window.partitionBy("id")).alias("_total"),
     )
-    nxt = Window.partitionBy("id").orderBy("valid_from")
-    return versions.select(
+    joined = ranked.join(buckets, ["id", "_b"])
+    prev = F.when(F.col("_first_in"), F.col("_prev_last")).otherwise(F.col("_prev_in"))
+    changed = prev.isNull() | ~prev.eqNullSafe(F.col("_prof"))
+    starts = joined.where(changed).select(
+        "id",
+        "_b",
+        "_o",
+        "_prof",
+        "_total",
+        F.col("timestamp").alias("valid_from"),
+        (F.col("_offset") + F.col("_cum_in") - F.col("_copies")).alias("_start"),
+    )
+    next_in = Window.partitionBy("id", "_b").orderBy("_o")
+    with_next = starts.select(
+        "*",
+        F.lead("_start").over(next_in).alias("_next_start"),
+        F.lead("valid_from").over(next_in).alias("_next_from"),
+    )
+    firsts = starts.groupBy("id", "_b").agg(
+        F.min(F.struct("_o", "_start", "valid_from")).alias("_first")
+    )
+    firsts = firsts.select(
+        "id", "_b", F.lead("_first").over(Window.partitionBy("id").orderBy("_b")).alias("_later")
+    )
+    done = with_next.join(firsts, ["id", "_b"])
+    next_start = F.coalesce(F.col("_next_start"), F.col("_later._start"))
+    return done.select(
         "id",
         "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"),
-        *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS],
-        F.col("n_records").cast("long").alias("n_records"),
+        F.coalesce(F.col("_next_from"), F.col("_later.valid_from")).alias("valid_to"),
+        *[F.col(f"_prof.{c}").alias(c) for c in PROFILE_COLUMNS],
+        (F.coalesce(next_start, F.col("_total")) - F.col("_start")).cast("long").alias("n_records"),
     )
 
 

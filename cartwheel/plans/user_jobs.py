@@ -397,6 +397,27 @@ def profile_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(history, f"{run_dir(spark, 'profile_history')}/history")
 
 
+def _history_sql() -> str:
+    cols = _PROFILE_FIELDS
+    prof = "{" + ", ".join(f"'{c}': {c}" for c in cols) + "}"
+    order = "timestamp, purchase_history NULLS FIRST, " + ", ".join(f"{c} NULLS FIRST" for c in cols)
+    return (
+        "WITH r AS (SELECT id, timestamp, purchase_history, " + ", ".join(cols) + ", count(*) AS copies "
+        "FROM user_records WHERE timestamp IS NOT NULL GROUP BY ALL), "
+        f"o AS (SELECT *, {prof} AS prof, lag({prof}) OVER w AS prev, "
+        "sum(copies) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - copies AS start, "
+        f"sum(copies) OVER (PARTITION BY id) AS total FROM r WINDOW w AS (PARTITION BY id ORDER BY {order})), "
+        "c AS (SELECT * FROM o WHERE prev IS NULL OR prev IS DISTINCT FROM prof) "
+        "SELECT id, timestamp AS valid_from, lead(timestamp) OVER v AS valid_to, "
+        + ", ".join(cols)
+        + ", CAST(coalesce(lead(start) OVER v, total) - start AS BIGINT) AS n_records "
+        "FROM c WINDOW v AS (PARTITION BY id ORDER BY start)"
+    )
+
+
+PROFILE_HISTORY_SQL = _history_sql()
+
+
 def user_kmeans_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five k-means clusters of current profiles on standardised features."""
     profiles = latest_user_profiles(load_records(spark, base_dir))
