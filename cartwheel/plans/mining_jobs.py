@@ -17,6 +17,51 @@ from cartwheel.session import output_dir
 from cartwheel.sources.sinks import read_jsonl, write_jsonl, write_table
 
 
+def _itemsets_sql(baskets: str, min_support: float) -> str:
+    """Frequent itemsets by enumerating every subset of every basket.
+
+    Only suitable for small baskets (category baskets); ``baskets`` must give
+    a column ``items`` of sorted distinct items.
+    """
+    return (
+        f"WITH b AS ({baskets}), n AS (SELECT count(*) AS n FROM b), "
+        "s AS (SELECT list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS items "
+        "FROM b, range(1, CAST(1 AS BIGINT) << len(items)) r(m)) "
+        "SELECT items, count(*) AS freq FROM s GROUP BY items "
+        f"HAVING count(*) >= (SELECT ceil(CAST({min_support!r} AS DOUBLE) * n) FROM n)"
+    )
+
+
+def _rules_sql(baskets: str, min_support: float, min_confidence: float) -> str:
+    """Association rules X => {y} from the enumerated frequent itemsets."""
+    return (
+        f"WITH f AS ({_itemsets_sql(baskets, min_support)}), n AS (SELECT count(*) AS n FROM ({baskets})), "
+        "r AS (SELECT list_filter(f.items, lambda x: x <> t.y) AS antecedent, [t.y] AS consequent, "
+        "f.freq AS fxy FROM f, unnest(f.items) AS t(y) WHERE len(f.items) >= 2) "
+        "SELECT r.antecedent, r.consequent, fxy / fx.freq AS confidence, "
+        "(fxy / fx.freq) / (fy.freq / n.n) AS lift, fxy / n.n AS support "
+        "FROM r JOIN f fx ON fx.items = r.antecedent JOIN f fy ON fy.items = r.consequent, n "
+        f"WHERE fxy / fx.freq >= CAST({min_confidence!r} AS DOUBLE)"
+    )
+
+
+_USER_BASKETS = f"SELECT id, list_sort(list_distinct(list(main_category))) AS items FROM {M.FACTS} GROUP BY id"
+_REFUND_BASKETS = (
+    f"SELECT id, list_sort(list_distinct(list(main_category))) AS items FROM {M.FACTS} "
+    "WHERE purchase_status IN ('已退款', '部分退款') GROUP BY id"
+)
+_PAYMENT_BASKETS = (
+    f"SELECT payment_method, list_sort(list_distinct(list(main_category))) AS items FROM {M.FACTS} "
+    "WHERE payment_method IS NOT NULL GROUP BY payment_method"
+)
+_RECORD_CATEGORY_BASKETS = (
+    "SELECT id, list_sort(list_distinct(list(cat))) AS items FROM "
+    f"(SELECT id, {M.json_text('j', '$.category')} AS cat FROM {M.PARSED_RECORDS} "
+    "WHERE json_type(j, '$.items') = 'ARRAY' AND json_array_length(j, '$.items') > 0) "
+    "WHERE cat IS NOT NULL GROUP BY id"
+)
+
+
 def user_category_baskets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.user_category_baskets(load_facts(spark, base_dir))
 
@@ -41,10 +86,16 @@ def frequent_itemsets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.category_itemsets(load_facts(spark, base_dir), 0.05)
 
 
+FREQUENT_ITEMSETS_SQL = _itemsets_sql(_USER_BASKETS, 0.05)
+
+
 def user_category_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.user_category_rules(load_facts(spark, base_dir), 0.05, 0.5)
 
 
+USER_CATEGORY_RULES_SQL = _rules_sql(_USER_BASKETS, 0.05, 0.5)
+
+
 def recommend_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.recommend_categories(load_facts(spark, base_dir), 0.05, 0.5)
 
@@ -53,10 +104,19 @@ def category_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.category_rules(load_records(spark, base_dir))
 
 
+CATEGORY_RULES_SQL = (
+    f"SELECT * FROM ({_rules_sql(_RECORD_CATEGORY_BASKETS, 0.02, 0.5)}) "
+    f"WHERE list_contains(antecedent, '{mining.ELECTRONICS}') OR list_contains(consequent, '{mining.ELECTRONICS}')"
+)
+
+
 def payment_category_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.payment_category_rules(load_facts(spark, base_dir))
 
 
+PAYMENT_CATEGORY_RULES_SQL = _rules_sql(_PAYMENT_BASKETS, 0.01, 0.6)
+
+
 def payment_pair_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.payment_pair_rules(load_facts(spark, base_dir))
 
@@ -81,6 +141,9 @@ def refund_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.refund_rules(load_facts(spark, base_dir))
 
 
+REFUND_RULES_SQL = _rules_sql(_REFUND_BASKETS, 0.005, 0.4)
+
+
 def purchase_sequences_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.purchase_sequences(load_facts(spark, base_dir))
 

@@ -226,6 +226,28 @@ def segment_category_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.segment_category_mix(load_facts(spark, base_dir), t)
 
 
+def _segment_mix_sql() -> str:
+    from cartwheel.plans.user_jobs import CLEAN_USERS_SQL
+
+    thresholds = (
+        f"(SELECT quantile_disc(income, 0.8) AS ti, quantile_disc(credit_score, 0.8) AS tc, "
+        f"quantile_disc(reg_days, 0.2) AS td FROM ({CLEAN_USERS_SQL}) WHERE income > 0)"
+    )
+    clean_income = "CASE WHEN f.income < 0 THEN 0.0 ELSE f.income END"
+    reg_days = f"CAST(DATE '{users.DEFAULT_AS_OF}' - {M.date_of('f.registration_date')} AS INTEGER)"
+    flag = (
+        f"coalesce({clean_income} > 0 AND {clean_income} >= t.ti AND f.credit_score >= t.tc "
+        f"AND {reg_days} <= t.td, false)"
+    )
+    return (
+        f"SELECT {flag} AS in_segment, f.main_category, count(*) AS n FROM {FACTS} f, {thresholds} t "
+        "GROUP BY 1, 2"
+    )
+
+
+SEGMENT_CATEGORY_MIX_SQL = _segment_mix_sql()
+
+
 def audit_basket_inputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checks on the payment-basket input."""
     return P.audit_basket_inputs(load_facts(spark, base_dir))
@@ -242,3 +264,13 @@ AUDIT_BASKET_INPUTS_SQL = (
 def describe_purchase_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """count/mean/stddev/min/max of payment method and main category."""
     return P.describe_purchase_columns(load_facts(spark, base_dir))
+
+
+_BOTH = f"(SELECT * FROM {FACTS} WHERE payment_method IS NOT NULL AND main_category IS NOT NULL)"
+DESCRIBE_PURCHASE_COLUMNS_SQL = (
+    "SELECT 'count' AS summary, CAST(count(payment_method) AS VARCHAR) AS payment_method, "
+    f"CAST(count(main_category) AS VARCHAR) AS main_category FROM {_BOTH} "
+    "UNION ALL SELECT 'mean', NULL, NULL UNION ALL SELECT 'stddev', NULL, NULL "
+    f"UNION ALL SELECT 'min', min(payment_method), min(main_category) FROM {_BOTH} "
+    f"UNION ALL SELECT 'max', max(payment_method), max(main_category) FROM {_BOTH}"
+)
