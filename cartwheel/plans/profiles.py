@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import checkpointed
 from cartwheel.sources.tables import PROFILE_COLUMNS
 
 PROFILE_TABLE_COLUMNS = ["id", "last_timestamp", *PROFILE_COLUMNS, "n_records"]
@@ -87,7 +88,9 @@ def profile_history(records: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
     """
     profile = F.struct(*PROFILE_COLUMNS)
     order = F.struct("timestamp", "purchase_history", *PROFILE_COLUMNS)
-    rows = (
+    # The de-duplicated rows feed four branches below; checkpointing them
+    # keeps the de-duplicating shuffle from running once per branch.
+    rows = checkpointed(
         records.where(F.col("timestamp").isNotNull())
         .groupBy("id", "timestamp", "purchase_history", *PROFILE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
@@ -124,7 +127,7 @@ def profile_history(records: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
     joined = ranked.join(buckets, ["id", "_b"])
     prev = F.when(F.col("_first_in"), F.col("_prev_last")).otherwise(F.col("_prev_in"))
     changed = prev.isNull() | ~prev.eqNullSafe(F.col("_prof"))
-    starts = joined.where(changed).select(
+    starts = checkpointed(joined.where(changed).select(
         "id",
         "_b",
         "_o",
@@ -132,7 +135,7 @@ def profile_history(records: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
         "_total",
         F.col("timestamp").alias("valid_from"),
         (F.col("_offset") + F.col("_cum_in") - F.col("_copies")).alias("_start"),
-    )
+    ))
     next_in = Window.partitionBy("id", "_b").orderBy("_o")
     with_next = starts.select(
         "*",

@@ -270,14 +270,12 @@ def _segment_sql(exact: bool = True) -> str:
 
 def high_value_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The high-value segment with sketched thresholds."""
-    clean = users.clean_users(load_records(spark, base_dir), AS_OF)
-    return users.high_value_users(clean, exact=False)
+    return users.high_value_records(load_records(spark, base_dir), AS_OF, exact=False)
 
 
 def high_value_users_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The high-value segment with exact thresholds."""
-    clean = users.clean_users(load_records(spark, base_dir), AS_OF)
-    return users.high_value_users(clean, exact=True)
+    return users.high_value_records(load_records(spark, base_dir), AS_OF, exact=True)
 
 
 HIGH_VALUE_USERS_EXACT_SQL = _segment_sql(exact=True)

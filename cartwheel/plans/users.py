@@ -68,10 +68,20 @@ class Thresholds:
 
 
 def segment_population(clean: DataFrame) -> DataFrame:
-    """Cleaned rows with a positive income (the raw income decides)."""
+    """Cleaned rows with a positive income."""
     return clean.where(F.col("income") > 0)
 
 
+def positive_income_records(records: DataFrame) -> DataFrame:
+    """Raw records whose income is positive.
+
+    Cleaning only changes negative incomes, so a raw income above 0 equals
+    the cleaned one; filtering the raw column lets the Parquet scan skip row
+    groups by their statistics.
+    """
+    return records.where(F.col("income") > 0)
+
+
 def segment_thresholds(
     clean: DataFrame,
     exact: bool = False,
@@ -112,6 +122,37 @@ def high_value_users(
     return clean.where(in_segment(t)).select(*SEGMENT_COLUMNS)
 
 
+def raw_segment_filter(t: Thresholds):
+    """The income and credit parts of the segment test on raw columns.
+
+    With every threshold from the positive-income population, ``income >= ti``
+    implies a positive raw income, which equals the cleaned value.
+    """
+    if t.empty:
+        return F.lit(False)
+    return (F.col("income") >= F.lit(t.income)) & (F.col("credit_score") >= F.lit(t.credit_score))
+
+
+def high_value_records(
+    records: DataFrame,
+    as_of: str | _dt.date | None = DEFAULT_AS_OF,
+    exact: bool = False,
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """The high-value segment computed from raw records.
+
+    Same rows as ``high_value_users(clean_users(records))``, but the
+    population and the income and credit tests are applied to raw columns
+    before cleaning, so they reach the Parquet scan as pushed filters.
+    """
+    pop = clean_users(positive_income_records(records), as_of)
+    t = segment_thresholds(pop, exact=exact, accuracy=accuracy)
+    if t.empty:
+        return clean_users(records.where(F.lit(False)), as_of).select(*SEGMENT_COLUMNS)
+    rows = clean_users(records.where(raw_segment_filter(t)), as_of)
+    return rows.where(F.col("reg_days") <= F.lit(t.reg_days)).select(*SEGMENT_COLUMNS)
+
+
 def segment_scatter(segment: DataFrame, x: str = "income", y: str = "credit_score") -> DataFrame:
     """Each distinct ``(x, y)`` point of the segment with its count."""
     return segment.groupBy(x, y).agg(F.count(F.lit(1)).alias("n"))

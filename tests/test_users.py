@@ -100,3 +100,14 @@ def test_top_groups_ties(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,), ("",)], "province string")
     got = [(r.province, r.n, r.rank) for r in users.top_groups(df, "province", 10).orderBy("rank").collect()]
     assert got == [("c", 2, 1), ("", 1, 2), ("a", 1, 3), ("b", 1, 4), (None, 1, 5)]
+
+
+def test_segment_from_raw_records_equals_cleaned_path(spark, records, scratch_dir):
+    records.write.parquet(f"{scratch_dir}/users")
+    stored = spark.read.parquet(f"{scratch_dir}/users")
+    clean = users.clean_users(stored, "2025-01-01")
+    direct = users.high_value_users(clean, exact=True)
+    pushed = users.high_value_records(stored, "2025-01-01", exact=True)
+    assert sorted(map(tuple, pushed.collect())) == sorted(map(tuple, direct.collect()))
+    plan = pushed._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(income), IsNotNull(credit_score), GreaterThanOrEqual(income" in plan
