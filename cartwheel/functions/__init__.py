@@ -5,7 +5,7 @@ code generation and never call into Python per row.
 """
 
 from cartwheel.functions.arrays import stringify_arrays
-from cartwheel.functions.dates import days_since, parse_date, utc_date
+from cartwheel.functions.dates import calendar_parts, days_since, parse_date, utc_date
 from cartwheel.functions.labels import hash_unit, payment_label, refund_label
 from cartwheel.functions.purchase import (
     PURCHASE_SCHEMA,
@@ -18,6 +18,7 @@ from cartwheel.functions.text import extract_province
 __all__ = [
     "OTHER_CATEGORY",
     "PURCHASE_SCHEMA",
+    "calendar_parts",
     "days_since",
     "extract_number",
     "extract_province",

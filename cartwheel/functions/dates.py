@@ -39,3 +39,13 @@ def utc_date(ts: Column | str) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     days = F.floor(F.unix_micros(ts) / F.lit(float(_MICROS_PER_DAY))).cast("int")
     return F.date_from_unix_date(days)
+
+
+def calendar_parts(date: Column | str) -> Column:
+    """``struct(month 1-12, quarter 1-4, weekday 1-7 with Sunday = 1)`` of a date."""
+    date = F.col(date) if isinstance(date, str) else date
+    return F.struct(
+        F.month(date).alias("month"),
+        F.quarter(date).alias("quarter"),
+        F.dayofweek(date).alias("weekday"),
+    )

@@ -29,15 +29,20 @@ def outlier_rules() -> dict[str, Column]:
 BOOLEAN_WORDS = ("true", "false", "t", "f", "yes", "no", "y", "n", "1", "0")
 
 
-def invalid_boolean(col: str) -> Column:
-    """A non-NULL flag whose trimmed, lower-cased text is not a boolean word."""
+def invalid_boolean(col: str, null_is_invalid: bool = False) -> Column:
+    """A flag whose trimmed, lower-cased text is not a boolean word.
+
+    NULL is valid unless ``null_is_invalid``.
+    """
     c = F.col(col)
-    return c.isNotNull() & ~F.lower(F.trim(c)).isin(*BOOLEAN_WORDS)
+    bad = ~F.lower(F.trim(c)).isin(*BOOLEAN_WORDS)
+    return (c.isNull() | bad) if null_is_invalid else (c.isNotNull() & bad)
 
 
-def invalid_date(col: str) -> Column:
-    """A registration text that names no date (NULL and '' included)."""
-    return parse_date(col).isNull()
+def invalid_date(col: str, null_is_invalid: bool = True) -> Column:
+    """A text that names no date; NULL counts unless ``null_is_invalid`` is off."""
+    bad = parse_date(col).isNull()
+    return bad if null_is_invalid else (F.col(col).isNotNull() & bad)
 
 
 def type_rules() -> dict[str, Column]:

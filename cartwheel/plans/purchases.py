@@ -83,6 +83,20 @@ def enriched_catalog(catalog_lines: DataFrame, category_map: DataFrame) -> DataF
     return map_taxonomy(entries, category_map, "category", "main_category")
 
 
+def join_catalog(
+    items: DataFrame, catalog: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Left join of item rows (``item_id``) to catalog entries (``_product_id``).
+
+    Unknown and NULL ids keep one row with NULL catalog fields; an id listed
+    k times gives k rows.  The catalog is broadcast only after its row count
+    is checked against ``broadcast_rows``; otherwise both sides are shuffled
+    on the id and adaptive execution splits a hot id.
+    """
+    side = broadcast_if_small(catalog, broadcast_rows)
+    return items.join(side, items["item_id"] == side["_product_id"], "left").drop("_product_id")
+
+
 def flatten_purchases(
     records: DataFrame,
     catalog_lines: DataFrame,
@@ -102,8 +116,7 @@ def flatten_purchases(
     items = record_items(records, keep=["id", "timestamp", *PROFILE_COLUMNS]).drop(
         "purchase_category"
     )
-    catalog = broadcast_if_small(enriched_catalog(catalog_lines, category_map), broadcast_rows)
-    joined = items.join(catalog, items["item_id"] == catalog["_product_id"], "left")
+    joined = join_catalog(items, enriched_catalog(catalog_lines, category_map), broadcast_rows)
     return joined.select(
         "id",
         "timestamp",

@@ -133,6 +133,31 @@ def read_catalog_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, CATALOG_SCHEMA, "product_catalog")
 
 
+def scan_parquet(spark: SparkSession, path_glob: str) -> DataFrame:
+    """All Parquet files matching ``path_glob`` as one table, schema from the footers."""
+    return spark.read.parquet(path_glob)
+
+
+# Catalog lines exported as JSON carry only the products array.
+CATALOG_JSON_SCHEMA = T.StructType([T.StructField("products", T.ArrayType(PRODUCT_SCHEMA))])
+
+
+def read_catalog_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Catalog lines from JSON files under a fixed schema.
+
+    By default each line holds one JSON object; ``multi_line`` reads files
+    holding pretty-printed objects.  Malformed input fails the read instead
+    of silently giving no products (read line by line, a pretty-printed file
+    would otherwise yield only empty rows).
+    """
+    return (
+        spark.read.schema(CATALOG_JSON_SCHEMA)
+        .option("multiLine", "true" if multi_line else "false")
+        .option("mode", "FAILFAST")
+        .json(path)
+    )
+
+
 def read_category_map(spark: SparkSession, path: str) -> DataFrame:
     """The leaf-to-main category table."""
     return read_table(spark, path, CATEGORY_MAP_SCHEMA, "category_map")

@@ -68,3 +68,46 @@ def test_label_shares(spark):
     again = df.repartition(7).select("id", payment_label("id", "ts", "pos").alias("m"))
     first = dict(df.select("id", payment_label("id", "ts", "pos").alias("m")).collect())
     assert dict(again.collect()) == first
+
+
+def test_catalog_json_round_trip(spark, scratch_dir):
+    from cartwheel.sources.tables import CATALOG_SCHEMA, read_catalog_json
+
+    # Made-up catalog lines, one with a NULL product list and one empty.
+    lines = spark.createDataFrame(
+        [(1, None, [(7, "耳机", 5000.0), (8, None, None)]), (2, None, None), (3, None, [])],
+        CATALOG_SCHEMA,
+    ).select("products")
+    lines.write.option("ignoreNullFields", "false").json(f"{scratch_dir}/catalog")
+    back = read_catalog_json(spark, f"{scratch_dir}/catalog")
+    got = sorted(
+        (tuple(tuple(p) for p in r.products) if r.products is not None else None)
+        for r in back.collect()
+        if r.products
+    )
+    assert got == [((7, "耳机", 5000.0), (8, None, None))]
+
+
+def test_catalog_json_pretty_printed_needs_multi_line(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from cartwheel.sources.tables import read_catalog_json
+
+    path = f"{scratch_dir}/pretty.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{\n  "products": [\n    {"id": 1, "category": "上衣", "price": 200.0}\n  ]\n}\n')
+    rows = read_catalog_json(spark, path, multi_line=True).collect()
+    assert [p.id for p in rows[0].products] == [1]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_catalog_json(spark, path).collect()
+
+
+def test_calendar_parts(spark):
+    from cartwheel.functions import calendar_parts
+
+    df = spark.createDataFrame([("2024-03-03",), (None,)], "s string")
+    got = [r[0] for r in df.select(calendar_parts(F.col("s").cast("date"))).collect()]
+    assert tuple(got[0]) == (3, 1, 1)
+    assert tuple(got[1]) == (None, None, None)
