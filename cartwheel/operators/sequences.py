@@ -259,10 +259,14 @@ def frequent_sequences(
     by the item itself.  N is the number of keys with at least one step.
     """
     spark = steps.sparkSession
-    data = steps.where(F.col(item).isNotNull()).select(
-        F.col(key).alias("_key"),
-        *[c.alias(f"_o{i}") for i, c in enumerate(order_by)],
-        F.col(item).cast("string").alias("_item"),
+    # The narrow step table is read three times (alphabet, range bounds,
+    # shuffle); checkpointing it keeps the upstream plan to one run.
+    data = checkpointed(
+        steps.where(F.col(item).isNotNull()).select(
+            F.col(key).alias("_key"),
+            *[c.alias(f"_o{i}") for i, c in enumerate(order_by)],
+            F.col(item).cast("string").alias("_item"),
+        )
     )
     alphabet_rows = data.select("_item").distinct().limit(10_001).collect()
     alphabet = sorted(r["_item"] for r in alphabet_rows)

@@ -196,6 +196,31 @@ REFUND_RATE_BY_CATEGORY_SQL = (
 )
 
 
+def province_category_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional demand: fact rows and buyers per province and main category."""
+    return P.province_category_mix(load_facts(spark, base_dir))
+
+
+PROVINCE_CATEGORY_MIX_SQL = (
+    f"SELECT {M.PROVINCE} AS province, main_category, count(*) AS n_rows, count(DISTINCT id) AS n_users "
+    f"FROM {FACTS} GROUP BY 1, 2"
+)
+
+
+def monthly_refund_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refund counts and share per purchase month."""
+    return P.monthly_refund_trend(load_facts(spark, base_dir))
+
+
+MONTHLY_REFUND_TREND_SQL = (
+    "SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month, count(*) AS n_rows, "
+    "CAST(count_if(purchase_status = '已退款') AS BIGINT) AS n_refunded, "
+    "CAST(count_if(purchase_status = '部分退款') AS BIGINT) AS n_partial, "
+    "(count_if(purchase_status = '已退款') + count_if(purchase_status = '部分退款')) / count(*) AS refund_share "
+    f"FROM {FACTS} GROUP BY 1"
+)
+
+
 def approx_distinct_buyers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct buyers per main category."""
     return P.approx_distinct_buyers(load_facts(spark, base_dir))

@@ -215,6 +215,39 @@ def refund_rate_by_category(facts: DataFrame) -> DataFrame:
     )
 
 
+def province_category_mix(facts: DataFrame) -> DataFrame:
+    """Fact rows and distinct buyers per buyer province and main category.
+
+    The province is the address prefix ending in the province character
+    ('' when none, NULL for no address).  Distinct buyers are de-duplicated
+    per (province, category, user) map-side, so a heavy user costs one row
+    per task.
+    """
+    from cartwheel.functions.text import extract_province
+
+    return facts.groupBy(
+        extract_province("chinese_address").alias("province"), F.col("main_category")
+    ).agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_users"))
+
+
+def monthly_refund_trend(facts: DataFrame) -> DataFrame:
+    """Refunded and partly refunded fact rows per purchase month, with the share.
+
+    ``month`` is the first day of the purchase month; facts without a date
+    form one group with a NULL month.
+    """
+    status = F.col("purchase_status")
+    return (
+        facts.groupBy(F.trunc("purchase_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(status == REFUNDED).alias("n_refunded"),
+            F.count_if(status == PARTLY_REFUNDED).alias("n_partial"),
+        )
+        .withColumn("refund_share", (F.col("n_refunded") + F.col("n_partial")) / F.col("n_rows"))
+    )
+
+
 def approx_distinct_buyers(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct users per main category."""
     return facts.groupBy("main_category").agg(
