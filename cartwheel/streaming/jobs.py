@@ -156,8 +156,12 @@ def late_hourly_count_stream(
     """Records per event-time hour, each hour emitted once.
 
     The watermark trails the latest event time by ``lateness``; an hour is
-    written when the watermark passes its end, and records older than the
-    watermark are dropped.  State holds only the open hours.
+    written once, when the watermark passes its end, and its state is then
+    dropped, so state holds only the open hours.  Records within ``lateness``
+    of the latest event time always count.  Records further behind are
+    dropped once their hour has been closed; one arriving in the same
+    micro-batch that moves the watermark past it may still be counted, since
+    the watermark only advances between batches.
     """
     counts = (
         records.where(F.col("timestamp").isNotNull())

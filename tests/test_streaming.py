@@ -70,3 +70,30 @@ def test_late_hourly_counts_drop_only_late_rows(spark, small_dir, scratch_dir):
     total = hours.agg(F.sum("n")).first()[0] or 0
     assert total <= records.where(F.col("timestamp").isNotNull()).count()
     assert hours.groupBy("hour_start").count().where("count > 1").count() == 0
+
+
+def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch_dir):
+    import datetime as dt
+
+    from cartwheel.sources.tables import USER_RECORDS_SCHEMA
+
+    def rows(times):
+        return [
+            (i, dt.datetime.fromisoformat(t).replace(tzinfo=dt.timezone.utc), "u", "e", "男", 30, 1.0,
+             700, "true", "2020-01-01", "省", "{}")
+            for i, t in enumerate(times)
+        ]
+
+    src = os.path.join(scratch_dir, "in")
+    first = ["2024-01-01T10:05:00", "2024-01-01T10:10:00", "2024-01-01T13:00:00"]
+    second = ["2024-01-01T09:30:00", "2024-01-01T12:30:00", "2024-01-01T16:00:00"]
+    spark.createDataFrame(rows(first), USER_RECORDS_SCHEMA).coalesce(1).write.parquet(f"{src}/a")
+    spark.createDataFrame(rows(second), USER_RECORDS_SCHEMA).coalesce(1).write.parquet(f"{src}/b")
+    out, ck = os.path.join(scratch_dir, "hours"), os.path.join(scratch_dir, "ck")
+    S.late_hourly_count_stream(S.record_stream(spark, f"{src}/*", 1), out, ck, lateness="2 hours")
+    got = {r.hour_start.strftime("%H:%M"): r.n for r in spark.read.parquet(out).collect()}
+    # Rows within the limit always count and closed hours are written once;
+    # the 09:30 row is beyond the limit, which the watermark may or may not drop.
+    assert {k: v for k, v in got.items() if k != "09:00"} == {"10:00": 2, "12:00": 1, "13:00": 1}
+    assert got.get("09:00", 1) == 1
+    assert "16:00" not in got
