@@ -158,10 +158,10 @@ def late_hourly_count_stream(
     The watermark trails the latest event time by ``lateness``; an hour is
     written once, when the watermark passes its end, and its state is then
     dropped, so state holds only the open hours.  Records within ``lateness``
-    of the latest event time always count.  Records further behind are
-    dropped once their hour has been closed; one arriving in the same
-    micro-batch that moves the watermark past it may still be counted, since
-    the watermark only advances between batches.
+    of the latest event time always count.  Records further behind are not
+    guaranteed to count: an hour already written is never updated again, but
+    the watermark's guarantee runs one way only, so such a record may still
+    be counted in an hour that was never open.
     """
     counts = (
         records.where(F.col("timestamp").isNotNull())
