@@ -27,7 +27,7 @@ from cartwheel.plans.profiles import (
     profile_history,
     public_profiles,
 )
-from cartwheel.session import output_dir, run_dir
+from cartwheel.session import checkpointed, output_dir, run_dir
 from cartwheel.sources.sinks import write_table
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA
 
@@ -296,8 +296,12 @@ SEGMENT_SCATTER_SQL = (
 
 
 def segment_histograms_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Histograms of income, credit score and reg_days in the exact segment."""
-    return users.segment_histograms(_exact_segment(spark, base_dir))
+    """Histograms of income, credit score and reg_days in the exact segment.
+
+    The histogram reads its input twice (range, then bin counts); the segment
+    is checkpointed first so the records are filtered once.
+    """
+    return users.segment_histograms(checkpointed(_exact_segment(spark, base_dir)))
 
 
 SEGMENT_HISTOGRAMS_SQL = " UNION ALL ".join(
