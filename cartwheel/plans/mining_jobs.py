@@ -6,7 +6,6 @@ Each ``*_job(spark, base_dir)`` reads the tables in ``base_dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.plans import mining
@@ -100,6 +99,15 @@ def recommend_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.recommend_categories(load_facts(spark, base_dir), 0.05, 0.5)
 
 
+RECOMMEND_CATEGORIES_SQL = (
+    f"WITH b AS ({_USER_BASKETS}), r AS ({_rules_sql(_USER_BASKETS, 0.05, 0.5)}) "
+    "SELECT b.id, b.items, coalesce(list_sort(list_distinct(list(r.consequent[1]) FILTER "
+    "(WHERE r.consequent[1] IS NOT NULL AND NOT list_contains(b.items, r.consequent[1])))), "
+    "CAST([] AS VARCHAR[])) AS recommended "
+    "FROM b LEFT JOIN r ON list_has_all(b.items, r.antecedent) GROUP BY b.id, b.items"
+)
+
+
 def category_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mining.category_rules(load_records(spark, base_dir))
 

@@ -208,3 +208,18 @@ def test_pattern_space_concat_is_exact():
         for c in a + b:
             space.extend(sab, c)
         assert (space.concat(sa, sb, tables) == sab).all()
+
+
+def test_recommendations_equal_rule_matching(spark):
+    from cartwheel.operators.rules import fit_fpgrowth, recommend
+
+    rng = random.Random(11)
+    alphabet = list("abcdef")
+    baskets = [(i, sorted(set(rng.sample(alphabet, rng.randint(1, 4))))) for i in range(200)]
+    df = spark.createDataFrame(baskets, "id long, items array<string>")
+    model = fit_fpgrowth(df, "items", 0.1, 0.5)
+    rules = [(set(r.antecedent), r.consequent[0]) for r in model.associationRules.collect()]
+    got = {r.id: r.recommended for r in recommend(model, df).collect()}
+    for i, items in baskets:
+        want = sorted({y for x, y in rules if x <= set(items)} - set(items))
+        assert got[i] == want
