@@ -50,6 +50,11 @@ MAX_PATTERN_SPACE = 2_000_000
 # Key used in the count vector for "number of keys" rather than a pattern.
 _N_SLOT = -1
 
+# Scan sizing: about this many steps per task, between the cluster's cores
+# and a cap that bounds the per-task count vectors shuffled afterwards.
+STEPS_PER_TASK = 1_000_000
+MAX_SCAN_TASKS = 4096
+
 
 class PatternSpace:
     """Numbering of all patterns of length 1..L over an alphabet of size A.
@@ -281,7 +286,12 @@ def frequent_sequences(
     coded = data.withColumn("_code", F.element_at(code_map, F.col("_item")))
     order_cols = ["_key", *[f"_o{i}" for i in range(len(order_by))], "_item"]
     sort_cols = [F.col(c).asc_nulls_first() for c in order_cols]
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if num_partitions:
+        n_parts = num_partitions
+    else:
+        n_steps = data.count()
+        cores = spark.sparkContext.defaultParallelism
+        n_parts = max(cores, min(MAX_SCAN_TASKS, math.ceil(n_steps / STEPS_PER_TASK)))
     ranged = (
         coded.repartitionByRange(n_parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
