@@ -21,30 +21,42 @@ def _split_records(spark, base, folder, parts=4):
     return records
 
 
-def _run_in_two_legs(spark, start, folder):
-    """Process one file, stop, then resume from the checkpoint to the end."""
-    first = start(S.record_stream(spark, folder, max_files_per_trigger=1), once=True)
-    first.stop()
-    start(S.record_stream(spark, folder, max_files_per_trigger=1), once=False)
+def _arrive_in_two_waves(spark, base, folder):
+    """Write part of the records, then return a function writing the rest."""
+    records = load_records(spark, base)
+    records = records.withColumn("_wave", (F.pmod(F.xxhash64(*records.columns), F.lit(5)) < 2).cast("int"))
+    records.where("_wave = 1").drop("_wave").repartition(2).write.parquet(f"{folder}/w1")
+
+    def second_wave():
+        records.where("_wave = 0").drop("_wave").repartition(3).write.parquet(f"{folder}/w2")
 
+    return records.drop("_wave"), second_wave
 
-def test_flatten_stream_restart(spark, small_dir, scratch_dir):
+
+def test_streams_resume_after_a_stop(spark, small_dir, scratch_dir):
     src = os.path.join(scratch_dir, "in")
-    records = _split_records(spark, small_dir, src)
+    records, second_wave = _arrive_in_two_waves(spark, small_dir, src)
     cat, tax = load_catalog(spark, small_dir), load_category_map(spark, small_dir)
-    out, ck = os.path.join(scratch_dir, "facts"), os.path.join(scratch_dir, "ck")
-
-    def start(stream, once):
-        if once:
-            q = S.flatten_stream(stream, cat, tax, out, ck, available_now=False)
-            q.processAllAvailable()
-            return q
-        return S.flatten_stream(stream, cat, tax, out, ck)
-
-    _run_in_two_legs(spark, start, src)
-    expected = flatten_purchases(records, cat, tax)
-    got = spark.read.parquet(out)
-    assert as_bag(got.collect()) == as_bag(expected.select(*got.columns).collect())
+    facts_dir, counts_dir, prof_dir = (os.path.join(scratch_dir, x) for x in ("facts", "counts", "prof"))
+
+    def run_all():
+        S.flatten_stream(S.record_stream(spark, f"{src}/*", 1), cat, tax, facts_dir, f"{scratch_dir}/ck1")
+        S.daily_category_count_stream(
+            S.record_stream(spark, f"{src}/*", 1), cat, tax, counts_dir, f"{scratch_dir}/ck2"
+        )
+        S.latest_profile_stream(S.record_stream(spark, f"{src}/*", 1), prof_dir, f"{scratch_dir}/ck3")
+
+    run_all()  # first wave, then the streams stop
+    second_wave()
+    run_all()  # resume from the checkpoints
+
+    facts = flatten_purchases(records, cat, tax)
+    got = spark.read.parquet(facts_dir)
+    assert as_bag(got.collect()) == as_bag(facts.select(*got.columns).collect())
+    counts = facts.groupBy("purchase_date", "main_category").count()
+    assert as_bag(S.last_version(spark, counts_dir).collect()) == as_bag(counts.collect())
+    profiles = public_profiles(S.last_version(spark, prof_dir))
+    assert as_bag(profiles.collect()) == as_bag(latest_user_profiles(records).collect())
 
 
 def test_profile_and_counter_streams(spark, small_dir, scratch_dir):
