@@ -5,8 +5,9 @@ Exactly-once delivery comes from Spark's checkpointed sources and sinks:
 * appends go to a file sink, whose commit log ignores a replayed batch;
 * running counts are streaming aggregations whose state lives in the
   checkpoint, written out in full after each batch;
-* upserts are ``foreachBatch`` merges that write version ``b`` of a table
-  from version ``b - 1``, so replaying batch ``b`` rewrites the same version.
+* upserts keep per-key state in the state store and append the changed keys
+  of batch ``b`` as folder ``batch=<b>``, so replaying batch ``b`` rewrites
+  the same folder; readers take the latest row per key.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.labels import DEFAULT_SEED
 from cartwheel.operators import quality
-from cartwheel.plans.profiles import merge_profiles
+from cartwheel.plans.profiles import profile_state
 from cartwheel.plans.purchases import FACT_COLUMNS, flatten_purchases
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA
 
@@ -129,23 +130,35 @@ def latest_profile_stream(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Upsert each batch of records into the profile table.
-
-    Version ``v=<b>`` of ``table_dir`` is version ``b - 1`` merged with batch
-    ``b``; a replayed batch rewrites the same version from the same input.
+    """Upsert each batch of records into the profile table kept in ``table_dir``.
+
+    Per-user state (the latest record so far and the row count) lives in the
+    stream's state store, so a batch costs work only for the users it
+    touches.  In update mode each batch emits exactly the users whose profile
+    or count changed, with their full current values, and appends them as
+    ``batch=<b>`` of ``table_dir``; replaying a batch rewrites the same folder.
+    :func:`current_profiles` reads the table as the latest row per user.
     """
-    spark = records.sparkSession
+    profiles = profile_state(records)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = None
-        if batch_id > 0:
-            previous = spark.read.parquet(f"{table_dir}/v={batch_id - 1}")
-        merge_profiles(previous, batch).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
-    writer = records.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+    writer = (
+        profiles.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(upsert)
+    )
     return _run(_trigger(writer, available_now).start(), available_now)
 
 
+def current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The profile table: for each user, the row of the latest batch that changed it."""
+    changes = spark.read.parquet(table_dir)
+    latest = F.max_by(F.struct(*[c for c in changes.columns if c not in ("id", "batch")]), "batch")
+    return changes.groupBy("id").agg(latest.alias("_r")).select("id", "_r.*")
+
+
 def late_hourly_count_stream(
     records: DataFrame,
     out_dir: str,
@@ -197,6 +210,7 @@ __all__ = [
     "flatten_stream",
     "last_version",
     "late_hourly_count_stream",
+    "current_profiles",
     "latest_profile_stream",
     "quality_counter_stream",
     "record_stream",

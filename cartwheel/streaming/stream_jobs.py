@@ -60,7 +60,7 @@ def stream_latest_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profile table after every file has been merged in."""
     run = run_dir(spark, "stream_latest_profiles")
     S.latest_profile_stream(_records(spark, base_dir), f"{run}/profiles", f"{run}/checkpoint")
-    return public_profiles(S.last_version(spark, f"{run}/profiles"))
+    return public_profiles(S.current_profiles(spark, f"{run}/profiles"))
 
 
 def stream_late_hourly_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:

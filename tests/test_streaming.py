@@ -55,7 +55,7 @@ def test_streams_resume_after_a_stop(spark, small_dir, scratch_dir):
     assert as_bag(got.collect()) == as_bag(facts.select(*got.columns).collect())
     counts = facts.groupBy("purchase_date", "main_category").count()
     assert as_bag(S.last_version(spark, counts_dir).collect()) == as_bag(counts.collect())
-    profiles = public_profiles(S.last_version(spark, prof_dir))
+    profiles = public_profiles(S.current_profiles(spark, prof_dir))
     assert as_bag(profiles.collect()) == as_bag(latest_user_profiles(records).collect())
 
 
@@ -64,7 +64,7 @@ def test_profile_and_counter_streams(spark, small_dir, scratch_dir):
     records = _split_records(spark, small_dir, src)
     table, ck = os.path.join(scratch_dir, "profiles"), os.path.join(scratch_dir, "ck")
     S.latest_profile_stream(S.record_stream(spark, src, 1), table, ck)
-    got = public_profiles(S.last_version(spark, table))
+    got = public_profiles(S.current_profiles(spark, table))
     assert as_bag(got.collect()) == as_bag(latest_user_profiles(records).collect())
 
     counters, ck2 = os.path.join(scratch_dir, "counters"), os.path.join(scratch_dir, "ck2")
