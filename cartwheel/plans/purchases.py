@@ -321,18 +321,24 @@ def describe_purchase_columns(facts: DataFrame) -> DataFrame:
     return clean.describe("payment_method", "main_category")
 
 
-def audit_basket_inputs(facts: DataFrame) -> DataFrame:
-    """One row of checks on the payment-basket input before mining."""
-    both = F.col("payment_method").isNotNull() & F.col("main_category").isNotNull()
+def audit_basket_inputs(
+    facts: DataFrame, key: str = "payment_method", item: str = "main_category"
+) -> DataFrame:
+    """One row of checks on a basket input before mining.
+
+    Rows, rows with a NULL key, rows with a NULL item, the number of baskets
+    (distinct keys with both present) and baskets holding no item.
+    """
+    both = F.col(key).isNotNull() & F.col(item).isNotNull()
     rows = facts.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("payment_method").isNull()).alias("null_payment"),
-        F.count_if(F.col("main_category").isNull()).alias("null_category"),
+        F.count_if(F.col(key).isNull()).alias("null_payment"),
+        F.count_if(F.col(item).isNull()).alias("null_category"),
     )
     baskets = (
         facts.where(both)
-        .groupBy("payment_method")
-        .agg(F.size(F.collect_set("main_category")).alias("k"))
+        .groupBy(key)
+        .agg(F.size(F.collect_set(item)).alias("k"))
         .agg(
             F.count(F.lit(1)).alias("n_baskets"),
             F.count_if(F.col("k") == 0).alias("empty_baskets"),

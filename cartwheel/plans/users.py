@@ -112,13 +112,15 @@ def high_value_users(
     clean: DataFrame,
     exact: bool = False,
     accuracy: int = DEFAULT_ACCURACY,
+    top: float = 0.8,
+    recent: float = 0.2,
 ) -> DataFrame:
     """Rows with top-fifth income and credit score and bottom-fifth ``reg_days``.
 
     Thresholds come from the rows with positive income; rows, not users, so a
     repeated row counts twice.  An empty population gives no rows.
     """
-    t = segment_thresholds(clean, exact=exact, accuracy=accuracy)
+    t = segment_thresholds(clean, exact=exact, top=top, recent=recent, accuracy=accuracy)
     return clean.where(in_segment(t)).select(*SEGMENT_COLUMNS)
 
 
@@ -161,9 +163,11 @@ def segment_scatter(segment: DataFrame, x: str = "income", y: str = "credit_scor
 SEGMENT_HISTOGRAM_COLUMNS = ["income", "credit_score", "reg_days"]
 
 
-def segment_histograms(segment: DataFrame, bins: int = 15) -> DataFrame:
-    """15-bin histograms of income, credit score and ``reg_days``."""
-    return histogram(segment, SEGMENT_HISTOGRAM_COLUMNS, bins)
+def segment_histograms(
+    segment: DataFrame, bins: int = 15, columns: list[str] | None = None
+) -> DataFrame:
+    """Equal-width histograms (15 bins) of income, credit score and ``reg_days``."""
+    return histogram(segment, columns or SEGMENT_HISTOGRAM_COLUMNS, bins)
 
 
 def top_groups(df: DataFrame, key: str, k: int = 10) -> DataFrame:

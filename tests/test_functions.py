@@ -111,3 +111,27 @@ def test_calendar_parts(spark):
     got = [r[0] for r in df.select(calendar_parts(F.col("s").cast("date"))).collect()]
     assert tuple(got[0]) == (3, 1, 1)
     assert tuple(got[1]) == (None, None, None)
+
+
+def test_generic_labels_match_item_labels(spark):
+    from cartwheel.functions.labels import (
+        PAYMENT_METHODS,
+        REFUND_STATES,
+        assign_uniform_label,
+        assign_weighted_label,
+    )
+
+    df = spark.createDataFrame(
+        [(1, None, 0), (1000000007, None, 2), (42, None, 7)], "id long, timestamp timestamp, item_pos int"
+    ).withColumn("timestamp", F.to_timestamp(F.lit("2024-05-01 10:00:00")))
+    keys = ["id", "timestamp", "item_pos"]
+    a = assign_uniform_label(df, "payment_method", PAYMENT_METHODS, keys)
+    a = assign_weighted_label(a, "purchase_status", REFUND_STATES, keys)
+    b = df.select(
+        "*",
+        payment_label("id", "timestamp", "item_pos").alias("p"),
+        refund_label("id", "timestamp", "item_pos").alias("s"),
+    )
+    left = sorted((r.id, r.payment_method, r.purchase_status) for r in a.collect())
+    right = sorted((r.id, r.p, r.s) for r in b.collect())
+    assert left == right
