@@ -1,4 +1,4 @@
-"""Reference SQL fragments (DuckDB dialect) shared by the reference queries.
+"""SQL fragments (DuckDB dialect) for the check queries that restate the jobs in SQL.
 
 They restate the purchase-JSON, date and label rules in SQL so that tests can
 check the Spark jobs against an independent engine.
