@@ -273,13 +273,14 @@ def frequent_sequences(
             F.col(item).cast("string").alias("_item"),
         )
     )
-    alphabet_rows = data.select("_item").distinct().limit(10_001).collect()
-    alphabet = sorted(r["_item"] for r in alphabet_rows)
+    # One bounded aggregation gives the alphabet and the number of steps.
+    item_counts = data.groupBy("_item").agg(F.count(F.lit(1)).alias("n")).limit(10_001).collect()
+    alphabet = sorted(r["_item"] for r in item_counts)
     empty = spark.createDataFrame([], "sequence array<array<string>>, freq bigint")
     if not alphabet:
         return empty
     space_size = sum(len(alphabet) ** k for k in range(1, max_length + 1))
-    if len(alphabet_rows) > 10_000 or space_size > MAX_PATTERN_SPACE:
+    if len(item_counts) > 10_000 or space_size > MAX_PATTERN_SPACE:
         return _prefixspan(steps, key, order_by, item, min_support, max_length)
     space = PatternSpace(len(alphabet), max_length)
     code_map = F.create_map(*[x for i, a in enumerate(alphabet) for x in (F.lit(a), F.lit(i))])
@@ -289,7 +290,7 @@ def frequent_sequences(
     if num_partitions:
         n_parts = num_partitions
     else:
-        n_steps = data.count()
+        n_steps = sum(r["n"] for r in item_counts)
         cores = spark.sparkContext.defaultParallelism
         n_parts = max(cores, min(MAX_SCAN_TASKS, math.ceil(n_steps / STEPS_PER_TASK)))
     ranged = (
