@@ -259,15 +259,16 @@ def frequent_sequences(
 ) -> DataFrame:
     """Frequent patterns ``(sequence array<array<string>>, freq bigint)``.
 
-    ``steps`` has one row per step; each key's sequence is its non-NULL
-    ``item`` values ordered by ``order_by`` (ascending, NULLs first) and then
-    by the item itself.  N is the number of keys with at least one step.
+    ``steps`` has one row per step; each non-NULL key's sequence is its
+    non-NULL ``item`` values ordered by ``order_by`` (ascending, NULLs first)
+    and then by the item itself.  N is the number of keys with at least one
+    step.
     """
     spark = steps.sparkSession
     # The narrow step table is read three times (alphabet, range bounds,
     # shuffle); checkpointing it keeps the upstream plan to one run.
     data = checkpointed(
-        steps.where(F.col(item).isNotNull()).select(
+        steps.where(F.col(item).isNotNull() & F.col(key).isNotNull()).select(
             F.col(key).alias("_key"),
             *[c.alias(f"_o{i}") for i, c in enumerate(order_by)],
             F.col(item).cast("string").alias("_item"),
