@@ -198,16 +198,15 @@ def purchase_mining_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     job = "purchase_mining_report"
     facts = write_table(load_facts(spark, base_dir), output_dir(spark, job, "facts"))
     results = {
-        "payment_category_association_rules": mining.payment_category_rules(facts),
-        "high_value_payment_method": P.high_value_payments(facts),
-        "seasonality_analysis": P.seasonality(facts),
-        "seasonal_patterns": mining.purchase_sequences(facts),
-        "refund_patterns": mining.refund_rules(facts),
+        "payment_category_association_rules": lambda: mining.payment_category_rules(facts),
+        "high_value_payment_method": lambda: P.high_value_payments(facts),
+        "seasonality_analysis": lambda: P.seasonality(facts),
+        "seasonal_patterns": lambda: mining.purchase_sequences(facts),
+        "refund_patterns": lambda: mining.refund_rules(facts),
     }
     counts = []
     for name in REPORT_RESULTS:
         folder = output_dir(spark, job, name)
-        write_jsonl(results[name], folder, sort_sets=True)
-        lines = spark.read.text(folder).count()
-        counts.append((name, lines))
+        write_jsonl(results[name](), folder, sort_sets=True)
+        counts.append((name, spark.read.text(folder).count()))
     return spark.createDataFrame(counts, "result string, n bigint")

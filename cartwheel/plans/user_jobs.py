@@ -27,7 +27,7 @@ from cartwheel.plans.profiles import (
     profile_history,
     public_profiles,
 )
-from cartwheel.session import checkpointed, output_dir, run_dir
+from cartwheel.session import checkpointed, ensure_checkpoint_dir, output_dir, run_dir, run_together
 from cartwheel.sources.sinks import write_table
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA
 
@@ -342,19 +342,35 @@ def profile_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_profile_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profiling job end to end; returns the segment rows.
 
-    Reads the records once per stage from files: the quality report and the
-    cleaned users are written as tables, the segment is selected from the
-    written cleaned table with sketched thresholds and written too, and the
-    chart tables are computed from the written segment.
+    The quality report and the cleaned users are written as tables side by
+    side; the segment is selected from the written cleaned table with
+    sketched thresholds and written too; the three chart tables are computed
+    from the written segment, side by side.
     """
     records = load_records(spark, base_dir)
     job = "user_profile_analysis"
-    write_table(quality.quality_report(records), output_dir(spark, job, "quality_report"))
-    clean = write_table(users.clean_users(records, AS_OF), output_dir(spark, job, "clean_users"))
-    segment = write_table(users.high_value_users(clean), output_dir(spark, job, "segment"))
-    write_table(users.segment_scatter(segment), output_dir(spark, job, "segment_scatter"))
-    write_table(users.segment_histograms(segment), output_dir(spark, job, "segment_histograms"))
-    write_table(users.top_provinces(segment), output_dir(spark, job, "top_provinces"))
+    ensure_checkpoint_dir(spark)
+    tables = run_together(
+        {
+            "quality_report": lambda: write_table(
+                quality.quality_report(records), output_dir(spark, job, "quality_report")
+            ),
+            "clean_users": lambda: write_table(
+                users.clean_users(records, AS_OF), output_dir(spark, job, "clean_users")
+            ),
+        }
+    )
+    segment = write_table(users.high_value_users(tables["clean_users"]), output_dir(spark, job, "segment"))
+    run_together(
+        {
+            name: (lambda name=name, make=make: write_table(make(segment), output_dir(spark, job, name)))
+            for name, make in [
+                ("segment_scatter", users.segment_scatter),
+                ("segment_histograms", users.segment_histograms),
+                ("top_provinces", users.top_provinces),
+            ]
+        }
+    )
     return segment
 
 

@@ -81,3 +81,19 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
         .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
         .drop(key)
     )
+
+
+def run_together(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from a small thread pool.
+
+    Each task is a no-argument callable that submits its own Spark jobs.
+    Jobs from different threads run side by side on the same executors, so
+    several small, latency-bound analyses finish in about the time of the
+    longest one.  Returns each task's result by name; the first failure is
+    raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
