@@ -18,9 +18,15 @@ from cartwheel.sources.tables import table_path
 from cartwheel.streaming import jobs as S
 
 
+# Files per micro-batch: bounds a batch's size while a backlog is worked off.
+FILES_PER_BATCH = 64
+
+
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     # The glob matches the table whether it is one file or a folder of files.
-    return S.record_stream(spark, table_path(base_dir, USER_RECORDS) + "*", max_files_per_trigger=1)
+    return S.record_stream(
+        spark, table_path(base_dir, USER_RECORDS) + "*", max_files_per_trigger=FILES_PER_BATCH
+    )
 
 
 def stream_flatten_purchases_job(spark: SparkSession, base_dir: str) -> DataFrame:
