@@ -50,6 +50,14 @@ def test_outliers_and_types(records):
     assert (o.age_outliers, o.low_credit, o.negative_income) == (2, 1, 1)
     t = quality.type_validity(records).first()
     assert (t.invalid_boolean, t.invalid_date) == (1, 3)
+    strict = quality.conditional_counts(
+        records,
+        {
+            "b": quality.invalid_boolean("is_active", null_is_invalid=True),
+            "d": quality.invalid_date("registration_date", null_is_invalid=False),
+        },
+    ).first()
+    assert (strict.b, strict.d) == (2, 2)
 
 
 def test_quality_report_is_one_scan(records):
