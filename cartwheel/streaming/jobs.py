@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -129,6 +130,7 @@ def latest_profile_stream(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Upsert each batch of records into the profile table kept in ``table_dir``.
 
@@ -136,13 +138,19 @@ def latest_profile_stream(
     stream's state store, so a batch costs work only for the users it
     touches.  In update mode each batch emits exactly the users whose profile
     or count changed, with their full current values, and appends them as
-    ``batch=<b>`` of ``table_dir``; replaying a batch rewrites the same folder.
-    :func:`current_profiles` reads the table as the latest row per user.
+    ``changes/batch=<b>``.  Every ``compact_every`` batches the current table
+    is also written whole as ``base/upto=<b>``, so readers
+    (:func:`current_profiles`) merge one base with at most ``compact_every``
+    change folders.  Replaying a batch rewrites the same folders.
     """
+    spark = records.sparkSession
     profiles = profile_state(records)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            current = current_profiles(spark, table_dir, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{table_dir}/base/upto={batch_id}")
 
     writer = (
         profiles.writeStream.outputMode("update")
@@ -152,11 +160,39 @@ def latest_profile_stream(
     return _run(_trigger(writer, available_now).start(), available_now)
 
 
-def current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The profile table: for each user, the row of the latest batch that changed it."""
-    changes = spark.read.parquet(table_dir)
-    latest = F.max_by(F.struct(*[c for c in changes.columns if c not in ("id", "batch")]), "batch")
-    return changes.groupBy("id").agg(latest.alias("_r")).select("id", "_r.*")
+def _versions(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The values of partition folders ``<key>=<n>`` under ``folder`` (by listing)."""
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except AnalysisException:
+        return []
+    found = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith(f"{key}=") and part[len(key) + 1 :].isdigit():
+                found.add(int(part[len(key) + 1 :]))
+    return sorted(found)
+
+
+def current_profiles(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """The profile table: each user's row from the latest batch that changed it.
+
+    Starts from the newest compacted base (at or before ``upto``) and merges
+    the change folders written after it.
+    """
+    bases = [b for b in _versions(spark, f"{table_dir}/base", "upto") if upto is None or b <= upto]
+    changes = spark.read.parquet(f"{table_dir}/changes")
+    if bases:
+        base = spark.read.parquet(f"{table_dir}/base/upto={bases[-1]}")
+        changes = changes.where(F.col("batch") > bases[-1])
+    if upto is not None:
+        changes = changes.where(F.col("batch") <= upto)
+    columns = [c for c in changes.columns if c not in ("id", "batch")]
+    rows = changes.select("id", "batch", *columns)
+    if bases:
+        rows = base.select("id", F.lit(bases[-1]).alias("batch"), *columns).unionByName(rows)
+    latest = F.max_by(F.struct(*columns), "batch")
+    return rows.groupBy("id").agg(latest.alias("_r")).select("id", "_r.*")
 
 
 def late_hourly_count_stream(

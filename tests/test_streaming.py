@@ -44,7 +44,9 @@ def test_streams_resume_after_a_stop(spark, small_dir, scratch_dir):
         S.daily_category_count_stream(
             S.record_stream(spark, f"{src}/*", 1), cat, tax, counts_dir, f"{scratch_dir}/ck2"
         )
-        S.latest_profile_stream(S.record_stream(spark, f"{src}/*", 1), prof_dir, f"{scratch_dir}/ck3")
+        S.latest_profile_stream(
+            S.record_stream(spark, f"{src}/*", 1), prof_dir, f"{scratch_dir}/ck3", compact_every=2
+        )
 
     run_all()  # first wave, then the streams stop
     second_wave()
@@ -55,6 +57,7 @@ def test_streams_resume_after_a_stop(spark, small_dir, scratch_dir):
     assert as_bag(got.collect()) == as_bag(facts.select(*got.columns).collect())
     counts = facts.groupBy("purchase_date", "main_category").count()
     assert as_bag(S.last_version(spark, counts_dir).collect()) == as_bag(counts.collect())
+    assert os.path.isdir(os.path.join(prof_dir, "base"))
     profiles = public_profiles(S.current_profiles(spark, prof_dir))
     assert as_bag(profiles.collect()) == as_bag(latest_user_profiles(records).collect())
 
