@@ -313,14 +313,17 @@ def frequent_sequences(
         .groupBy("_key")
         .applyInPandas(_combine_slices(space), "pattern long, cnt long")
     )
-    counts = checkpointed(
-        inner.unionByName(cut).groupBy("pattern").agg(F.sum("cnt").alias("freq"))
-    )
-    n_row = counts.where(F.col("pattern") == _N_SLOT).first()
-    n = n_row["freq"] if n_row else 0
+    # N: keys wholly inside a task (the last entry of each task's vector)
+    # plus the distinct keys cut by task boundaries, from the small scan.
+    n = scanned.agg(
+        F.coalesce(F.sum(F.when(F.col("kind") == 0, F.element_at("cnts", -1))), F.lit(0)).alias("inner"),
+        F.count_distinct(F.when(F.col("kind") == 1, F.col("_key"))).alias("cut"),
+    ).first()
+    n = n["inner"] + n["cut"]
     if not n:
         return empty
     min_count = math.ceil(min_support * n)
+    counts = inner.unionByName(cut).groupBy("pattern").agg(F.sum("cnt").alias("freq"))
     return counts.where((F.col("pattern") >= 0) & (F.col("freq") >= F.lit(min_count))).select(
         _decode(space, alphabet, F.col("pattern")).alias("sequence"),
         F.col("freq").cast("long").alias("freq"),
