@@ -25,3 +25,15 @@ def test_narrow_query_reads_only_its_columns(spark, small_dir):
 
     plan = _plan(daily_active_buyers(load_records(spark, small_dir)))
     assert "ReadSchema: struct<id:bigint,timestamp:timestamp>" in plan
+
+
+def test_small_inputs_are_spread_and_split_inputs_are_not(spark, small_dir, scratch_dir):
+    from cartwheel.sources.tables import read_user_records
+
+    single = read_user_records(spark, f"{small_dir}/user_records.parquet")
+    assert "RoundRobinPartitioning" in _plan(single)
+    many = spark.sparkContext.defaultParallelism * 2
+    load_records(spark, small_dir).repartition(many).write.parquet(f"{scratch_dir}/split")
+    split = read_user_records(spark, f"{scratch_dir}/split")
+    assert "RoundRobinPartitioning" not in _plan(split)
+    assert split.count() == single.count()
