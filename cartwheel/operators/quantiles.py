@@ -9,8 +9,8 @@ target position.  A second aggregation counts the values below the bracket
 and the count of each distinct value inside it; the bracket holds only about
 ``6 n / accuracy`` values, so its distinct values are few.  A cumulative sum
 over that small set gives the value at the exact position.  Should the sketch
-ever miss, the bracket is widened to the full value range, which is still
-exact.
+ever miss, the bracket is widened tenfold (twice) and only then to the full
+value range; every step stays exact.
 """
 
 from __future__ import annotations
@@ -113,17 +113,33 @@ def exact_quantiles(
             brackets[i] = (min(lo, hi), max(lo, hi))
     result: list[float | None] = [None] * len(specs)
     pending = dict(brackets)
-    for _attempt in range(2):
+    # A miss (never expected within the sketch's guarantee) is retried with
+    # a bracket ten times wider, which stays small; only the last retry
+    # falls back to the full value range.
+    for attempt in range(4):
         if not pending:
             break
         found = _resolve(df, specs, pending, k)
-        missed = {}
+        missed = [i for i, value in found.items() if value is None]
         for i, value in found.items():
-            if value is None:
-                missed[i] = (counts[f"mn{i}"], counts[f"mx{i}"])
-            else:
+            if value is not None:
                 result[i] = value
-        pending = missed
+        if not missed:
+            break
+        wider = margin * 10 ** (attempt + 1)
+        if attempt < 2:
+            aggs = []
+            for i in missed:
+                q = k[i] / n[i]
+                lo_q, hi_q = max(0.0, q - wider), min(1.0, q + wider)
+                v = F.col(specs[i][0]).cast("double")
+                aggs.append(
+                    F.percentile_approx(v, F.array(F.lit(lo_q), F.lit(hi_q)), F.lit(accuracy)).alias(f"b{i}")
+                )
+            b = df.agg(*aggs).first()
+            pending = {i: (min(b[f"b{i}"]), max(b[f"b{i}"])) for i in missed}
+        else:
+            pending = {i: (counts[f"mn{i}"], counts[f"mx{i}"]) for i in missed}
     return result
 
 

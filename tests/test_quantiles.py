@@ -40,3 +40,25 @@ def test_approx_quantile_rank_error(spark):
     (v,) = approx_quantiles(df, [("b", 0.8)], accuracy=10_000)
     rank = sorted(b).index(v) + 1
     assert abs(rank - math.ceil(0.8 * len(b))) <= 0.01 * len(b)
+
+
+def test_exact_quantiles_recover_from_a_missed_bracket(spark, monkeypatch):
+    import cartwheel.operators.quantiles as Q
+
+    real = Q._resolve
+    calls = []
+
+    def first_call_misses(df, specs, brackets, k):
+        calls.append(dict(brackets))
+        if len(calls) == 1:
+            # Pretend the sketch bracket missed the target for every spec.
+            return {i: None for i in brackets}
+        return real(df, specs, brackets, k)
+
+    monkeypatch.setattr(Q, "_resolve", first_call_misses)
+    rng = random.Random(9)
+    b = [rng.random() for _ in range(2000)]
+    df = spark.createDataFrame([(x,) for x in b], "b double")
+    got = exact_quantiles(df, [("b", 0.3), ("b", 0.9)], accuracy=200)
+    assert got == [_exact(b, 0.3), _exact(b, 0.9)]
+    assert len(calls) == 2
