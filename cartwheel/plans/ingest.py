@@ -49,11 +49,12 @@ def ingest_records(records: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
 
     The output is one Parquet dataset partitioned by outcome: the
     ``_outcome=accepted`` folder is the records table and
-    ``_outcome=rejected`` the quarantine.  Returns both tables read back.
+    ``_outcome=rejected`` the quarantine.  ``out_dir`` must not exist yet.
+    Returns both tables read back.
     """
     spark = records.sparkSession
     classified = classify_records(records)
-    classified.write.mode("overwrite").partitionBy(OUTCOME).parquet(out_dir)
+    classified.write.partitionBy(OUTCOME).parquet(out_dir)
     schema = classified.drop(OUTCOME).schema
 
     def part(outcome: str) -> DataFrame:

@@ -12,7 +12,7 @@ from cartwheel.plans import mining
 from cartwheel.plans import purchases as P
 from cartwheel.plans import sql_macros as M
 from cartwheel.plans.inputs import load_facts, load_records
-from cartwheel.session import output_dir
+from cartwheel.session import run_dir
 from cartwheel.sources.sinks import read_jsonl, write_jsonl, write_table
 
 
@@ -173,7 +173,7 @@ EXPORTED_RULE_SCHEMA = T.StructType(
 
 def export_refund_rules_jsonl_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refund rules exported as JSON Lines, read back from the folder."""
-    folder = output_dir(spark, "export_refund_rules_jsonl", "refund_patterns")
+    folder = f"{run_dir(spark, 'export_refund_rules_jsonl')}/refund_patterns"
     write_jsonl(mining.refund_rules(load_facts(spark, base_dir)), folder)
     return read_jsonl(spark, folder, EXPORTED_RULE_SCHEMA)
 
@@ -195,8 +195,8 @@ def purchase_mining_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     JSON parsing, catalog join and labelling run a single time and a lost
     executor never forces them again.
     """
-    job = "purchase_mining_report"
-    facts = write_table(load_facts(spark, base_dir), output_dir(spark, job, "facts"))
+    run = run_dir(spark, "purchase_mining_report")
+    facts = write_table(load_facts(spark, base_dir), f"{run}/facts")
     results = {
         "payment_category_association_rules": lambda: mining.payment_category_rules(facts),
         "high_value_payment_method": lambda: P.high_value_payments(facts),
@@ -206,7 +206,7 @@ def purchase_mining_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     counts = []
     for name in REPORT_RESULTS:
-        folder = output_dir(spark, job, name)
+        folder = f"{run}/{name}"
         write_jsonl(results[name](), folder, sort_sets=True)
         counts.append((name, spark.read.text(folder).count()))
     return spark.createDataFrame(counts, "result string, n bigint")

@@ -14,7 +14,7 @@ from cartwheel.plans import purchases as P
 from cartwheel.plans import sql_macros as M
 from cartwheel.plans import users
 from cartwheel.plans.inputs import load_catalog, load_category_map, load_facts, load_records
-from cartwheel.session import output_dir, run_dir
+from cartwheel.session import run_dir
 from cartwheel.sources.sinks import write_table
 
 FACTS = M.FACTS
@@ -22,7 +22,7 @@ FACTS = M.FACTS
 
 def flatten_purchases_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchase facts with seeded labels, written as a table and returned."""
-    return write_table(load_facts(spark, base_dir), output_dir(spark, "flatten_purchases", "facts"))
+    return write_table(load_facts(spark, base_dir), f"{run_dir(spark, 'flatten_purchases')}/facts")
 
 
 FLATTEN_PURCHASES_SQL = f"SELECT * FROM {FACTS}"

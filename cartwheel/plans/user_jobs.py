@@ -27,7 +27,7 @@ from cartwheel.plans.profiles import (
     profile_history,
     public_profiles,
 )
-from cartwheel.session import checkpointed, ensure_checkpoint_dir, output_dir, run_dir, run_together
+from cartwheel.session import checkpointed, ensure_checkpoint_dir, run_dir, run_together
 from cartwheel.sources.sinks import write_table
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA
 
@@ -93,7 +93,7 @@ TYPE_VALIDITY_SQL = (
 def user_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """All quality checks in one scan, written as a table and returned."""
     report = quality.quality_report(load_records(spark, base_dir))
-    return write_table(report, output_dir(spark, "user_quality_report", "report"))
+    return write_table(report, f"{run_dir(spark, 'user_quality_report')}/report")
 
 
 USER_QUALITY_REPORT_SQL = (
@@ -255,7 +255,7 @@ CLEAN_USERS_SQL = (
 def clean_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned user records, written as a table and returned."""
     clean = users.clean_users(load_records(spark, base_dir), AS_OF)
-    return write_table(clean, output_dir(spark, "clean_users", "users"))
+    return write_table(clean, f"{run_dir(spark, 'clean_users')}/users")
 
 
 def _segment_sql(exact: bool = True) -> str:
@@ -342,28 +342,28 @@ def profile_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_profile_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profiling job end to end; returns the segment rows.
 
-    The quality report and the cleaned users are written as tables side by
-    side; the segment is selected from the written cleaned table with
+    Every table goes to a fresh run folder: the quality report and the
+    cleaned users are written side by side; the segment is selected from the written cleaned table with
     sketched thresholds and written too; the three chart tables are computed
     from the written segment, side by side.
     """
     records = load_records(spark, base_dir)
-    job = "user_profile_analysis"
+    run = run_dir(spark, "user_profile_analysis")
     ensure_checkpoint_dir(spark)
     tables = run_together(
         {
             "quality_report": lambda: write_table(
-                quality.quality_report(records), output_dir(spark, job, "quality_report")
+                quality.quality_report(records), f"{run}/quality_report"
             ),
             "clean_users": lambda: write_table(
-                users.clean_users(records, AS_OF), output_dir(spark, job, "clean_users")
+                users.clean_users(records, AS_OF), f"{run}/clean_users"
             ),
         }
     )
-    segment = write_table(users.high_value_users(tables["clean_users"]), output_dir(spark, job, "segment"))
+    segment = write_table(users.high_value_users(tables["clean_users"]), f"{run}/segment")
     run_together(
         {
-            name: (lambda name=name, make=make: write_table(make(segment), output_dir(spark, job, name)))
+            name: (lambda name=name, make=make: write_table(make(segment), f"{run}/{name}"))
             for name, make in [
                 ("segment_scatter", users.segment_scatter),
                 ("segment_histograms", users.segment_histograms),

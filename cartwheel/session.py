@@ -36,11 +36,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return target
 
 
-def output_dir(spark: SparkSession, job: str, name: str) -> str:
-    """Folder of a job's output table ``name`` under the shared folder."""
-    return f"{shared_dir(spark)}/cartwheel/{job}/{name}"
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (never reused, never deleted)."""
     return f"{shared_dir(spark)}/cartwheel/{job}/run-{uuid.uuid4().hex}"

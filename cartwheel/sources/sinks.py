@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.functions.arrays import stringify_arrays
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
     Reading the written files back cuts the lineage: later steps start from
     durable files instead of recomputing the plan after a lost executor.
+    By default an existing folder is an error, never silently replaced.
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -22,17 +23,19 @@ def write_jsonl(
     path: str,
     sep: str = ",",
     sort_sets: bool = True,
+    mode: str = "errorifexists",
 ) -> None:
-    """Export ``df`` as JSON Lines into the folder ``path``, replacing its content.
+    """Export ``df`` as JSON Lines into the folder ``path``.
 
     Array columns become text joined with ``sep`` (arrays of arrays are
     flattened first, NULL elements skipped, a NULL array gives '').  NULL
     fields are written as ``null`` rather than dropped and non-ASCII text is
-    written as it is.
+    written as it is.  Pass ``mode="overwrite"`` to replace a folder's
+    earlier content; by default an existing folder is an error.
     """
     out = stringify_arrays(df, sep=sep, sort_sets=sort_sets)
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
         .json(path)
