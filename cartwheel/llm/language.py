@@ -81,7 +81,8 @@ class CrossParser:
         for state, edges in enumerate(go[1:], 1):
             for c, target in edges.items():
                 steps[state, c] = target * self.width * 2
-        steps[:, PAD] = 0
+        steps[:, PAD] = 1  # the end closes an open phrase
+        steps[0, PAD] = 0
         return steps.ravel()
 
     def phrases(self, texts: list[str]) -> np.ndarray:
