@@ -14,6 +14,7 @@ from cartwheel.llm.words import Words, slices
 
 # Punctuation that a word may end with and that never joins the letters before it.
 TAIL = '.,;:!?%&$*#|()"'
+ENTRY = 220  # bytes that a remembered word takes besides its own and its ids
 FOLD = np.arange(256, dtype=np.uint64)
 FOLD[[0x20, *range(0x09, 0x0E)]] = 0
 FOLD[0] = 256
@@ -24,11 +25,11 @@ class WordEncoder:
 
     It suits BPE tokenizers that lower-case, drop white space and mark a word's
     last token with ``</w>``: the ids of a text are those of its words in
-    order.  About ``limit`` bytes of words and ids are remembered; beyond that
-    the memory starts again.
+    order.  What is remembered takes about ``limit`` bytes, some 400,000 words;
+    beyond that the memory starts again.
     """
 
-    def __init__(self, path: str, limit: int = 60_000_000):
+    def __init__(self, path: str, limit: int = 100_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -83,7 +84,7 @@ class WordEncoder:
             self.parts[part] = np.array(encoding.ids, dtype="<u4").tobytes()
         for word, (core, tail) in zip(words, split):
             self.words[word] = ids = self.parts[core] + self.parts[tail]
-            self.size += len(word) + len(ids)
+            self.size += len(word) + len(ids) + ENTRY
 
     @staticmethod
     def _split(word: str) -> tuple[str, str]:

@@ -35,7 +35,7 @@ class Words:
         folded = fold[np.frombuffer(self.data, "u1")]
         edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
         self.starts, self.ends = edges[::2], edges[1::2]
-        powers, inverse = _powers(1 << max(22, len(folded).bit_length()))
+        powers, inverse = _powers(1 << max(21, len(folded).bit_length()))
         total = np.zeros(len(folded) + 1, dtype=np.uint64)
         np.cumsum(folded * powers[: len(folded)], out=total[1:])
         self.hashes = (total[self.ends] - total[self.starts]) * inverse[self.starts]
@@ -49,7 +49,7 @@ class Words:
         return [self.data[i:j] for i, j in spans]
 
 
-def slices(texts: list[str | None], chars: int = 3_000_000) -> Iterator[list[str | None]]:
+def slices(texts: list[str | None], chars: int = 1_000_000) -> Iterator[list[str | None]]:
     """Parts of ``texts`` of about ``chars`` characters, one text at least."""
     part, size = [], 0
     for text in texts:
