@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 # anything; month and day take one or two digits.
 DATE_TEXT_PATTERN = r"(?s)^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
 
+# ASCII white space and the full-width space of Chinese text.
+WHITE_SPACE = " \t\n\x0b\f\r\u3000"
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_date(text: Column | str) -> Column:
     """The date a text names, or NULL.
 
-    The text is trimmed of spaces and must be ``yyyy-m-d`` naming a real
+    The text is trimmed of white space and must be ``yyyy-m-d`` naming a real
     calendar day, optionally followed by a space or ``T`` and anything.  A
     bare ``yyyy`` or ``yyyy-m`` means its first day.  Anything else, such as
     ``2021/03/05``, ``2021年3月5日`` or ``2021-02-30``, gives NULL.
     """
     text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(DATE_TEXT_PATTERN), trimmed.try_cast("date"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,13 @@ PURCHASE_SCHEMA = T.StructType(
     ]
 )
 
-CORRUPT_FIELD = "_unparsed"
+# What the parser sees: values whose JSON type decides how they read stay untyped.
+_RAW_SCHEMA = (
+    "array<struct<average_price double, purchase_frequency int, category variant, "
+    "items array<variant>>>"
+)
+
+_END_MARK = -2_023_406_815  # no purchase has this frequency
 
 # Strict JSON: no single quotes, no NaN/Infinity literals.
 _STRICT_JSON = {
@@ -28,29 +34,56 @@ _STRICT_JSON = {
 }
 
 
+def _typed(value: Column, json_type: str, sql_type: str) -> Column:
+    """A variant of the given JSON type as a SQL value, else NULL."""
+    return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", sql_type))
+
+
 def parse_purchase(text: Column | str) -> Column:
     """Parse a purchase text into ``PURCHASE_SCHEMA``.
 
-    NULL, '' or malformed text gives NULL fields; a field whose JSON value has
-    the wrong type (such as a quoted number) is NULL on its own while the
-    other fields keep their values.
+    The text must be one strict JSON object and nothing else; NULL, '' and any
+    other text give NULL.  A field whose JSON value has the wrong type (such
+    as a quoted number) is NULL on its own while the other fields keep their
+    values; an element of ``items`` that is no object has a NULL id.
     """
-    return F.from_json(text, PURCHASE_SCHEMA, _STRICT_JSON)
-
-
-_OBJECT_PROBE = T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())])
+    text = F.col(text) if isinstance(text, str) else text
+    # The parser ignores what follows a complete value.  With an end mark as the
+    # next element of an array, other text before the mark is malformed.
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"purchase_frequency":{_END_MARK}}}]'))
+    parsed = F.from_json(framed, _RAW_SCHEMA, _STRICT_JSON)
+
+    def item(element: Column) -> Column:
+        value = F.try_variant_get(element, "$.id", "variant")
+        return F.struct(_typed(value, "BIGINT", "bigint").alias("id"))
+
+    def shape(found: Column) -> Column:
+        p = found[0]
+        typed = F.struct(
+            p["average_price"].alias("average_price"),
+            p["purchase_frequency"].alias("purchase_frequency"),
+            _typed(p["category"], "STRING", "string").alias("category"),
+            F.transform(p["items"], item).alias("items"),
+        )
+        whole = (F.size(found) == 2) & (found[1]["purchase_frequency"] == _END_MARK)
+        return F.when(whole & p.isNotNull(), typed)
+
+    # Named by the lambda, the parsed text is used many times but computed once.
+    return F.transform(F.array(parsed), shape)[0]
+
+
+def with_purchase(records: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the parsed purchase ``_p`` of each record.
+
+    Conditions on ``_p`` stay above the generated row, so the optimizer never
+    copies the parse into a filter.
+    """
+    return records.select(*keep, F.explode(F.array(parse_purchase("purchase_history"))).alias("_p"))
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one strict JSON object (``{}`` included).
-
-    The probe schema has no typed fields, so a mistyped field cannot flag a
-    well-formed object; only text that fails to parse lands in the probe.
-    """
-    probe = F.from_json(
-        text, _OBJECT_PROBE, dict(_STRICT_JSON, columnNameOfCorruptRecord=CORRUPT_FIELD)
-    )
-    return probe.isNotNull() & probe[CORRUPT_FIELD].isNull()
+    """True when the text is one strict JSON object (``{}`` included)."""
+    return parse_purchase(text).isNotNull()
 
 
 def extract_number(text: Column | str, key: str = "average_price") -> Column:

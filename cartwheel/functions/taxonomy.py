@@ -5,17 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.session import broadcast_if_small
-
 # Main category of anything the taxonomy does not list, NULL included ("other").
 OTHER_CATEGORY = "其他"
 
-# A taxonomy up to this many leaves becomes a literal lookup inside the plan.
-TAXONOMY_LITERAL_ROWS = 10_000
-
-# A larger taxonomy up to this many rows is broadcast; beyond it, shuffled.
-TAXONOMY_BROADCAST_ROWS = 1_000_000
-
 
 def map_taxonomy(
     df: DataFrame,
@@ -29,25 +21,14 @@ def map_taxonomy(
     Case and white space matter.  Unknown, padded and NULL categories get
     ``default``, so the result is never NULL.
 
-    A taxonomy of at most ``TAXONOMY_LITERAL_ROWS`` leaves (read with one
-    bounded fetch) becomes a literal map, so the lookup is an expression with
-    no join.  A larger one is joined, broadcast after a size check; leaves are
-    de-duplicated so every row of ``df`` is kept exactly once.
+    A leaf listed more than once belongs to the first of its main categories
+    by name, so every row of ``df`` is kept exactly once.
     """
-    tax = category_map.select(
-        F.col("leaf_category").alias("_leaf"), F.col("main_category").alias("_main")
-    ).where(F.col("_leaf").isNotNull())
-    leaves = tax.limit(TAXONOMY_LITERAL_ROWS + 1).collect()
-    if len(leaves) <= TAXONOMY_LITERAL_ROWS:
-        pairs: dict[str, str] = {}
-        for leaf, main in sorted((r["_leaf"], r["_main"]) for r in leaves):
-            pairs.setdefault(leaf, main)
-        if not pairs:
-            return df.withColumn(out_col, F.lit(default))
-        lookup = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
-        main = F.try_element_at(lookup, F.col(category_col))
-        return df.withColumn(out_col, F.coalesce(main, F.lit(default)))
-    tax = broadcast_if_small(tax.dropDuplicates(["_leaf"]), TAXONOMY_BROADCAST_ROWS)
+    tax = (
+        category_map.where(F.col("leaf_category").isNotNull())
+        .groupBy(F.col("leaf_category").alias("_leaf"))
+        .agg(F.min("main_category").alias("_main"))
+    )
     joined = df.join(tax, F.col(category_col) == F.col("_leaf"), "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_main"), F.lit(default))).drop(
         "_leaf", "_main"

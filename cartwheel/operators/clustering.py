@@ -6,9 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.session import run_dir
+from cartwheel.sources import write_table
+
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by ``(x - mean) / population stddev`` (0 when that is 0).
@@ -36,27 +39,38 @@ def kmeans_segments(
     features: Sequence[str],
     k: int = 5,
     seed: int = 42,
-    max_iter: int = 300,
 ) -> DataFrame:
     """``(key, cluster, distance)``: a converged k-means assignment.
 
-    Lloyd iterations run until no center moves (tolerance 0), so every center
-    is the mean of its members and every row sits with its nearest center.
-    ``distance`` is the Euclidean distance to that center.
+    Lloyd iterations run until no row changes cluster, so every center is the
+    mean of its members and every row sits with its nearest center.
+    ``distance`` is the Euclidean distance to that center.  The key and the
+    standardised features are written once and read by every iteration.
     """
+    spark = df.sparkSession
     z = standardize(df.select(key, *features), features)
+    z = write_table(z, f"{run_dir(spark, 'kmeans')}/features")
+    if z.isEmpty():
+        return z.select(key, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(z)
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="cluster"
-    ).fit(vec)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    scored = model.transform(vec)
-    dist = None
-    for ci, center in enumerate(centers):
-        sq = None
-        for j, c in enumerate(features):
-            term = F.pow(F.col(c) - F.lit(center[j]), 2)
-            sq = term if sq is None else sq + term
-        d = F.when(F.col("cluster") == ci, F.sqrt(sq))
-        dist = d if dist is None else F.coalesce(dist, d)
-    return scored.select(key, F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
+    model = KMeans(k=k, seed=seed, featuresCol="_features").fit(vec)
+    centers = {i: list(map(float, c)) for i, c in enumerate(model.clusterCenters())}
+
+    def nearest(to: dict[int, list[float]]) -> Column:
+        """(distance, cluster) of the nearest center, the first one on a tie."""
+        each = []
+        for i, center in to.items():
+            squares = [F.pow(F.col(c) - F.lit(x), 2) for c, x in zip(features, center)]
+            distance = F.sqrt(sum(squares[1:], squares[0]))
+            each.append(F.struct(distance.alias("distance"), F.lit(i).alias("cluster")))
+        return F.array_min(F.array(*each))
+
+    while True:
+        cluster = nearest(centers)["cluster"]
+        means = z.groupBy(cluster.alias("cluster")).agg(*[F.avg(c).alias(c) for c in features])
+        moved = centers | {row["cluster"]: [row[c] for c in features] for row in means.collect()}
+        changed = z.where(nearest(moved)["cluster"] != cluster).count()
+        centers = moved
+        if not changed:
+            break
+    return z.select(key, nearest(centers).alias("_n")).select(key, "_n.cluster", "_n.distance")

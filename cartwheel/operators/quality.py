@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions.dates import parse_date
-
+from cartwheel.functions.dates import WHITE_SPACE, parse_date
 
 
 def outlier_rules() -> dict[str, Column]:
@@ -35,7 +34,7 @@ def invalid_boolean(col: str, null_is_invalid: bool = False) -> Column:
     NULL is valid unless ``null_is_invalid``.
     """
     c = F.col(col)
-    bad = ~F.lower(F.trim(c)).isin(*BOOLEAN_WORDS)
+    bad = ~F.lower(F.btrim(c, F.lit(WHITE_SPACE))).isin(*BOOLEAN_WORDS)
     return (c.isNull() | bad) if null_is_invalid else (c.isNotNull() & bad)
 
 

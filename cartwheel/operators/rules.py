@@ -18,7 +18,7 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, checkpointed
+from cartwheel.session import checkpointed
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 
@@ -84,18 +84,12 @@ def rules_involving(rules: DataFrame, item) -> DataFrame:
     )
 
 
-def recommend(
-    model: FPGrowthModel,
-    baskets: DataFrame,
-    items_col: str = "items",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def recommend(model: FPGrowthModel, baskets: DataFrame, items_col: str = "items") -> DataFrame:
     """Consequents of every rule whose antecedent the basket contains, minus the basket.
 
     Adds ``recommended`` (sorted, empty when there is none).  The answer
     depends only on the basket, so the rules are matched once per distinct
-    basket, not once per row, and the small scored table is joined back
-    (broadcast after a size check) on the basket itself.
+    basket, not once per row, and joined back on the basket itself.
     """
     distinct = baskets.select(F.col(items_col).alias("items")).where(F.col("items").isNotNull()).distinct()
     scored = model.transform(distinct)
@@ -103,7 +97,6 @@ def recommend(
     table = scored.select(
         F.col("items").alias("_basket"), F.array_sort(F.array_distinct(rec)).alias("recommended")
     )
-    side = broadcast_if_small(table, broadcast_rows)
-    joined = baskets.join(side, baskets[items_col] == side["_basket"], "left").drop("_basket")
+    joined = baskets.join(table, baskets[items_col] == table["_basket"], "left").drop("_basket")
     empty = F.array().cast(table.schema["recommended"].dataType)
     return joined.withColumn("recommended", F.coalesce(F.col("recommended"), empty))

@@ -50,10 +50,8 @@ MAX_PATTERN_SPACE = 2_000_000
 # Key used in the count vector for "number of keys" rather than a pattern.
 _N_SLOT = -1
 
-# Scan sizing: about this many steps per task, between the cluster's cores
-# and a cap that bounds the per-task count vectors shuffled afterwards.
+# Scan sizing: about this many steps per task, one task per core at least.
 STEPS_PER_TASK = 1_000_000
-MAX_SCAN_TASKS = 4096
 
 
 class PatternSpace:
@@ -293,7 +291,7 @@ def frequent_sequences(
     else:
         n_steps = sum(r["n"] for r in item_counts)
         cores = spark.sparkContext.defaultParallelism
-        n_parts = max(cores, min(MAX_SCAN_TASKS, math.ceil(n_steps / STEPS_PER_TASK)))
+        n_parts = max(cores, math.ceil(n_steps / STEPS_PER_TASK))
     ranged = (
         coded.repartitionByRange(n_parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)

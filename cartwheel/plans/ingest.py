@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.purchase import is_json_object, parse_purchase
+from cartwheel.functions.purchase import with_purchase
 from cartwheel.plans.inputs import USER_RECORDS
 from cartwheel.session import run_dir
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA, read_user_records, table_path
@@ -27,14 +27,13 @@ def classify_records(records: DataFrame) -> DataFrame:
     ``reason`` is 'null', 'empty' or 'malformed' for a purchase text that is
     NULL, '' or not one JSON object, and NULL for an accepted record.
     """
-    ph = F.col("purchase_history")
+    text, p = F.col("purchase_history"), F.col("_p")
     reason = (
-        F.when(ph.isNull(), F.lit("null"))
-        .when(ph == "", F.lit("empty"))
-        .when(~is_json_object(ph), F.lit("malformed"))
+        F.when(text.isNull(), F.lit("null"))
+        .when(text == "", F.lit("empty"))
+        .when(p.isNull(), F.lit("malformed"))
     )
-    p = parse_purchase(ph)
-    return records.select(
+    return with_purchase(records, *RECORD_COLUMNS).select(
         *RECORD_COLUMNS,
         p["average_price"].alias("average_price"),
         p["purchase_frequency"].alias("purchase_frequency"),

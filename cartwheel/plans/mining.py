@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.purchase import parse_purchase
+from cartwheel.functions.purchase import with_purchase
 from cartwheel.operators.baskets import build_baskets, build_sequences
 from cartwheel.operators.rules import (
     RULE_COLUMNS,
@@ -62,8 +62,7 @@ def recommend_categories(
 
 def record_category_baskets(records: DataFrame) -> DataFrame:
     """Per user, the distinct JSON categories of records that list items."""
-    p = parse_purchase("purchase_history")
-    rec = records.select("id", p.alias("_p")).where(F.size("_p.items") > 0)
+    rec = with_purchase(records, "id").where(F.size("_p.items") > 0)
     return build_baskets(rec.select("id", F.col("_p.category").alias("category")), "id", "category")
 
 
@@ -143,9 +142,8 @@ def payment_pair_rules(
 
 def product_baskets(records: DataFrame) -> DataFrame:
     """Per record, the distinct non-NULL item ids (records without any drop out)."""
-    p = parse_purchase("purchase_history")
-    ids = F.array_distinct(F.filter(F.transform(p["items"], lambda x: x["id"]), lambda x: x.isNotNull()))
-    return records.select(ids.alias("items")).where(F.size("items") > 0)
+    ids = F.array_distinct(F.array_compact(F.col("_p.items.id")))
+    return with_purchase(records).select(ids.alias("items")).where(F.size("items") > 0)
 
 
 def product_rules(
@@ -177,6 +175,7 @@ def record_category_sequences(
     records: DataFrame, min_support: float = 0.01, max_length: int = 3
 ) -> DataFrame:
     """Frequent patterns of record-level categories in users' time-ordered records."""
-    p = parse_purchase("purchase_history")
-    steps = records.select("id", "timestamp", p["category"].alias("category"))
+    steps = with_purchase(records, "id", "timestamp").select(
+        "id", "timestamp", F.col("_p.category").alias("category")
+    )
     return frequent_sequences(steps, "id", [F.col("timestamp")], "category", min_support, max_length)

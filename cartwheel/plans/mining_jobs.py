@@ -188,6 +188,19 @@ REPORT_RESULTS = [
 ]
 
 
+# The fact columns that the report's analyses read.
+REPORT_COLUMNS = [
+    "id",
+    "timestamp",
+    "item_pos",
+    "price",
+    "main_category",
+    "payment_method",
+    "purchase_date",
+    "purchase_status",
+]
+
+
 def purchase_mining_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flatten once, run five analyses on the stored facts and export each.
 
@@ -196,7 +209,7 @@ def purchase_mining_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     executor never forces them again.
     """
     run = run_dir(spark, "purchase_mining_report")
-    facts = write_table(load_facts(spark, base_dir), f"{run}/facts")
+    facts = write_table(load_facts(spark, base_dir).select(*REPORT_COLUMNS), f"{run}/facts")
     results = {
         "payment_category_association_rules": lambda: mining.payment_category_rules(facts),
         "high_value_payment_method": lambda: P.high_value_payments(facts),

@@ -1,9 +1,8 @@
 """Purchase facts: one row per purchased item, enriched from the catalog.
 
 The purchase JSON is parsed once per record.  The catalog side (a dimension
-that does not grow with the records) is unnested, rolled up to main
-categories and, after a row-count check, broadcast; the fact side is never
-shuffled for the join.  Labels are seeded hashes of the row key, so the facts
+that does not grow with the records) is unnested and rolled up to main
+categories; Spark broadcasts it or shuffles both sides, by its size in bytes.  Labels are seeded hashes of the row key, so the facts
 are the same however the work is split.
 """
 
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import utc_date
 from cartwheel.functions.labels import DEFAULT_SEED, payment_label, refund_label
-from cartwheel.functions.purchase import parse_purchase
+from cartwheel.functions.purchase import with_purchase
 from cartwheel.functions.taxonomy import OTHER_CATEGORY, map_taxonomy
-from cartwheel.session import DEFAULT_BROADCAST_ROWS, attach_one_row, broadcast_if_small
+from cartwheel.session import attach_one_row
 from cartwheel.sources.tables import PROFILE_COLUMNS
 
 FACT_COLUMNS = [
@@ -61,15 +60,12 @@ def record_items(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     ``items`` give no rows.  ``keep`` lists record columns to carry along.
     """
     keep = keep if keep is not None else ["id", "timestamp"]
-    parsed = records.select(*keep, parse_purchase("purchase_history").alias("_p"))
-    # The outer form plus a filter on the position drops records without
-    # items exactly like posexplode, but stops the optimizer from copying the
-    # JSON parse into an inferred filter: each record is parsed once.
+    parsed = with_purchase(records, *keep)
     exploded = parsed.select(
         *keep,
-        F.posexplode_outer("_p.items").alias("item_pos", "_item"),
+        F.posexplode("_p.items").alias("item_pos", "_item"),
         F.col("_p.category").alias("purchase_category"),
-    ).where(F.col("item_pos").isNotNull())
+    )
     return exploded.select(
         *keep, "item_pos", F.col("_item.id").alias("item_id"), "purchase_category"
     )
@@ -83,18 +79,14 @@ def enriched_catalog(catalog_lines: DataFrame, category_map: DataFrame) -> DataF
     return map_taxonomy(entries, category_map, "category", "main_category")
 
 
-def join_catalog(
-    items: DataFrame, catalog: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def join_catalog(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left join of item rows (``item_id``) to catalog entries (``_product_id``).
 
     Unknown and NULL ids keep one row with NULL catalog fields; an id listed
-    k times gives k rows.  The catalog is broadcast only after its row count
-    is checked against ``broadcast_rows``; otherwise both sides are shuffled
-    on the id and adaptive execution splits a hot id.
+    k times gives k rows.  When the catalog is too large to broadcast, adaptive
+    execution splits a hot id.
     """
-    side = broadcast_if_small(catalog, broadcast_rows)
-    return items.join(side, items["item_id"] == side["_product_id"], "left").drop("_product_id")
+    return items.join(catalog, items["item_id"] == catalog["_product_id"], "left").drop("_product_id")
 
 
 def flatten_purchases(
@@ -102,7 +94,6 @@ def flatten_purchases(
     catalog_lines: DataFrame,
     category_map: DataFrame,
     seed: int = DEFAULT_SEED,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Purchase facts with ``FACT_COLUMNS``.
 
@@ -116,7 +107,7 @@ def flatten_purchases(
     items = record_items(records, keep=["id", "timestamp", *PROFILE_COLUMNS]).drop(
         "purchase_category"
     )
-    joined = join_catalog(items, enriched_catalog(catalog_lines, category_map), broadcast_rows)
+    joined = join_catalog(items, enriched_catalog(catalog_lines, category_map))
     return joined.select(
         "id",
         "timestamp",
@@ -329,22 +320,18 @@ def audit_basket_inputs(
     Rows, rows with a NULL key, rows with a NULL item, the number of baskets
     (distinct keys with both present) and baskets holding no item.
     """
-    both = F.col(key).isNotNull() & F.col(item).isNotNull()
-    rows = facts.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col(key).isNull()).alias("null_payment"),
-        F.count_if(F.col(item).isNull()).alias("null_category"),
-    )
-    baskets = (
-        facts.where(both)
-        .groupBy(key)
-        .agg(F.size(F.collect_set(item)).alias("k"))
-        .agg(
-            F.count(F.lit(1)).alias("n_baskets"),
-            F.count_if(F.col("k") == 0).alias("empty_baskets"),
-        )
+    # One small row per pair gives every figure, so the facts are read once.
+    pairs = facts.groupBy(key, item).agg(F.count(F.lit(1)).alias("n"))
+    no_key, no_item = F.col(key).isNull(), F.col(item).isNull()
+    zero = F.lit(0).cast("long")
+    return pairs.agg(
+        F.coalesce(F.sum("n"), zero).alias("n_rows"),
+        F.coalesce(F.sum(F.when(no_key, F.col("n"))), zero).alias("null_payment"),
+        F.coalesce(F.sum(F.when(no_item, F.col("n"))), zero).alias("null_category"),
+        F.count_distinct(F.when(~no_item, F.col(key))).alias("n_baskets"),
+        # A basket exists through its items, so none can be empty.
+        zero.alias("empty_baskets"),
     )
-    return attach_one_row(rows, baskets)
 
 
 def top_products(records: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers for where a job keeps its tables and how it sizes a join side."""
+"""Helpers for where a job keeps its tables and how it runs its steps."""
 
 from __future__ import annotations
 
@@ -7,20 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension that is shipped whole to every task.  A side above this
-# bound is joined with a shuffle instead (adaptive execution then handles skew).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    ``spark.checkpoint.dir`` is read from the session.  When it is unset the
-    session's warehouse folder is used, which on a cluster is shared storage
-    as well.
+    ``spark.checkpoint.dir`` is read from the session.  Only a local session
+    may leave it unset; it then uses its warehouse folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
@@ -51,19 +49,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    Beyond the bound the side stays a normal shuffled join input.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of ``one_row`` to every row of ``df``.
 

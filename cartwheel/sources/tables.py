@@ -108,24 +108,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str)
     return df.select(*[f.name for f in schema.fields])
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A Parquet file is split at row groups, so a file with one large row group
-    is read by one task however many cores there are.  Large inputs have far
-    more splits than cores and are returned untouched; a small input with few
-    splits is spread round-robin so the parsing after the scan runs in
-    parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_user_records(spark: SparkSession, path: str) -> DataFrame:
     """All user-record files at ``path`` as one table of the declared columns."""
-    return spread_small_input(read_table(spark, path, USER_RECORDS_SCHEMA, "user_records"))
+    return read_table(spark, path, USER_RECORDS_SCHEMA, "user_records")
 
 
 def read_catalog_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -138,12 +123,10 @@ def scan_parquet(spark: SparkSession, path_glob: str) -> DataFrame:
     return spark.read.parquet(path_glob)
 
 
-# Catalog lines exported as JSON carry only the products array.
-CATALOG_JSON_SCHEMA = T.StructType([T.StructField("products", T.ArrayType(PRODUCT_SCHEMA))])
-
-
 def read_catalog_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Catalog lines from JSON files under a fixed schema.
+    """Catalog lines from JSON files, ready for every job that takes the catalog.
+
+    Lines that carry only ``products`` have a NULL batch and export time.
 
     By default each line holds one JSON object; ``multi_line`` reads files
     holding pretty-printed objects.  Malformed input fails the read instead
@@ -151,7 +134,7 @@ def read_catalog_json(spark: SparkSession, path: str, multi_line: bool = False)
     would otherwise yield only empty rows).
     """
     return (
-        spark.read.schema(CATALOG_JSON_SCHEMA)
+        spark.read.schema(CATALOG_SCHEMA)
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "FAILFAST")
         .json(path)

@@ -1,9 +1,10 @@
 """Streaming jobs run over the record files of a table folder.
 
-Each ``*_job(spark, base_dir)`` streams ``<base_dir>/user_records.parquet``
-(a file or a folder of files), processes everything available, and returns
-the job's table.  Each call uses a fresh run folder for its checkpoint and
-output, so calls never mix inputs.
+Each ``*_job(spark, base_dir, folder=None)`` streams
+``<base_dir>/user_records.parquet`` (a file or a folder of files), processes
+everything available, and returns the job's table.  ``folder`` holds its
+checkpoint and output: called again with the same folder, a job goes on with
+the files that are new since.  Without one it starts in a fresh run folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwheel.plans.inputs import USER_RECORDS, load_catalog, load_category_map
 from cartwheel.plans.profiles import public_profiles
 from cartwheel.session import run_dir
-from cartwheel.sources.tables import table_path
+from cartwheel.sources.tables import USER_RECORDS_SCHEMA, check_schema, table_path
 from cartwheel.streaming import jobs as S
 
 
@@ -22,16 +23,18 @@ from cartwheel.streaming import jobs as S
 FILES_PER_BATCH = 64
 
 
-def _records(spark: SparkSession, base_dir: str) -> DataFrame:
-    # The glob matches the table whether it is one file or a folder of files.
-    return S.record_stream(
-        spark, table_path(base_dir, USER_RECORDS) + "*", max_files_per_trigger=FILES_PER_BATCH
-    )
+def _records(spark: SparkSession, base_dir: str, files: int = FILES_PER_BATCH) -> DataFrame:
+    path = table_path(base_dir, USER_RECORDS)
+    check_schema(spark.read.parquet(path).schema, USER_RECORDS_SCHEMA, USER_RECORDS)
+    # A stream takes a single file only as a pattern; this one matches the name alone.
+    return S.record_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=files)
 
 
-def stream_flatten_purchases_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_flatten_purchases_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
     """Facts appended by the flattening stream."""
-    run = run_dir(spark, "stream_flatten_purchases")
+    run = folder or run_dir(spark, "stream_flatten_purchases")
     S.flatten_stream(
         _records(spark, base_dir),
         load_catalog(spark, base_dir),
@@ -42,16 +45,20 @@ def stream_flatten_purchases_job(spark: SparkSession, base_dir: str) -> DataFram
     return spark.read.parquet(f"{run}/facts")
 
 
-def stream_quality_counters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_quality_counters_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
     """The quality counters after every file is consumed."""
-    run = run_dir(spark, "stream_quality_counters")
+    run = folder or run_dir(spark, "stream_quality_counters")
     S.quality_counter_stream(_records(spark, base_dir), f"{run}/counters", f"{run}/checkpoint")
     return S.last_version(spark, f"{run}/counters")
 
 
-def stream_daily_category_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_category_counts_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
     """Fact counts per purchase day and main category after every file."""
-    run = run_dir(spark, "stream_daily_category_counts")
+    run = folder or run_dir(spark, "stream_daily_category_counts")
     S.daily_category_count_stream(
         _records(spark, base_dir),
         load_catalog(spark, base_dir),
@@ -62,17 +69,25 @@ def stream_daily_category_counts_job(spark: SparkSession, base_dir: str) -> Data
     return S.last_version(spark, f"{run}/counts")
 
 
-def stream_latest_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_latest_profiles_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
     """The profile table after every file has been merged in."""
-    run = run_dir(spark, "stream_latest_profiles")
+    run = folder or run_dir(spark, "stream_latest_profiles")
     S.latest_profile_stream(_records(spark, base_dir), f"{run}/profiles", f"{run}/checkpoint")
     return public_profiles(S.current_profiles(spark, f"{run}/profiles"))
 
 
-def stream_late_hourly_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Closed event-time hours with their record counts, late records dropped."""
-    run = run_dir(spark, "stream_late_hourly_counts")
-    S.late_hourly_count_stream(_records(spark, base_dir), f"{run}/hours", f"{run}/checkpoint")
+def stream_late_hourly_counts_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Closed event-time hours with their record counts, late records dropped.
+
+    Each file is a batch of its own, so the lateness limit moves on with
+    every file.
+    """
+    run = folder or run_dir(spark, "stream_late_hourly_counts")
+    S.late_hourly_count_stream(_records(spark, base_dir, files=1), f"{run}/hours", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/hours").orderBy(F.col("hour_start"))
 
 

@@ -45,11 +45,32 @@ def test_parse_purchase_fields(spark):
     assert rows[0]["average_price"] is None and rows[0]["purchase_frequency"] == 10
     assert rows[0]["category"] == "食品"
     assert [x["id"] for x in rows[0]["items"]] == [None, 7, None]
-    assert rows[1]["items"] is None and rows[4]["average_price"] == 12.0
-    assert rows[5]["average_price"] is None
+    assert rows[1] is None and rows[4]["average_price"] == 12.0
+    assert rows[5] is None
     assert _one(spark, values, is_json_object("s")) == [True, False, False, True, True, False]
 
 
+def test_parse_purchase_wants_one_object(spark):
+    bad = ['{"average_price":1} junk', "{}{}", "{},{}", "[{}]", "7", "null", '"x"', "{}]"]
+    assert _one(spark, bad, parse_purchase("s")) == [None] * len(bad)
+    values = ['{"category":7}', '{"items":[{"id":1},5,null,{"id":2.5}]}', '{"items":5,"category":"a"}', " {} "]
+    rows = _one(spark, values, parse_purchase("s"))
+    assert rows[0]["category"] is None
+    assert [x["id"] for x in rows[1]["items"]] == [1, None, None, None]
+    assert rows[2]["items"] is None and rows[2]["category"] == "a"
+    assert rows[3] is not None
+
+
+def test_leaf_listed_twice_keeps_one_row(spark):
+    from cartwheel.functions import map_taxonomy
+
+    leaves = spark.createDataFrame([("x", "B"), ("x", "A"), (None, "C")], "leaf_category string, main_category string")
+    df = spark.createDataFrame([("x",), ("y",), (None,)], "category string")
+    assert sorted(map_taxonomy(df, leaves).collect(), key=str) == sorted(
+        [("x", "A"), ("y", "其他"), (None, "其他")], key=str
+    )
+
+
 def test_labels_match_md5(spark):
     df = spark.createDataFrame([(5, None, 0), (1000000007, None, 3)], "id long, ts timestamp, pos int")
     got = [r[0] for r in df.select(hash_unit(42, "payment_method", "id", "ts", "pos")).collect()]

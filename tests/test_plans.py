@@ -27,13 +27,33 @@ def test_narrow_query_reads_only_its_columns(spark, small_dir):
     assert "ReadSchema: struct<id:bigint,timestamp:timestamp>" in plan
 
 
-def test_small_inputs_are_spread_and_split_inputs_are_not(spark, small_dir, scratch_dir):
-    from cartwheel.sources.tables import read_user_records
-
-    single = read_user_records(spark, f"{small_dir}/user_records.parquet")
-    assert "RoundRobinPartitioning" in _plan(single)
-    many = spark.sparkContext.defaultParallelism * 2
-    load_records(spark, small_dir).repartition(many).write.parquet(f"{scratch_dir}/split")
-    split = read_user_records(spark, f"{scratch_dir}/split")
-    assert "RoundRobinPartitioning" not in _plan(split)
-    assert split.count() == single.count()
+def test_each_job_parses_a_record_once(spark, small_dir):
+    from cartwheel.plans import ingest, mining, purchases
+
+    records = load_records(spark, small_dir)
+    plans = [
+        mining.product_baskets(records),
+        mining.record_category_baskets(records),
+        ingest.classify_records(records),
+        purchases.record_items(records),
+    ]
+    assert [_plan(df).count("from_json") for df in plans] == [1] * len(plans)
+
+
+def test_basket_audit_flattens_once(spark, small_dir):
+    from cartwheel.plans.inputs import load_facts
+    from cartwheel.plans.purchases import audit_basket_inputs
+
+    assert _plan(audit_basket_inputs(load_facts(spark, small_dir))).count("from_json") == 1
+
+
+def test_catalog_from_json_gives_the_same_facts(spark, small_dir, scratch_dir):
+    from cartwheel.sources.tables import read_catalog_json
+    from tests.conftest import as_bag
+
+    records, leaves = load_records(spark, small_dir), load_category_map(spark, small_dir)
+    catalog = load_catalog(spark, small_dir)
+    catalog.select("products").write.option("ignoreNullFields", "false").json(f"{scratch_dir}/catalog")
+    again = read_catalog_json(spark, f"{scratch_dir}/catalog")
+    facts = [flatten_purchases(records, c, leaves).collect() for c in (catalog, again)]
+    assert as_bag(facts[0]) == as_bag(facts[1])

@@ -112,3 +112,24 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch_dir):
     assert {k: v for k, v in got.items() if k != "09:00"} == {"10:00": 2, "12:00": 1, "13:00": 1}
     assert got.get("09:00", 1) == 1
     assert "16:00" not in got
+
+
+def test_stream_jobs_read_the_named_table_alone_and_resume(spark, small_dir, scratch_dir):
+    import pytest
+
+    from cartwheel.streaming import stream_jobs
+
+    table = f"{scratch_dir}/user_records.parquet"
+    records = spark.read.parquet(f"{small_dir}/user_records.parquet")
+    first, second = records.randomSplit([1.0, 1.0], seed=1)
+    first.write.parquet(table)
+    records.write.parquet(f"{table}.old")
+    folder = f"{scratch_dir}/run"
+    stream_jobs.stream_latest_profiles_job(spark, scratch_dir, folder)
+    second.write.mode("append").parquet(table)
+    got = stream_jobs.stream_latest_profiles_job(spark, scratch_dir, folder)
+    assert as_bag(got.collect()) == as_bag(latest_user_profiles(records).collect())
+
+    records.drop("age").write.parquet(f"{scratch_dir}/short/user_records.parquet")
+    with pytest.raises(ValueError, match="age"):
+        stream_jobs.stream_latest_profiles_job(spark, f"{scratch_dir}/short")
