@@ -13,6 +13,7 @@ from cartwheel.plans import purchases as P
 from cartwheel.plans import sql_macros as M
 from cartwheel.plans.inputs import load_facts, load_records
 from cartwheel.session import run_dir
+from cartwheel.sources.versions import next_version
 from cartwheel.sources.sinks import read_jsonl, write_jsonl, write_table
 
 
@@ -171,11 +172,17 @@ EXPORTED_RULE_SCHEMA = T.StructType(
 )
 
 
-def export_refund_rules_jsonl_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Refund rules exported as JSON Lines, read back from the folder."""
-    folder = f"{run_dir(spark, 'export_refund_rules_jsonl')}/refund_patterns"
-    write_jsonl(mining.refund_rules(load_facts(spark, base_dir)), folder)
-    return read_jsonl(spark, folder, EXPORTED_RULE_SCHEMA)
+def export_refund_rules_jsonl_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Refund rules exported as JSON Lines, read back from the export.
+
+    Each export is a new version in ``folder`` and takes the place of the last.
+    """
+    folder = folder or f"{run_dir(spark, 'export_refund_rules_jsonl')}/refund_patterns"
+    target = next_version(spark, folder)
+    write_jsonl(mining.refund_rules(load_facts(spark, base_dir)), target)
+    return read_jsonl(spark, target, EXPORTED_RULE_SCHEMA)
 
 
 # Folder names of the mining report's results.
@@ -201,14 +208,17 @@ REPORT_COLUMNS = [
 ]
 
 
-def purchase_mining_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def purchase_mining_report_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
     """Flatten once, run five analyses on the stored facts and export each.
 
     The facts are written once and every analysis reads them back, so the
     JSON parsing, catalog join and labelling run a single time and a lost
-    executor never forces them again.
+    executor never forces them again.  The exports of one call lie together in
+    a new version in ``folder``, each under its result's name.
     """
-    run = run_dir(spark, "purchase_mining_report")
+    run = next_version(spark, folder or run_dir(spark, "purchase_mining_report"))
     facts = write_table(load_facts(spark, base_dir).select(*REPORT_COLUMNS), f"{run}/facts")
     results = {
         "payment_category_association_rules": lambda: mining.payment_category_rules(facts),

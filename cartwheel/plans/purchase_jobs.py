@@ -15,6 +15,7 @@ from cartwheel.plans import sql_macros as M
 from cartwheel.plans import users
 from cartwheel.plans.inputs import load_catalog, load_category_map, load_facts, load_records
 from cartwheel.session import run_dir
+from cartwheel.sources.versions import merge_into
 from cartwheel.sources.sinks import write_table
 
 FACTS = M.FACTS
@@ -102,12 +103,18 @@ CATALOG_CONFLICTS_SQL = (
 )
 
 
-def merge_catalog_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current entry per product id, merged into a fresh product table."""
-    lines = load_catalog(spark, base_dir)
-    state = cat.merge_products(None, P.catalog_entries(lines))
-    table = write_table(state, f"{run_dir(spark, 'merge_catalog_products')}/products")
-    return cat.public_products(table)
+def merge_catalog_products_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Current entry per product id, merged into the product table in ``folder``.
+
+    Without a folder the job starts a new table.
+    """
+    entries = P.catalog_entries(load_catalog(spark, base_dir))
+    folder = folder or f"{run_dir(spark, 'merge_catalog_products')}/products"
+    return cat.public_products(
+        merge_into(spark, folder, lambda table: cat.merge_products(table, entries))
+    )
 
 
 def unmatched_items_job(spark: SparkSession, base_dir: str) -> DataFrame:

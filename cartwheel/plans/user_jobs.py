@@ -27,6 +27,7 @@ from cartwheel.plans.profiles import (
     profile_history,
     public_profiles,
 )
+from cartwheel.sources.versions import merge_into
 from cartwheel.session import checkpointed, ensure_checkpoint_dir, run_dir, run_together
 from cartwheel.sources.sinks import write_table
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA
@@ -377,11 +378,16 @@ def user_profile_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 
-def latest_user_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current profile per user, merged into a fresh profile table."""
+def latest_user_profiles_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Current profile per user, merged into the profile table in ``folder``.
+
+    Without a folder the job starts a new table.
+    """
     records = load_records(spark, base_dir)
-    table = write_table(merge_profiles(None, records), f"{run_dir(spark, 'latest_user_profiles')}/profiles")
-    return public_profiles(table)
+    folder = folder or f"{run_dir(spark, 'latest_user_profiles')}/profiles"
+    return public_profiles(merge_into(spark, folder, lambda table: merge_profiles(table, records)))
 
 
 _PROFILE_FIELDS = [

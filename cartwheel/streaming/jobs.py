@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +23,7 @@ from cartwheel.operators import quality
 from cartwheel.plans.profiles import profile_state
 from cartwheel.plans.purchases import FACT_COLUMNS, flatten_purchases
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA
+from cartwheel.sources.versions import latest_version, versions
 
 
 def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -160,27 +160,13 @@ def latest_profile_stream(
     return _run(_trigger(writer, available_now).start(), available_now)
 
 
-def _versions(spark: SparkSession, folder: str, key: str) -> list[int]:
-    """The values of partition folders ``<key>=<n>`` under ``folder`` (by listing)."""
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except AnalysisException:
-        return []
-    found = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith(f"{key}=") and part[len(key) + 1 :].isdigit():
-                found.add(int(part[len(key) + 1 :]))
-    return sorted(found)
-
-
 def current_profiles(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
     """The profile table: each user's row from the latest batch that changed it.
 
     Starts from the newest compacted base (at or before ``upto``) and merges
     the change folders written after it.
     """
-    bases = [b for b in _versions(spark, f"{table_dir}/base", "upto") if upto is None or b <= upto]
+    bases = [b for b in versions(spark, f"{table_dir}/base", "upto") if upto is None or b <= upto]
     changes = spark.read.parquet(f"{table_dir}/changes")
     if bases:
         base = spark.read.parquet(f"{table_dir}/base/upto={bases[-1]}")
@@ -229,16 +215,11 @@ def late_hourly_count_stream(
 
 
 def last_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest version ``v=<b>`` of a versioned table (found by listing files)."""
-    files = spark.read.parquet(table_dir).inputFiles()
-    versions = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("v=") and part[2:].isdigit():
-                versions.add(int(part[2:]))
-    if not versions:
+    """The latest version ``v=<b>`` of a versioned table."""
+    path = latest_version(spark, table_dir)
+    if path is None:
         raise RuntimeError(f"no version written under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/v={max(versions)}")
+    return spark.read.parquet(path)
 
 
 __all__ = [

@@ -66,3 +66,27 @@ def test_catalog_merge_in_any_order(spark, odd_dir):
     backward = cat.public_products(cat.merge_products(cat.merge_products(None, second), first))
     assert as_bag(forward.collect()) == as_bag(once.collect())
     assert as_bag(backward.collect()) == as_bag(once.collect())
+
+
+def test_merge_jobs_over_two_arrivals_equal_one_run(spark, odd_dir, scratch_dir):
+    from cartwheel.plans import purchase_jobs, user_jobs
+
+    for name, job in [
+        ("user_records", user_jobs.latest_user_profiles_job),
+        ("product_catalog", purchase_jobs.merge_catalog_products_job),
+    ]:
+        whole = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        # Split at random, so that each part holds records older than the other's.
+        for i, part in enumerate(whole.randomSplit([1.0, 1.0], seed=3)):
+            part.write.parquet(f"{scratch_dir}/{i}/{name}.parquet")
+            merged = job(spark, f"{scratch_dir}/{i}", f"{scratch_dir}/table-{name}")
+        assert as_bag(merged.collect()) == as_bag(job(spark, odd_dir).collect())
+
+
+def test_a_second_export_replaces_the_first(spark, odd_dir, scratch_dir):
+    from cartwheel.plans.mining_jobs import export_refund_rules_jsonl_job
+    from cartwheel.sources.versions import versions
+
+    exports = [export_refund_rules_jsonl_job(spark, odd_dir, f"{scratch_dir}/rules") for _ in range(2)]
+    assert as_bag(exports[0].collect()) == as_bag(exports[1].collect())
+    assert versions(spark, f"{scratch_dir}/rules") == [0, 1]
