@@ -2,248 +2,210 @@
 
 A pattern is a list of 1..L items; its frequency is the number of keys whose
 ordered sequence contains it as a subsequence (gaps allowed, counted once
-per key).  This is the PrefixSpan problem restricted to one-item steps.
-
-Why not one array per key: a single key may hold a large share of all rows,
-and its whole sequence would have to fit in one task.  Instead:
-
-1. The steps are range-partitioned on ``(key, order..., item)`` and sorted
-   within partitions, so every task holds contiguous slices of the global
-   order and a heavy key is spread over many tasks.
-2. Each task streams its rows and, per key slice, builds the set of
-   contained patterns of length <= L as a bitset over all ``A + A^2 + ... +
-   A^L`` patterns of the alphabet (a fixed size that does not grow with the
-   data).  Keys wholly inside the task are added to a per-task count vector.
-3. A slice touching the start or end of its task may continue in a
-   neighbouring task.  Those few slices (at most two per task) are grouped by
-   key and combined in task order.  Combining is exact because the patterns
-   of a concatenation ``A + B`` are exactly the concatenations ``u + v`` of a
-   pattern (or nothing) of ``A`` and one of ``B`` with total length <= L.
-4. Counts are summed per pattern and filtered by
-   ``ceil(min_support * N)``.
-
-The alphabet is the set of distinct items.  When the pattern space would be
-too large for a dense bitset the miner falls back to MLlib's PrefixSpan over
-per-key sequences.
+per key).
+
+1. Items that too few keys have are dropped: no frequent pattern holds one.
+2. The steps are range-partitioned on ``(key, order..., item)`` and sorted, so
+   a key with a large share of all rows is spread over many tasks.  Each task
+   keeps only the steps that the earliest match of some pattern of length L or
+   less uses.  The kept steps contain exactly the same patterns, and their
+   number depends on the items, not on how long the sequence was.  The few
+   keys that a task boundary cuts are then put together from their short parts.
+3. Patterns grow by one item at a time.  Only frequent ones are extended, so
+   the work follows the size of the answer and any number of items will do.
+   Each task counts the extensions of a pattern for thousands of keys at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-
 import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cartwheel.operators.baskets import build_sequences
 from cartwheel.session import checkpointed
 
-# Largest pattern space handled with dense bitsets (patterns of length 1..L).
-MAX_PATTERN_SPACE = 2_000_000
-
-# Key used in the count vector for "number of keys" rather than a pattern.
-_N_SLOT = -1
-
-# Scan sizing: about this many steps per task, one task per core at least.
+# About this many steps per task, one task per core at least.
 STEPS_PER_TASK = 1_000_000
 
+# Cells of the table of next steps that a task holds at a time (4 bytes each).
+TABLE_CELLS = 4_000_000
+
 
-class PatternSpace:
-    """Numbering of all patterns of length 1..L over an alphabet of size A.
+def needed_steps(owner: np.ndarray, codes: np.ndarray, length: int) -> np.ndarray:
+    """Which steps the earliest match of some pattern of up to ``length`` uses.
 
-    Level k holds the ``A^k`` patterns of length k after the ``A + ... +
-    A^(k-1)`` shorter ones.  Within a level a pattern ``c1 c2 ... ck`` has the
-    local number ``c1 + c2 A + ... + ck A^(k-1)``: the last item is the most
-    significant digit, so appending item ``x`` to every pattern of level k
-    fills one contiguous block of level k + 1.
+    ``owner`` numbers the sequences in order, ``codes`` are their items.  A step
+    can be the k-th of an earliest match if it is the first of its item after
+    a step that can be the (k-1)-th.
+    """
+    n = len(codes)
+    by_item = np.lexsort((codes, owner))
+    left, right = by_item[:-1], by_item[1:]
+    same = (owner[left] == owner[right]) & (codes[left] == codes[right])
+    earlier = np.full(n, -1)
+    earlier[right[same]] = left[same]
+    first = earlier < 0
+    used = first
+    for _ in range(length - 1):
+        before = np.concatenate([[0], np.cumsum(used)])
+        used = first | (before[:n] > before[earlier])
+    return used
+
+
+def _lists(owner: np.ndarray, codes: np.ndarray, n: int) -> pa.ListArray:
+    """The codes of owners 0..n-1 as one list each."""
+    ends = np.cumsum(np.bincount(owner, minlength=n))
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes, pa.int32()))
+
+
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and code of every step in a column of lists."""
+    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+    codes = column.flatten().to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(column)), sizes), codes
+
+
+def _shorten_slices(length: int):
+    """Sorted steps of a task to one row per key: ``_key, _part, cut, codes``.
+
+    ``cut`` marks the first and last key of the task, which may go on in a
+    neighbouring one.
     """
 
-    def __init__(self, alphabet_size: int, max_length: int):
-        self.a = alphabet_size
-        self.length = max_length
-        self.base = [0] * (max_length + 2)
-        for k in range(1, max_length + 1):
-            self.base[k + 1] = self.base[k] + alphabet_size**k
-        self.size = self.base[max_length + 1]
-        # (start of level k, size of level k, start of level k + 1) per k.
-        self._levels = [
-            (self.base[k], alphabet_size**k, self.base[k + 1]) for k in range(max_length - 1, 0, -1)
-        ]
-
-    def new_state(self) -> np.ndarray:
-        return np.zeros(self.size, dtype=bool)
-
-    def extend(self, state: np.ndarray, code: int) -> None:
-        """Append one step ``code`` to the sequence whose pattern set is ``state``.
-
-        Longer levels are updated first so that a step is used at most once
-        in each new pattern.
-        """
-        for start, size, nxt in self._levels:
-            block = state[nxt + code * size : nxt + (code + 1) * size]
-            np.bitwise_or(block, state[start : start + size], out=block)
-        state[code] = True
-
-    def split_tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each pattern and split point, the ids of its prefix and suffix.
-
-        Index ``size`` stands for the empty pattern (always contained) and
-        ``size + 1`` for an impossible split.
-        """
-        empty, invalid = self.size, self.size + 1
-        prefix = np.full((self.size, self.length + 1), invalid, dtype=np.int64)
-        suffix = np.full((self.size, self.length + 1), invalid, dtype=np.int64)
-        for k in range(1, self.length + 1):
-            local = np.arange(self.a**k, dtype=np.int64)
-            rows = self.base[k] + local
-            for j in range(0, k + 1):
-                tail = k - j
-                prefix[rows, j] = empty if j == 0 else self.base[j] + local % (self.a**j)
-                suffix[rows, j] = empty if tail == 0 else self.base[tail] + local // (self.a**j)
-        return prefix, suffix
-
-    def concat(self, left: np.ndarray, right: np.ndarray, tables) -> np.ndarray:
-        """Pattern set of the concatenation of two sequences."""
-        prefix, suffix = tables
-        lx = np.concatenate([left, [True, False]])
-        rx = np.concatenate([right, [True, False]])
-        return np.any(lx[prefix] & rx[suffix], axis=1)
-
-
-def _pack(state: np.ndarray) -> bytes:
-    return np.packbits(state).tobytes()
-
-
-def _unpack(blob: bytes, size: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(blob, dtype=np.uint8), count=size).astype(bool)
-
-
-def _scan_partitions(space: PatternSpace, key_type: str):
-    """The per-task scan: counts for keys inside the task, states for the rest."""
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(space.size, dtype=np.int64)
-        inner_keys = 0
-        boundary: list[tuple[object, int, bytes]] = []
-        current = None
-        state = None
-        first_key = True
-        part = None
-        run_code, run_len = -1, 0
-        for pdf in batches:
-            if pdf.empty:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last key of a batch is carried on to the next, already shortened.
+        open_key, open_codes, part, opening = None, None, 0, True
+        kind = None
+
+        def rows(keys, cut, owner, codes):
+            n = len(keys)
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array(keys, kind),
+                    pa.array(np.full(n, part), pa.int32()),
+                    pa.array(cut),
+                    _lists(owner, codes, n),
+                ],
+                names=["_key", "_part", "cut", "codes"],
+            )
+
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            if part is None:
-                part = int(pdf["_part"].iloc[0])
-            keys = pdf["_key"].to_numpy()
-            codes = pdf["_code"].to_numpy(dtype=np.int64)
-            # Start index of each run of equal keys inside the batch.
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-            ends = np.r_[starts[1:], len(keys)]
-            for s, e in zip(starts, ends):
-                k = keys[s]
-                if current is None or k != current:
-                    if current is not None:
-                        if first_key:
-                            boundary.append((current, part, _pack(state)))
-                        else:
-                            counts += state
-                            inner_keys += 1
-                        first_key = False
-                    current = k
-                    state = space.new_state()
-                    run_code, run_len = -1, 0
-                    saturated = False
-                if saturated:
-                    continue
-                for i, code in enumerate(codes[s:e]):
-                    if code == run_code:
-                        run_len += 1
-                        if run_len > space.length:
-                            continue
-                    else:
-                        run_code, run_len = code, 1
-                    space.extend(state, int(code))
-                    if (i & 63) == 63 and state.all():
-                        saturated = True
-                        break
-        if current is not None:
-            boundary.append((current, part, _pack(state)))
-        nz = np.flatnonzero(counts)
-        # One row carries this task's whole count vector (sparse), so the
-        # Python-to-JVM transfer is two arrays rather than a row per pattern.
-        rows = [
-            {
-                "kind": 0,
-                "_key": None,
-                "_part": -1,
-                "patterns": np.r_[nz, _N_SLOT].astype(np.int64),
-                "cnts": np.r_[counts[nz], inner_keys].astype(np.int64),
-                "state": None,
-            }
-        ]
-        rows += [
-            {"kind": 1, "_key": k, "_part": p, "patterns": None, "cnts": None, "state": blob}
-            for k, p, blob in boundary
-        ]
-        yield pd.DataFrame(rows, columns=["kind", "_key", "_part", "patterns", "cnts", "state"])
-
-    schema = (
-        f"kind int, _key {key_type}, _part int, patterns array<long>, cnts array<long>, state binary"
-    )
-    return scan, schema
-
-
-def _combine_slices(space: PatternSpace):
-    """Per key: combine its slices in task order and emit its pattern counts."""
-
-    cache: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        tables = None
-        if len(pdf) > 1:
-            if "t" not in cache:
-                cache["t"] = space.split_tables()
-            tables = cache["t"]
-        pdf = pdf.sort_values("_part")
-        state = None
-        for blob in pdf["state"]:
-            s = _unpack(blob, space.size)
-            state = s if state is None else space.concat(state, s, tables)
-        nz = np.flatnonzero(state)
-        return pd.DataFrame(
-            {
-                "pattern": np.r_[nz, _N_SLOT].astype(np.int64),
-                "cnt": np.ones(len(nz) + 1, dtype=np.int64),
-            }
+            kind = batch.column("_key").type
+            part = batch.column("_part")[0].as_py()
+            keys = batch.column("_key").to_numpy(zero_copy_only=False)
+            codes = batch.column("_code").to_numpy(zero_copy_only=False)
+            if open_codes is not None:
+                before = np.full(len(open_codes), open_key, dtype=keys.dtype)
+                keys, codes = np.concatenate([before, keys]), np.concatenate([open_codes, codes])
+            starts = np.concatenate([[True], keys[1:] != keys[:-1]])
+            owner = np.cumsum(starts) - 1
+            names = keys[starts]
+            used = needed_steps(owner, codes, length)
+            owner, codes = owner[used], codes[used]
+            last = len(names) - 1
+            done = owner < last
+            if last:
+                cut = np.zeros(last, dtype=bool)
+                cut[0], opening = opening, False
+                yield rows(names[:last], cut, owner[done], codes[done])
+            open_key, open_codes = names[last], codes[~done]
+        if open_codes is not None:
+            key = np.full(1, open_key, dtype=names.dtype)
+            yield rows(key, np.array([True]), np.zeros(len(open_codes), dtype=int), open_codes)
+
+    return shorten
+
+
+def _shorten_lists(length: int):
+    """Shorten whole sequences that were put together from their parts."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, codes = _flat(batch.column("codes"))
+            used = needed_steps(owner, codes, length)
+            lists = _lists(owner[used], codes[used], batch.num_rows)
+            yield pa.RecordBatch.from_arrays([lists], names=["codes"])
+
+    return shorten
+
+
+def _next_steps(owner: np.ndarray, codes: np.ndarray, n_items: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each sequence starts, and where to go on after the next of each item.
+
+    Row i of the table belongs to a place in a sequence.  Its column x is the
+    place after the next x, or 0 if no x follows.
+    """
+    n = owner[-1] + 1
+    sizes = np.bincount(owner, minlength=n) + 1  # one more place: after the last step
+    ends = np.cumsum(sizes)
+    at = np.arange(len(codes)) + owner
+    table = np.full((ends[-1], n_items), ends[-1], dtype=np.int32)
+    table[at, codes] = at
+    table = np.minimum.accumulate(table[::-1], axis=0)[::-1]
+    inside = table < np.repeat(ends, sizes)[:, None]
+    return ends - sizes, np.where(inside, table + 1, 0).astype(np.int32)
+
+
+def _count_extensions(patterns: list[list[int]], n_items: int):
+    """Per task: how many keys have each pattern followed by each item."""
+    tree: dict = {}
+    for row, pattern in enumerate(patterns):
+        node = tree
+        for code in pattern[:-1]:
+            node = node.setdefault(code, {})
+        node[pattern[-1]] = row
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(patterns), n_items), dtype=np.int64)
+
+        def walk(node, places, table, follows):
+            for code, below in node.items():
+                there = table[code].take(places)
+                there = there[there > 0]
+                if isinstance(below, dict):
+                    walk(below, there, table, follows)
+                else:
+                    # A product adds up the rows; a block has too few keys to round.
+                    ones = np.ones(len(there), dtype=np.float32)
+                    totals[below] += (ones @ follows.take(there, axis=0)).astype(np.int64)
+
+        for batch in batches:
+            owner, codes = _flat(batch.column("codes"))
+            if not len(codes):
+                continue
+            # Blocks of whole sequences, each with a table of bounded size.
+            block = (np.arange(len(codes)) + owner) * n_items // TABLE_CELLS
+            block = block[np.searchsorted(owner, owner)]
+            cuts = np.flatnonzero(np.diff(block)) + 1
+            for o, c in zip(np.split(owner, cuts), np.split(codes, cuts)):
+                starts, table = _next_steps(o - o[0], c, n_items)
+                follows = (table > 0).astype(np.float32)
+                walk(tree, starts, np.ascontiguousarray(table.T), follows)
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int64()), pa.array(totals.ravel()[found], pa.int64())],
+            names=["extension", "n"],
         )
 
-    return combine
-
+    return count
 
-def _decode(space: PatternSpace, alphabet: Sequence[str], pattern: Column) -> Column:
-    """Pattern id to ``array<array<string>>`` of one-item steps."""
-    level = None
-    for k in range(1, space.length + 1):
-        cond = pattern < F.lit(space.base[k + 1])
-        level = F.when(cond, F.lit(k)) if level is None else level.when(cond, F.lit(k))
-    base = F.element_at(F.array(*[F.lit(b) for b in space.base]), level + 1)
-    local = pattern - base
-    names = F.array(*[F.lit(x) for x in alphabet])
-    a = space.a
 
-    def step(j):
-        power = F.pow(F.lit(float(a)), (j - 1).cast("double")).cast("long")
-        digit = F.pmod(F.floor(local / power).cast("long"), F.lit(a)).cast("int")
-        return F.array(F.element_at(names, digit + 1))
-
-    return F.transform(F.sequence(F.lit(1), level), step)
+def _as_table(patterns: np.ndarray, freq: np.ndarray, names: list[str]) -> pa.Table:
+    """Patterns of one length as lists of one-item steps."""
+    n, length = patterns.shape
+    items = pa.array(names, pa.string()).take(pa.array(patterns.ravel()))
+    steps = pa.ListArray.from_arrays(pa.array(np.arange(n * length + 1), pa.int32()), items)
+    ends = pa.array(np.arange(n + 1) * length, pa.int32())
+    return pa.table({"sequence": pa.ListArray.from_arrays(ends, steps), "freq": pa.array(freq, pa.int64())})
 
 
 def frequent_sequences(
@@ -259,12 +221,14 @@ def frequent_sequences(
 
     ``steps`` has one row per step; each non-NULL key's sequence is its
     non-NULL ``item`` values ordered by ``order_by`` (ascending, NULLs first)
-    and then by the item itself.  N is the number of keys with at least one
-    step.
+    and then by the item itself.  A pattern is frequent if at least
+    ``ceil(min_support * N)`` keys have it, N being the number of keys with a
+    step.  The frequent patterns pass through the driver, as their number
+    depends on the support asked for and not on the number of rows.
     """
     spark = steps.sparkSession
-    # The narrow step table is read three times (alphabet, range bounds,
-    # shuffle); checkpointing it keeps the upstream plan to one run.
+    # The narrow step table is read several times; checkpointing it keeps the
+    # upstream plan to one run.
     data = checkpointed(
         steps.where(F.col(item).isNotNull() & F.col(key).isNotNull()).select(
             F.col(key).alias("_key"),
@@ -272,80 +236,60 @@ def frequent_sequences(
             F.col(item).cast("string").alias("_item"),
         )
     )
-    # One bounded aggregation gives the alphabet and the number of steps.
-    item_counts = data.groupBy("_item").agg(F.count(F.lit(1)).alias("n")).limit(10_001).collect()
-    alphabet = sorted(r["_item"] for r in item_counts)
-    empty = spark.createDataFrame([], "sequence array<array<string>>, freq bigint")
-    if not alphabet:
-        return empty
-    space_size = sum(len(alphabet) ** k for k in range(1, max_length + 1))
-    if len(item_counts) > 10_000 or space_size > MAX_PATTERN_SPACE:
-        return _prefixspan(steps, key, order_by, item, min_support, max_length)
-    space = PatternSpace(len(alphabet), max_length)
-    code_map = F.create_map(*[x for i, a in enumerate(alphabet) for x in (F.lit(a), F.lit(i))])
-    coded = data.withColumn("_code", F.element_at(code_map, F.col("_item")))
-    order_cols = ["_key", *[f"_o{i}" for i in range(len(order_by))], "_item"]
-    sort_cols = [F.col(c).asc_nulls_first() for c in order_cols]
-    if num_partitions:
-        n_parts = num_partitions
-    else:
-        n_steps = sum(r["n"] for r in item_counts)
-        cores = spark.sparkContext.defaultParallelism
-        n_parts = max(cores, math.ceil(n_steps / STEPS_PER_TASK))
+    per_key = data.groupBy("_key", "_item").agg(F.count(F.lit(1)).alias("n"))
+    n_keys = data.select("_key").distinct().count()
+    min_count = max(1, math.ceil(min_support * n_keys))
+    common = (
+        per_key.groupBy("_item")
+        .agg(F.count(F.lit(1)).alias("freq"), F.sum("n").alias("n"))
+        .where(F.col("freq") >= min_count)
+        .orderBy("_item")
+        .collect()
+    )
+    result_type = "sequence array<array<string>>, freq bigint"
+    if not common:
+        return spark.createDataFrame([], result_type)
+    names = [r["_item"] for r in common]
+    codes = spark.createDataFrame(list(enumerate(names)), "_code int, _item string")
+    order = ["_key", *[f"_o{i}" for i in range(len(order_by))], "_item"]
+    order = [F.col(c).asc_nulls_first() for c in order]
+    cores = spark.sparkContext.defaultParallelism
+    n_parts = num_partitions or max(cores, math.ceil(sum(r["n"] for r in common) / STEPS_PER_TASK))
     ranged = (
-        coded.repartitionByRange(n_parts, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
+        data.join(codes, "_item")
+        .repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
         .select("_key", "_code", F.spark_partition_id().alias("_part"))
     )
     key_type = steps.schema[key].dataType.simpleString()
-    scan, schema = _scan_partitions(space, key_type)
-    scanned = checkpointed(ranged.mapInPandas(scan, schema))
-    inner = (
-        scanned.where(F.col("kind") == 0)
-        .select(F.explode(F.arrays_zip("patterns", "cnts")).alias("z"))
-        .select(F.col("z.patterns").alias("pattern"), F.col("z.cnts").alias("cnt"))
+    slices = checkpointed(
+        ranged.mapInArrow(
+            _shorten_slices(max_length), f"_key {key_type}, _part int, cut boolean, codes array<int>"
+        )
     )
-    cut = (
-        scanned.where(F.col("kind") == 1)
-        .select("_key", "_part", "state")
+    joined = (
+        slices.where("cut")
         .groupBy("_key")
-        .applyInPandas(_combine_slices(space), "pattern long, cnt long")
+        .agg(F.array_sort(F.collect_list(F.struct("_part", "codes"))).alias("parts"))
+        .select(F.flatten(F.col("parts.codes")).alias("codes"))
+        .mapInArrow(_shorten_lists(max_length), "codes array<int>")
     )
-    # N: keys wholly inside a task (the last entry of each task's vector)
-    # plus the distinct keys cut by task boundaries, from the small scan.
-    n = scanned.agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == 0, F.element_at("cnts", -1))), F.lit(0)).alias("inner"),
-        F.count_distinct(F.when(F.col("kind") == 1, F.col("_key"))).alias("cut"),
-    ).first()
-    n = n["inner"] + n["cut"]
-    if not n:
-        return empty
-    min_count = math.ceil(min_support * n)
-    counts = inner.unionByName(cut).groupBy("pattern").agg(F.sum("cnt").alias("freq"))
-    return counts.where((F.col("pattern") >= 0) & (F.col("freq") >= F.lit(min_count))).select(
-        _decode(space, alphabet, F.col("pattern")).alias("sequence"),
-        F.col("freq").cast("long").alias("freq"),
-    )
-
+    sequences = checkpointed(slices.where("not cut").select("codes").unionByName(joined))
 
-def _prefixspan(
-    steps: DataFrame,
-    key: str,
-    order_by: Sequence[Column],
-    item: str,
-    min_support: float,
-    max_length: int,
-) -> DataFrame:
-    """MLlib PrefixSpan over per-key sequences, for very large alphabets."""
-    from pyspark.ml.fpm import PrefixSpan
-
-    seqs = build_sequences(steps, key, [*order_by, F.col(item)], item).select(
-        F.transform("sequence", lambda x: F.array(x)).alias("sequence")
-    )
-    ps = PrefixSpan(minSupport=min_support, maxPatternLength=max_length, sequenceCol="sequence")
-    return ps.findFrequentSequentialPatterns(seqs).select(
-        F.col("sequence").cast(T.ArrayType(T.ArrayType(T.StringType()))), "freq"
-    )
+    patterns = np.arange(len(names))[:, None]  # one row per pattern, one column per step
+    found = [_as_table(patterns, np.array([r["freq"] for r in common]), names)]
+    for _ in range(max_length - 1):
+        counted = sequences.mapInArrow(
+            _count_extensions(patterns.tolist(), len(names)), "extension bigint, n bigint"
+        )
+        totals = counted.groupBy("extension").agg(F.sum("n").alias("freq"))
+        longer = totals.where(F.col("freq") >= min_count).toArrow()
+        if not longer.num_rows:
+            break
+        row, code = np.divmod(longer["extension"].to_numpy(), len(names))
+        patterns = np.column_stack([patterns[row], code])
+        found.append(_as_table(patterns, longer["freq"].to_numpy(), names))
+    return spark.createDataFrame(pa.concat_tables(found), result_type)
 
 
 # The task functions above are shipped to Python workers by value, so the

@@ -7,11 +7,12 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.rules import association_rules, frequent_itemsets
-from cartwheel.operators.sequences import PatternSpace, frequent_sequences
+from cartwheel.operators.sequences import frequent_sequences, needed_steps
 from cartwheel.plans import mining
 from cartwheel.plans import purchases as P
 from cartwheel.sources.tables import CATALOG_SCHEMA, CATEGORY_MAP_SCHEMA, USER_RECORDS_SCHEMA
@@ -193,21 +194,29 @@ def test_sequences_equal_brute_force_with_a_heavy_key(spark, parts):
     assert got == _brute_sequences(seqs, 0.1, 3)
 
 
-def test_pattern_space_concat_is_exact():
-    space = PatternSpace(3, 3)
-    tables = space.split_tables()
+def test_sequences_of_many_items_equal_brute_force(spark):
+    rng = random.Random(30)
+    alphabet = [f"i{n:02d}" for n in range(30)]
+    seqs = {key: rng.choices(alphabet, range(1, 31), k=rng.randint(1, 25)) for key in range(30)}
+    seqs[7] = rng.choices(alphabet, k=3000)  # one user with most of all rows
+    rows = [(str(key), pos, item) for key, seq in seqs.items() for pos, item in enumerate(seq)]
+    df = spark.createDataFrame(rows, "k string, pos int, item string")
+    got = frequent_sequences(df, "k", [F.col("pos")], "item", 0.1, 3, num_partitions=5)
+    got = {tuple(s[0] for s in r.sequence): r.freq for r in got.collect()}
+    assert got == _brute_sequences(seqs, 0.1, 3)
+
+
+def test_shortened_sequences_hold_the_same_patterns():
     rng = random.Random(3)
-    for _ in range(30):
-        a = [rng.randrange(3) for _ in range(rng.randint(1, 5))]
-        b = [rng.randrange(3) for _ in range(rng.randint(1, 5))]
-        sa, sb, sab = space.new_state(), space.new_state(), space.new_state()
-        for c in a:
-            space.extend(sa, c)
-        for c in b:
-            space.extend(sb, c)
-        for c in a + b:
-            space.extend(sab, c)
-        assert (space.concat(sa, sb, tables) == sab).all()
+    for _ in range(50):
+        seqs = [[rng.randrange(4) for _ in range(rng.randint(1, 40))] for _ in range(3)]
+        owner = np.repeat(np.arange(3), [len(s) for s in seqs])
+        codes = np.concatenate(seqs)
+        used = needed_steps(owner, codes, 3)
+        for n, seq in enumerate(seqs):
+            short = codes[used & (owner == n)].tolist()
+            for pattern in itertools.product(range(4), repeat=3):
+                assert _contains(short, pattern) == _contains(seq, pattern)
 
 
 def test_recommendations_equal_rule_matching(spark):
