@@ -159,30 +159,18 @@ def profile_history(records: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
     )
 
 
-def merge_history(history: DataFrame | None, new_versions: DataFrame) -> DataFrame:
-    """Append new versions to a history table, closing each user's open version.
+def merge_history(history: DataFrame | None, earlier: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Bring a history table up to date with a batch of records.
 
-    ``new_versions`` must start after everything in ``history``.  A new
-    version equal to the user's open version extends it instead.
+    ``earlier`` holds the records merged before.  A record may arrive late and
+    fall into the middle of an old version, so the versions of every user in
+    the batch are found anew from all of that user's records; other users keep
+    theirs.  Merging portions in any order equals one run over all of them.
     """
-    if history is None:
-        return new_versions
-    both = history.select(*HISTORY_COLUMNS).unionByName(new_versions.select(*HISTORY_COLUMNS))
-    order = Window.partitionBy("id").orderBy("valid_from")
-    profile = F.struct(*PROFILE_COLUMNS)
-    same = F.coalesce(F.lag(profile).over(order).eqNullSafe(profile), F.lit(False))
-    runs = both.withColumn(
-        "_run", F.sum((~same).cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    merged = runs.groupBy("id", "_run").agg(
-        F.min("valid_from").alias("valid_from"),
-        F.sum("n_records").alias("n_records"),
-        F.min_by(profile, "valid_from").alias("_p"),
-    )
-    return merged.select(
-        "id",
-        "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
-        *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS],
-        F.col("n_records").cast("long").alias("n_records"),
-    )
+    if history is None or earlier is None:
+        return profile_history(batch)
+    users = batch.select("id").distinct()
+    columns = ["id", "timestamp", "purchase_history", *PROFILE_COLUMNS]
+    theirs = earlier.select(*columns).join(users, "id", "left_semi")
+    found = profile_history(theirs.unionByName(batch.select(*columns)))
+    return history.join(users, "id", "left_anti").select(*HISTORY_COLUMNS).unionByName(found)

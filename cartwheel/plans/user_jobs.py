@@ -27,7 +27,7 @@ from cartwheel.plans.profiles import (
     profile_history,
     public_profiles,
 )
-from cartwheel.sources.versions import merge_into
+from cartwheel.sources.versions import merge_into, next_version, versions
 from cartwheel.session import checkpointed, ensure_checkpoint_dir, run_dir, run_together
 from cartwheel.sources.sinks import write_table
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA
@@ -414,11 +414,26 @@ LATEST_USER_PROFILES_SQL = (
 )
 
 
-def profile_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Versioned profile history, merged into a fresh history table."""
+def profile_history_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Versioned profile history, merged into the history table in ``folder``.
+
+    The folder also keeps the records merged so far.  They are added after the
+    history is written, so a run that failed in between can be repeated.
+    Without a folder the job writes a new history alone.
+    """
     records = load_records(spark, base_dir)
-    history = merge_history(None, profile_history(records))
-    return write_table(history, f"{run_dir(spark, 'profile_history')}/history")
+    if folder is None:
+        return write_table(profile_history(records), f"{run_dir(spark, 'profile_history')}/history")
+    kept = f"{folder}/records"
+    paths = [f"{kept}/v={n}" for n in versions(spark, kept)]
+    earlier = spark.read.parquet(*paths) if paths else None
+    history = merge_into(
+        spark, f"{folder}/history", lambda table: merge_history(table, earlier, records)
+    )
+    records.write.parquet(next_version(spark, kept))
+    return history
 
 
 def _history_sql() -> str:

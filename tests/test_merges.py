@@ -17,6 +17,7 @@ from cartwheel.plans.profiles import (
     public_profiles,
 )
 from cartwheel.plans.purchases import catalog_entries
+from cartwheel.sources.tables import USER_RECORDS_SCHEMA
 from tests.conftest import as_bag, data_root
 
 
@@ -36,13 +37,21 @@ def test_history_does_not_depend_on_bucket_width(spark, odd_dir):
     assert as_bag(profile_history(records, bucket_micros=ten_years).collect()) == hourly
 
 
-def test_history_merge_of_two_periods(spark, odd_dir):
-    records = load_records(spark, odd_dir).where(F.col("timestamp").isNotNull())
-    cut = F.lit("2024-01-01 00:00:00").cast("timestamp")
-    early = profile_history(records.where(F.col("timestamp") < cut))
-    late = profile_history(records.where(F.col("timestamp") >= cut))
-    merged = merge_history(early, late)
-    assert as_bag(merged.collect()) == as_bag(profile_history(records).collect())
+def test_a_late_record_splits_an_old_version(spark):
+    def records(*rows):
+        columns = ["user_name", "email", "gender", "age", "income", "credit_score"]
+        columns += ["is_active", "registration_date", "chinese_address"]
+        df = spark.createDataFrame(rows, "id long, day string, user_name string")
+        rest = [F.lit(None).cast(USER_RECORDS_SCHEMA[c].dataType).alias(c) for c in columns[1:]]
+        day = F.to_timestamp("day").alias("timestamp")
+        return df.select("id", day, "user_name", *rest, F.lit(None).cast("string").alias("purchase_history"))
+
+    # Made-up users: the record of 4 January arrives after that of 5 January.
+    first = records((1, "2024-01-02", "a"), (1, "2024-01-05", "a"), (2, "2024-01-01", "x"))
+    late = records((1, "2024-01-04", "b"))
+    merged = merge_history(profile_history(first), first, late)
+    got = {(r.id, r.valid_from.day, r.valid_to and r.valid_to.day, r.user_name, r.n_records) for r in merged.collect()}
+    assert got == {(1, 2, 4, "a", 1), (1, 4, 5, "b", 1), (1, 5, None, "a", 1), (2, 1, None, "x", 1)}
 
 
 def test_profile_merge_in_portions(spark, odd_dir):
@@ -73,13 +82,15 @@ def test_merge_jobs_over_two_arrivals_equal_one_run(spark, odd_dir, scratch_dir)
 
     for name, job in [
         ("user_records", user_jobs.latest_user_profiles_job),
+        ("user_records", user_jobs.profile_history_job),
         ("product_catalog", purchase_jobs.merge_catalog_products_job),
     ]:
         whole = spark.read.parquet(f"{odd_dir}/{name}.parquet")
         # Split at random, so that each part holds records older than the other's.
         for i, part in enumerate(whole.randomSplit([1.0, 1.0], seed=3)):
-            part.write.parquet(f"{scratch_dir}/{i}/{name}.parquet")
-            merged = job(spark, f"{scratch_dir}/{i}", f"{scratch_dir}/table-{name}")
+            arrived = f"{scratch_dir}/{job.__name__}/{i}"
+            part.write.parquet(f"{arrived}/{name}.parquet")
+            merged = job(spark, arrived, f"{scratch_dir}/{job.__name__}/table")
         assert as_bag(merged.collect()) == as_bag(job(spark, odd_dir).collect())
 
 
