@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.purchase import with_purchase
@@ -17,6 +17,7 @@ from cartwheel.operators.rules import (
 )
 from cartwheel.operators.sequences import frequent_sequences
 from cartwheel.plans.purchases import PARTLY_REFUNDED, REFUNDED
+from cartwheel.session import checkpointed
 
 ELECTRONICS = "电子产品"
 
@@ -179,3 +180,41 @@ def record_category_sequences(
         "id", "timestamp", F.col("_p.category").alias("category")
     )
     return frequent_sequences(steps, "id", [F.col("timestamp")], "category", min_support, max_length)
+
+
+def similar_products(records: DataFrame, n_partners: int = 10, min_together: int = 2) -> DataFrame:
+    """The products most strongly bought together with each product.
+
+    A record's distinct products are one basket, and a record sent again counts
+    once.  Similarity is the number of baskets with both products over those
+    with either; pairs in fewer than ``min_together`` baskets are left out.
+    """
+    parsed = with_purchase(records.distinct(), "id")
+    bought = F.array_distinct(F.filter(F.col("_p.items.id"), lambda x: x.isNotNull()))
+    baskets = checkpointed(parsed.select(bought.alias("items")))
+    sold = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # Each pair is counted once, with the smaller id first.
+    first = baskets.select("items", F.explode("items").alias("a"))
+    pairs = first.select("a", F.explode(F.filter("items", lambda x: x > F.col("a"))).alias("b"))
+    together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_together"))
+    counted = (
+        together.where(F.col("n_together") >= min_together)
+        .join(sold.select(F.col("item").alias("a"), F.col("n").alias("n_a")), "a")
+        .join(sold.select(F.col("item").alias("b"), F.col("n").alias("n_b")), "b")
+    )
+    either = F.col("n_a") + F.col("n_b") - F.col("n_together")
+    both_ways = F.array(
+        F.struct(F.col("a").alias("item_id"), F.col("b").alias("similar_id")),
+        F.struct(F.col("b").alias("item_id"), F.col("a").alias("similar_id")),
+    )
+    found = counted.select(
+        F.inline(both_ways), "n_together", (F.col("n_together") / either).alias("similarity")
+    )
+    best = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "similar_id")
+    return (
+        found.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n_partners)
+        .select("item_id", "rank", "similar_id", "n_together", "similarity")
+    )

@@ -233,3 +233,28 @@ def purchase_mining_report_job(
         write_jsonl(results[name](), folder, sort_sets=True)
         counts.append((name, spark.read.text(folder).count()))
     return spark.createDataFrame(counts, "result string, n bigint")
+
+
+def similar_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each product, the ten that a product page would suggest with it."""
+    return mining.similar_products(load_records(spark, base_dir))
+
+
+SIMILAR_PRODUCTS_SQL = f"""
+WITH records AS (
+    SELECT *, row_number() OVER () AS basket, {M.PURCHASE_JSON} AS j
+    FROM (SELECT DISTINCT * FROM user_records)),
+bought AS (SELECT DISTINCT basket, item_id FROM {M.items_from('records')} WHERE item_id IS NOT NULL),
+sold AS (SELECT item_id, count(*) AS n FROM bought GROUP BY item_id),
+pairs AS (
+    SELECT a.item_id, b.item_id AS similar_id, count(*) AS n_together
+    FROM bought a JOIN bought b ON a.basket = b.basket AND a.item_id <> b.item_id
+    GROUP BY ALL HAVING count(*) >= 2),
+scored AS (
+    SELECT p.*, n_together / (s.n + t.n - n_together) AS similarity
+    FROM pairs p JOIN sold s ON s.item_id = p.item_id JOIN sold t ON t.item_id = p.similar_id)
+SELECT item_id, CAST(row_number() OVER (
+    PARTITION BY item_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank,
+    similar_id, n_together, similarity
+FROM scored QUALIFY rank <= 10
+"""
