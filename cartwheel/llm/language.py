@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from cartwheel.llm.words import slices
 
 PAD, GAP = 0, 1  # codes: after a text's end; everything that is not a known letter
+LENGTH_BITS = 3  # phrases are mostly a few letters long
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -52,6 +53,11 @@ class CrossParser:
     A phrase is the longest match with the language's training text; a letter
     that this text lacks ends the phrase before it.  Texts are parsed in windows of ``window`` characters, many windows at a time;
     a window's edge ends a phrase in every language alike.
+
+    Longer training texts have longer matches, so phrases are weighed before
+    languages are compared: naming one takes its place in the training text, the
+    logarithm of that text's length in bits, and about ``LENGTH_BITS`` for how
+    long it is.  Weights are relative to the longest training text.
     """
 
     def __init__(self, samples: tuple[tuple[str, str], ...], window: int = 512):
@@ -65,6 +71,8 @@ class CrossParser:
                     self.table[ord(form)] = code
         self.width = len(letters) + 2
         self.steps = [self._steps(text) for _, text in samples]
+        bits = LENGTH_BITS + np.log2([len(text) + 1 for _, text in samples])
+        self.weights = bits / bits.max()
 
     def codes(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
@@ -109,7 +117,7 @@ class CrossParser:
 
     def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         """(language, score) of each text; ``und`` and 0 where it has no letter."""
-        counts = self.phrases([text or "" for text in texts])
+        counts = self.phrases([text or "" for text in texts]) * self.weights
         for text, phrases in zip(texts, counts):
             if not text or not any(map(str.isalpha, text)):
                 yield "und", 0.0
@@ -131,7 +139,7 @@ def training_samples(
 
     For each language, the ``sample_docs`` documents with the smallest hashed
     ids give an equal share each, ``sample_chars`` characters at most in all.
-    Equal lengths make phrase counts comparable between languages.
+    A language with less text has a shorter sample and leaves the others whole.
     """
     share = -(-2 * sample_chars // sample_docs)
     order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -146,8 +154,7 @@ def training_samples(
     texts: dict[str, str] = {}
     for row in rows:
         texts[row.lang] = texts.get(row.lang, "") + row.text + "\n"
-    length = min([sample_chars, *map(len, texts.values())])
-    return tuple((lang, text[:length]) for lang, text in sorted(texts.items()))
+    return tuple((lang, text[:sample_chars]) for lang, text in sorted(texts.items()))
 
 
 def identify_language(documents: DataFrame, labelled: DataFrame, **sample) -> DataFrame:
@@ -156,7 +163,8 @@ def identify_language(documents: DataFrame, labelled: DataFrame, **sample) -> Da
     One suffix automaton per language is learnt from a bounded sample of
     ``labelled`` (see :func:`training_samples`, which takes ``sample``).  A
     text is cut greedily into longest matches with each language's sample; the
-    language that needs the fewest phrases wins, the first by name on a tie.
+    language that needs the fewest phrases, weighed by the length of its sample,
+    wins, the first by name on a tie.
 
     Returns all columns of ``documents`` with ``lang_pred`` and ``score`` added
     or replaced.  ``score`` weighs each extra phrase by a half and runs from

@@ -57,6 +57,19 @@ def test_language_of_held_out_texts(spark, documents, no_documents):
     assert [r.lang_pred for r in unknown.collect()] == ["und"]
 
 
+def test_a_language_with_one_short_text_leaves_the_others_whole(spark):
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, kind, 40), kind) for i in range(100) for kind in SYLLABLES]
+    labelled = spark.createDataFrame([*rows, (-1, "Umbra quozip", "rare")], "doc_id long, text string, lang string")
+    samples = dict(language.training_samples(labelled))
+    assert samples["rare"] == "Umbra quozip\n" and min(len(samples[kind]) for kind in SYLLABLES) > 10_000
+    tests = [(i, sentence(rng, kind, 8), kind) for i in range(100) for kind in SYLLABLES]
+    tests += [(-1, "Quozip umbra, umbra quozip!", "rare")]
+    found = language.identify_language(spark.createDataFrame(tests, labelled.schema), labelled).collect()
+    assert sum(r.lang_pred == r.lang for r in found) >= 0.98 * len(tests)
+    assert all(r.lang_pred == "rare" for r in found if r.doc_id < 0)
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark, documents, no_documents):
     rng = random.Random(3)
     vocabulary = ["".join(rng.choices("aeioubcdfgklmnprst", k=rng.randint(2, 7))) for _ in range(2000)]
