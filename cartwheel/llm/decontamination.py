@@ -11,13 +11,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Chinese and Japanese, Thai, Lao, Burmese and Khmer letters with their marks: no spaces between words.
+UNSPACED = (
+    "\u3005-\u3007\u3041-\u3096\u3099\u309a\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\uff66-\uff9f"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf"
+    "\u1000-\u103f\u1050-\u108f\u109a-\u109d\u1780-\u17d3\u17d7\u17dc\u17dd"
+)
 WORD = re.compile(r"\w+")
+WORD_OR_LETTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+ANY_UNSPACED = re.compile(f"[{UNSPACED}]")
 LEAK = "question_overlap double, answer_overlap double, overlap double, score double"
 K1, B = 1.2, 0.75  # the usual BM25 constants
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Lower-case words; in scripts without spaces every letter is one."""
+    text = (text or "").lower()
+    return (WORD_OR_LETTER if ANY_UNSPACED.search(text) else WORD).findall(text)
 
 
 def shingles(words: list[str], n: int) -> set[tuple[str, ...]]:
@@ -27,7 +38,7 @@ def shingles(words: list[str], n: int) -> set[tuple[str, ...]]:
 
 def answer_start(text: str) -> int:
     """Where an item's answer begins: its last sentence, or the end if it has only one."""
-    breaks = [m.end() for m in re.finditer(r"[.?!:]\s+|\n", text.rstrip())]
+    breaks = [m.end() for m in re.finditer(r"[.?!:]\s+|[。？！：](?=\W*\w)|\n", text.rstrip())]
     return breaks[-1] if breaks else len(text)
 
 
@@ -43,7 +54,8 @@ class BlockMaxIndex:
         self.ids = [item_id for item_id, _ in items]
         parts = [(text[: answer_start(text)], text[answer_start(text) :]) for _, text in items]
         self.words = [words_of(text) for _, text in items]
-        self.grams = [shingles(words, shingle) for words in self.words]
+        self.runs = [min(shingle, len(words)) for words in self.words]
+        self.grams = [shingles(words, n) for words, n in zip(self.words, self.runs)]
         self.parts = [[words_of(part) for part in pair] for pair in parts]
         counts = [Counter(words) for words in self.words]
         self.terms = {t: k for k, t in enumerate(sorted(set().union(*counts)))}
@@ -113,12 +125,13 @@ class BlockMaxIndex:
         """(item, question overlap, answer overlap, overlap, score) of each item that leaked."""
         words = words_of(text)
         best: dict[int, tuple] = {}
-        grams: dict[int, set] = {}
+        grams: dict[tuple[int, int], set] = {}
         for start, stop, item, score in self.search(words, threshold) if words else ():
-            if start not in grams:
-                grams = {start: shingles(words[start:stop], shingle)}
-            passage = grams[start]
-            both = _share(self.grams[item], passage)
+            key = start, self.runs[item]
+            if key not in grams:
+                grams = {k: runs for k, runs in grams.items() if k[0] == start}
+                grams[key] = shingles(words[start:stop], key[1])
+            both = _share(self.grams[item], grams[key])
             if both >= overlap:
                 question, answer = (
                     _covered(part, words[start:stop], shingle) for part in self.parts[item]
@@ -150,7 +163,10 @@ def find_leaks(
     Every passage of every document queries a BM25 index of the items; all
     items that reach ``threshold`` of their own best score are kept, and those
     with at least ``overlap`` of their runs of ``shingle`` words in the
-    passage have leaked.  Case and punctuation don't count.
+    passage have leaked.  An item of fewer words is one run, which the passage
+    must have whole.  Case and punctuation don't count.  Chinese, Japanese, Thai,
+    Lao, Burmese and Khmer have no spaces between words, so each letter counts as
+    a word.
 
     Tasks hold the index of at most ``items_at_once`` items.  A larger
     benchmark is searched block after block, each with a pass over the

@@ -100,3 +100,24 @@ def test_leaks_are_found_and_clean_texts_are_not(spark, documents, no_documents)
     assert decontamination.find_leaks(df, bench.where("item_id < 0")).count() == 0
     assert decontamination.find_leaks(no_documents, bench).count() == 0
     assert decontamination.find_leaks(documents, bench).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces_leak_from_long_documents(spark):
+    rng = random.Random(6)
+    # Questions and documents invented for the test.
+    items = {
+        1: "Who tamed Lake Orvin?",
+        2: "Quorvex",
+        3: "湖の名前は何ですか？青い湖です。",
+        4: "谁驯服了湖",
+        5: "ใครตั้งชื่อทะเลสาบ",
+        6: "Which of the seven rivers reaches Lake Orvin first? The Tamsel.",
+    }
+    filler = [sentence(rng, "north", 400), sentence(rng, "south", 400)]
+    docs = [(i, f" {text} ".join(filler)) for i, text in items.items()]
+    docs += [(10, "昨日、" + items[3][:-1] + "と聞きました。" * 50), (11, "Lake Orvin tamed who? ".join(filler))]
+    docs += [(12, "湖青名前何" * 40), (13, "Tamed Lake")]
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {*((i, i) for i in items), (10, 3)}
+    assert all(r.answer_overlap == 1 for r in found if r.item_id in (3, 6))
