@@ -36,7 +36,7 @@ def first_fit(pieces: list[tuple], capacity: int) -> list[list[tuple]]:
     """First-fit decreasing over the few pieces left in unfinished bins."""
     bins: list[list] = []
     room: list[int] = []
-    for piece in sorted(pieces, key=lambda p: (-len(p[2]), p[0], p[1])):
+    for piece in sorted(pieces, key=lambda p: (-len(p[2]), p[0] is None, p[0] or 0, p[1])):
         n = len(piece[2]) // 4
         at = next((i for i, free in enumerate(room) if free >= n), None)
         if at is None:

@@ -34,17 +34,23 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents without an id all stay: a group can't name them as its copies.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle=3, max_bits=3)
     first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    named = docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return named.union(docs.where("doc_id is null"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; those without an id are known by their text."""
     items = scan_parquet(spark, table_path(sf_dir, "benchmark"))
-    leaks = decontamination.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("binary"), 256))
+    leaks = decontamination.find_leaks(docs.select(key.alias("doc_id"), "text"), items)
+    leaked = leaks.select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, key == F.col("leaked"), "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
