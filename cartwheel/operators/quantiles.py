@@ -9,13 +9,14 @@ target position.  A second aggregation counts the values below the bracket
 and the count of each distinct value inside it; the bracket holds only about
 ``6 n / accuracy`` values, so its distinct values are few.  A cumulative sum
 over that small set gives the value at the exact position.  Should the sketch
-ever miss, the bracket is widened tenfold (twice) and only then to the full
-value range; every step stays exact.
+ever miss, the full value range is narrowed by counting values up to a few
+probes per pass until it holds few values; every step stays exact.
 """
 
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 # Sketch accuracy: rank error at most n / accuracy.
 DEFAULT_ACCURACY = 10_000
+PROBES = 32
 
 
 def target_position(p: float, n: int) -> int:
@@ -91,7 +93,7 @@ def exact_quantiles(
     # bracket around each target.  The target position ceil(p n) lies within
     # 1/n of p, far inside the margin whenever the sketch is approximate (for
     # small n the sketch holds every value); the exact pass below checks the
-    # bracket anyway and widens it on a miss.
+    # bracket anyway and finds another on a miss.
     margin = 3.0 / accuracy
     aggs = []
     for i, (c, p) in enumerate(specs):
@@ -111,36 +113,57 @@ def exact_quantiles(
         if n[i]:
             lo, hi = counts[f"b{i}"]
             brackets[i] = (min(lo, hi), max(lo, hi))
-    result: list[float | None] = [None] * len(specs)
-    pending = dict(brackets)
-    # A miss (never expected within the sketch's guarantee) is retried with
-    # a bracket ten times wider, which stays small; only the last retry
-    # falls back to the full value range.
-    for attempt in range(4):
-        if not pending:
-            break
-        found = _resolve(df, specs, pending, k)
-        missed = [i for i, value in found.items() if value is None]
-        for i, value in found.items():
-            if value is not None:
-                result[i] = value
-        if not missed:
-            break
-        wider = margin * 10 ** (attempt + 1)
-        if attempt < 2:
-            aggs = []
-            for i in missed:
-                q = k[i] / n[i]
-                lo_q, hi_q = max(0.0, q - wider), min(1.0, q + wider)
-                v = F.col(specs[i][0]).cast("double")
-                aggs.append(
-                    F.percentile_approx(v, F.array(F.lit(lo_q), F.lit(hi_q)), F.lit(accuracy)).alias(f"b{i}")
-                )
-            b = df.agg(*aggs).first()
-            pending = {i: (min(b[f"b{i}"]), max(b[f"b{i}"])) for i in missed}
-        else:
-            pending = {i: (counts[f"mn{i}"], counts[f"mx{i}"]) for i in missed}
-    return result
+    if not brackets:
+        return [None] * len(specs)
+    found = _resolve(df, specs, brackets, k)
+    missed = {i: (counts[f"mn{i}"], counts[f"mx{i}"], n[i]) for i in brackets if found[i] is None}
+    if missed:
+        found |= _resolve(df, specs, _narrow(df, specs, missed, k, accuracy), k)
+    return [found.get(i) for i in range(len(specs))]
+
+
+def _order(value: float) -> int:
+    """The place of a double among all doubles; NaN comes last, as in Spark."""
+    bits = struct.unpack(">q", struct.pack(">d", abs(value)))[0]
+    return -bits if value < 0 else bits
+
+
+def _double(order: int) -> float:
+    value = struct.unpack(">d", struct.pack(">q", abs(order)))[0]
+    return -value if order < 0 else value
+
+
+def _narrow(
+    df: DataFrame,
+    specs: Sequence[tuple[str, float]],
+    ranges: dict[int, tuple[float, float, int]],
+    k: list[int | None],
+    few: int,
+) -> dict[int, tuple[float, float]]:
+    """Brackets of at most ``few`` values, or one distinct value, around the targets.
+
+    ``ranges`` has the least and greatest value and the count of each column.
+    Each pass counts the values up to ``PROBES`` points of every wide bracket
+    and keeps the part with the target.
+    """
+    # (a, b, values up to a, values up to b); the target lies above a and not above b.
+    cells = {i: (_order(lo) - 1, _order(hi), 0, n) for i, (lo, hi, n) in ranges.items()}
+    while wide := {i: c for i, c in cells.items() if c[3] - c[2] > few and c[1] - c[0] > 1}:
+        probes = [
+            (i, order)
+            for i, (a, b, _, _) in wide.items()
+            for order in sorted({a + (b - a) * j // (PROBES + 1) for j in range(1, PROBES + 1)} - {a})
+        ]
+        row = df.agg(
+            *[F.count_if(F.col(specs[i][0]).cast("double") <= F.lit(_double(order))) for i, order in probes]
+        ).first()
+        for (i, order), count in zip(probes, row):
+            a, b, below, upto = cells[i]
+            if count < k[i]:
+                cells[i] = (order, b, count, upto)
+            elif order < b:
+                cells[i] = (a, order, below, count)
+    return {i: (_double(a + 1), _double(b)) for i, (a, b, _, _) in cells.items()}
 
 
 def _resolve(

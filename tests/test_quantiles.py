@@ -62,3 +62,23 @@ def test_exact_quantiles_recover_from_a_missed_bracket(spark, monkeypatch):
     got = exact_quantiles(df, [("b", 0.3), ("b", 0.9)], accuracy=200)
     assert got == [_exact(b, 0.3), _exact(b, 0.9)]
     assert len(calls) == 2
+
+
+def test_a_missed_bracket_is_followed_by_a_small_one(spark, monkeypatch):
+    import cartwheel.operators.quantiles as Q
+
+    real, calls = Q._resolve, []
+
+    def first_call_misses(df, specs, brackets, k):
+        calls.append(brackets)
+        return real(df, specs, brackets, k) if len(calls) > 1 else dict.fromkeys(brackets)
+
+    monkeypatch.setattr(Q, "_resolve", first_call_misses)
+    rng = random.Random(10)
+    a = [rng.choice([-1, 1]) * 10 ** rng.uniform(-9, 9) for _ in range(3000)]
+    b = [rng.choice([-2.5, 0.0, 7.0]) for _ in range(3000)]
+    df = spark.createDataFrame(list(zip(a, b)), "a double, b double")
+    specs = [("a", 0.2), ("a", 0.5), ("b", 0.5), ("a", 1.0)]
+    assert exact_quantiles(df, specs, accuracy=100) == [_exact(a if c == "a" else b, p) for c, p in specs]
+    for i, (lo, hi) in calls[1].items():
+        assert len({v for v in (a if specs[i][0] == "a" else b) if lo <= v <= hi}) <= 100
