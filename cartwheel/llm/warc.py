@@ -51,13 +51,12 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> Non
     empty payload.  Of pages with equal payloads of at least
     ``min_revisit_bytes`` bytes the one with the largest id is the response and
     the others revisit it; smaller payloads are all responses.  A null url
-    leaves out the target; rows without ``page_id`` share the id ``none``.
+    leaves out the target; each row without ``page_id`` gets a random id of its own.
 
     Records end with two line breaks, so Spark's text writer makes the gzipped
     archive files and commits them; other columns of ``pages`` are ignored.
     """
     page = pages.select(
-        F.coalesce(F.col("page_id").cast("string"), F.lit("none")).alias("page"),
         "page_id",
         F.regexp_replace("url", r"[\r\n]", "").alias("url"),
         F.coalesce("html", F.lit("")).alias("html"),
@@ -70,7 +69,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> Non
         .where("n > 1")
         .drop("n")
     )
-    page = page.join(first, "digest", "left")
+    own_id = F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("none-"), F.expr("uuid()")))
+    page = page.join(first, "digest", "left").withColumn("page", own_id)
     revisits = held & (F.col("original") != F.col("page"))
 
     def name(page_id: Column, kind: str) -> Column:

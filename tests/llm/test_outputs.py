@@ -83,6 +83,20 @@ def test_small_payloads_are_never_revisits(spark, scratch_dir):
     assert [kinds[f"<urn:capture:{i}:response>"] for i in (1, 2, 3, 4)] == ["response", "response", "revisit", "response"]
 
 
+def test_pages_without_an_id_are_captures_of_their_own(spark, scratch_dir):
+    rows = [(None, "http://a/1", "one"), (None, "http://a/2", "two"), (None, "http://a/3", "two"), (7, "http://a/4", "one")]
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch_dir}/a")
+    found = warc.assemble_captures(warc.read_warc(spark, f"{scratch_dir}/a")).collect()
+    kinds = {r.response.target_uri: (r.response.record_type, r.response.payload, r.response.refers_to) for r in found}
+    assert len(found) == 4 and all(r.request.record_id and r.metadata.record_id for r in found)
+    assert kinds == {
+        "http://a/1": ("revisit", "", "<urn:capture:7:response>"),
+        "http://a/2": ("response", "two", None),
+        "http://a/3": ("response", "two", None),
+        "http://a/4": ("response", "one", None),
+    }
+
+
 def test_cut_archive_is_an_error():
     with pytest.raises(ValueError):
         list(warc.records_in(io.BytesIO(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort")))
