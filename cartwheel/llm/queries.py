@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import (
     decontamination,
+    fill_in_middle,
+    filter_audit,
     language,
     line_dedup,
+    minhash,
     packing,
     pii,
     quality,
@@ -145,3 +148,27 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_read(spark, sf_dir, "documents"), shingle=3, max_bits=3)
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes in every order, per source of documents."""
+    return filter_audit.audit_filters(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels"))
+
+
+def middle_last(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as fill-in-the-middle examples, with digests of the output and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(_read(spark, sf_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+
+    def digest(text):
+        return F.sha2(text.cast("binary"), 256)
+
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(restored).alias("restored_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word runs."""
+    return minhash.near_duplicate_sets(_read(spark, sf_dir, "documents"), shingle=3, percent=85)

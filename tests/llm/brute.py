@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import xxhash
 
@@ -114,3 +115,81 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def shingles(text: str | None, size: int = 3) -> set[tuple]:
+    words = WORDS.findall((text or "").translate(LOWER))
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+
+
+def similar_groups(texts: dict, size: int = 3, percent: int = 85) -> dict:
+    """doc_id -> smallest doc_id reachable over pairs of sets that overlap enough."""
+    sets = {i: shingles(text, size) for i, text in texts.items()}
+    ids, root = sorted(sets), {i: i for i in sets}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for k, a in enumerate(ids):
+        for b in ids[:k]:
+            both = len(sets[a] & sets[b])
+            if both and 100 * both >= percent * len(sets[a] | sets[b]):
+                x, y = sorted((find(a), find(b)))
+                root[y] = x
+    return {i: find(i) for i in ids}
+
+
+def middle_last(doc_id: int, text: str | None) -> tuple:
+    """(n, form, prefix_chars, middle_chars, output) of one document."""
+    text = text or ""
+    units = re.findall(r"[A-Za-z]+|[^A-Za-z]", text)
+    digest = sha256(f"1:{doc_id}")
+    h = [int(digest[k : k + 8], 16) for k in range(0, 32, 8)]
+    n = len(units)
+    if not text or re.search("<[PSM]>", text) or h[2] % 100 >= 90:
+        return n, "plain", None, None, text
+    a, b = sorted((h[0] % (n + 1), h[1] % (n + 1)))
+    prefix, middle, suffix = "".join(units[:a]), "".join(units[a:b]), "".join(units[b:])
+    if h[3] % 100 < 20:
+        return n, "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return n, "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def filter_orders(rows: list[tuple], labels: dict) -> dict:
+    """(part, order, step) -> counts, from (doc_id, source, text) and doc_id -> (quality, toxic)."""
+    first: dict = {}
+    for doc_id, _, text in rows:
+        if doc_id is not None:
+            first[text or ""] = min(first.get(text or "", doc_id), doc_id)
+    parts = defaultdict(list)
+    for doc_id, source, text in rows:
+        text = text or ""
+        words = WORDS.findall(text)
+        fails = {
+            "A": len(words) < 50,
+            "B": 100 * len(set(words)) < 65 * len(words),
+            "C": 100 * sum("A" <= c <= "Z" for c in text) > 5 * len(text),
+            "D": any(c in "#$%&*|" for c in text),
+            "E": doc_id is not None and first[text] < doc_id,
+        }
+        quality, toxic = labels.get(doc_id, (0, 0))
+        parts[source or ""].append(({f for f in fails if fails[f]}, quality == 1, toxic == 1))
+    out, shapley = {}, Counter()
+    for part, docs in parts.items():
+        for order in map("".join, permutations("ABCDE")):
+            left = docs
+            for step, f in enumerate(order, 1):
+                gone = [d for d in left if f in d[0]]
+                left = [d for d in left if f not in d[0]]
+                shapley[part, f] += len(gone)
+                out[part, order, step] = [
+                    len(left),
+                    len(gone),
+                    sum(f in d[0] for d in docs) - len(gone),
+                    sum(d[0] == {f} for d in docs),
+                    sum(d[1] for d in gone),
+                    sum(d[2] for d in gone),
+                ]
+    return {key: (*counts, shapley[key[0], key[1][key[2] - 1]]) for key, counts in out.items()}
