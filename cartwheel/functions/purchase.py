@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,11 +23,7 @@ PURCHASE_SCHEMA = T.StructType(
     ]
 )
 
-# What the parser sees: values whose JSON type decides how they read stay untyped.
-_RAW_SCHEMA = (
-    "array<struct<average_price double, purchase_frequency int, category variant, "
-    "items array<variant>>>"
-)
+_UNTYPED = {"category": "variant", "items": "array<variant>"}
 
 _END_MARK = -2_023_406_815  # no purchase has this frequency
 
@@ -33,57 +33,90 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+# Text that a JSON value other than a string may have been read from.
+_MAYBE_UNQUOTED = r"^[-0-9\[{tf]"
+
+
+def _read(text: Column, types: dict[str, str]) -> Column:
+    """The text between brackets with an end mark after it, as an array of objects.
+
+    The parser ignores what follows a complete value.  With the end mark as the
+    next element, other text before it is malformed.
+    """
+    fields = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"purchase_frequency":{_END_MARK}}}]'))
+    return F.from_json(framed, f"array<struct<{fields}>>", _STRICT_JSON)
+
 
 def _typed(value: Column, json_type: str, sql_type: str) -> Column:
     """A variant of the given JSON type as a SQL value, else NULL."""
     return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", sql_type))
 
 
-def parse_purchase(text: Column | str) -> Column:
-    """Parse a purchase text into ``PURCHASE_SCHEMA``.
+def parse_purchase(text: Column | str, fields: Sequence[str] | None = None) -> Column:
+    """Parse a purchase text into ``PURCHASE_SCHEMA``, or into the ``fields`` named.
 
     The text must be one strict JSON object and nothing else; NULL, '' and any
     other text give NULL.  A field whose JSON value has the wrong type (such
     as a quoted number) is NULL on its own while the other fields keep their
-    values; an element of ``items`` that is no object has a NULL id.
+    values; an element of ``items`` that is no object is NULL or has a NULL id.
     """
     text = F.col(text) if isinstance(text, str) else text
-    # The parser ignores what follows a complete value.  With an end mark as the
-    # next element of an array, other text before the mark is malformed.
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"purchase_frequency":{_END_MARK}}}]'))
-    parsed = F.from_json(framed, _RAW_SCHEMA, _STRICT_JSON)
+    kinds = {f.name: f.dataType.simpleString() for f in PURCHASE_SCHEMA if fields is None or f.name in fields}
+    wanted = list(kinds)
+    kinds.setdefault("purchase_frequency", "int")  # the end mark has it
 
     def item(element: Column) -> Column:
         value = F.try_variant_get(element, "$.id", "variant")
         return F.struct(_typed(value, "BIGINT", "bigint").alias("id"))
 
-    def shape(found: Column) -> Column:
-        p = found[0]
-        typed = F.struct(
-            p["average_price"].alias("average_price"),
-            p["purchase_frequency"].alias("purchase_frequency"),
-            _typed(p["category"], "STRING", "string").alias("category"),
-            F.transform(p["items"], item).alias("items"),
-        )
+    def shape(found: Column, category=lambda c: c, items=lambda i: i) -> Column:
+        of = {"category": category, "items": items}
+        columns = [of.get(name, lambda c: c)(found[0][name]).alias(name) for name in wanted]
         whole = (F.size(found) == 2) & (found[1]["purchase_frequency"] == _END_MARK)
-        return F.when(whole & p.isNotNull(), typed)
-
-    # Named by the lambda, the parsed text is used many times but computed once.
-    return F.transform(F.array(parsed), shape)[0]
-
-
-def with_purchase(records: DataFrame, *keep: str) -> DataFrame:
+        return F.when(whole & found[0].isNotNull(), F.struct(*columns))
+
+    def once(parsed: Column, use) -> Column:
+        # Named by the lambda, the parsed text is used many times but computed once.
+        return F.transform(F.array(parsed), use)[0]
+
+    # Declared types are quick to read, but any value can be read as a string and
+    # one odd item spoils the list.  Only such texts are read again as untyped values.
+    unsure = []
+    if "category" in wanted:
+        unsure.append(lambda p: F.coalesce(F.rlike(p["category"], F.lit(_MAYBE_UNQUOTED)), F.lit(False)))
+    if "items" in wanted:
+        unsure.append(lambda p: p["items"].isNull())
+    if not unsure:
+        return once(_read(text, kinds), lambda found: shape(found))
+    untyped = kinds | {name: kind for name, kind in _UNTYPED.items() if name in kinds}
+    slow = once(
+        _read(text, untyped),
+        lambda found: shape(
+            found, lambda c: _typed(c, "STRING", "string"), lambda items: F.transform(items, item)
+        ),
+    )
+
+    def look(found: Column) -> Column:
+        again = reduce(or_, [test(found[0]) for test in unsure])
+        return F.when(found[0].isNotNull() & again, slow).otherwise(shape(found))
+
+    return once(_read(text, kinds), look)
+
+
+def with_purchase(records: DataFrame, *keep: str, fields: Sequence[str] | None = None) -> DataFrame:
     """The columns ``keep`` and the parsed purchase ``_p`` of each record.
 
     Conditions on ``_p`` stay above the generated row, so the optimizer never
     copies the parse into a filter.
     """
-    return records.select(*keep, F.explode(F.array(parse_purchase("purchase_history"))).alias("_p"))
+    parsed = parse_purchase("purchase_history", fields)
+    return records.select(*keep, F.explode(F.array(parsed)).alias("_p"))
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one strict JSON object (``{}`` included)."""
-    return parse_purchase(text).isNotNull()
+    return parse_purchase(text, ["purchase_frequency"]).isNotNull()
 
 
 def extract_number(text: Column | str, key: str = "average_price") -> Column:

@@ -122,7 +122,7 @@ def monthly_category_revenue(
     )
     products = map_taxonomy(products, category_map, "category", "main_category", OTHER_CATEGORY)
     sent_once = records.where(F.col("timestamp").isNotNull()).distinct()
-    items = record_items(sent_once).select(
+    items = record_items(sent_once, with_category=False).select(
         "id", "item_id", F.trunc(utc_date("timestamp"), "month").alias("month")
     )
     main = F.coalesce("main_category", F.lit(OTHER_CATEGORY)).alias("main_category")

@@ -63,7 +63,7 @@ def recommend_categories(
 
 def record_category_baskets(records: DataFrame) -> DataFrame:
     """Per user, the distinct JSON categories of records that list items."""
-    rec = with_purchase(records, "id").where(F.size("_p.items") > 0)
+    rec = with_purchase(records, "id", fields=["category", "items"]).where(F.size("_p.items") > 0)
     return build_baskets(rec.select("id", F.col("_p.category").alias("category")), "id", "category")
 
 
@@ -144,7 +144,7 @@ def payment_pair_rules(
 def product_baskets(records: DataFrame) -> DataFrame:
     """Per record, the distinct non-NULL item ids (records without any drop out)."""
     ids = F.array_distinct(F.array_compact(F.col("_p.items.id")))
-    return with_purchase(records).select(ids.alias("items")).where(F.size("items") > 0)
+    return with_purchase(records, fields=["items"]).select(ids.alias("items")).where(F.size("items") > 0)
 
 
 def product_rules(
@@ -176,7 +176,7 @@ def record_category_sequences(
     records: DataFrame, min_support: float = 0.01, max_length: int = 3
 ) -> DataFrame:
     """Frequent patterns of record-level categories in users' time-ordered records."""
-    steps = with_purchase(records, "id", "timestamp").select(
+    steps = with_purchase(records, "id", "timestamp", fields=["category"]).select(
         "id", "timestamp", F.col("_p.category").alias("category")
     )
     return frequent_sequences(steps, "id", [F.col("timestamp")], "category", min_support, max_length)
@@ -189,7 +189,7 @@ def similar_products(records: DataFrame, n_partners: int = 10, min_together: int
     once.  Similarity is the number of baskets with both products over those
     with either; pairs in fewer than ``min_together`` baskets are left out.
     """
-    parsed = with_purchase(records.distinct(), "id")
+    parsed = with_purchase(records.distinct(), "id", fields=["items"])
     bought = F.array_distinct(F.filter(F.col("_p.items.id"), lambda x: x.isNotNull()))
     baskets = checkpointed(parsed.select(bought.alias("items")))
     sold = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(

@@ -51,23 +51,24 @@ def catalog_entries(catalog_lines: DataFrame) -> DataFrame:
     )
 
 
-def record_items(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def record_items(
+    records: DataFrame, keep: list[str] | None = None, with_category: bool = True
+) -> DataFrame:
     """One row per element of ``items`` in each record's purchase JSON.
 
     ``item_pos`` counts from 0; ``item_id`` is NULL when the element's id is
     absent or not a JSON integer; ``purchase_category`` is the record's own
-    JSON category.  Malformed, NULL or '' text and NULL, empty or missing
+    JSON category, left out without ``with_category``.  Malformed, NULL or '' text and NULL, empty or missing
     ``items`` give no rows.  ``keep`` lists record columns to carry along.
     """
     keep = keep if keep is not None else ["id", "timestamp"]
-    parsed = with_purchase(records, *keep)
-    exploded = parsed.select(
-        *keep,
-        F.posexplode("_p.items").alias("item_pos", "_item"),
-        F.col("_p.category").alias("purchase_category"),
+    category = [F.col("_p.category").alias("purchase_category")] if with_category else []
+    fields = ["items", "category"] if with_category else ["items"]
+    exploded = with_purchase(records, *keep, fields=fields).select(
+        *keep, F.posexplode("_p.items").alias("item_pos", "_item"), *category
     )
     return exploded.select(
-        *keep, "item_pos", F.col("_item.id").alias("item_id"), "purchase_category"
+        *keep, "item_pos", F.col("_item.id").alias("item_id"), *exploded.columns[len(keep) + 2 :]
     )
 
 
@@ -104,9 +105,7 @@ def flatten_purchases(
     UTC date of the record; ``payment_method`` and ``purchase_status`` are
     seeded labels of ``(id, timestamp, item_pos)``.
     """
-    items = record_items(records, keep=["id", "timestamp", *PROFILE_COLUMNS]).drop(
-        "purchase_category"
-    )
+    items = record_items(records, ["id", "timestamp", *PROFILE_COLUMNS], with_category=False)
     joined = join_catalog(items, enriched_catalog(catalog_lines, category_map))
     return joined.select(
         "id",
@@ -125,7 +124,7 @@ def flatten_purchases(
 
 def label_items(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Item elements with both seeded labels, without the catalog."""
-    items = record_items(records)
+    items = record_items(records, with_category=False)
     return items.select(
         "id",
         "timestamp",
@@ -295,7 +294,7 @@ def unmatched_items(records: DataFrame, catalog_lines: DataFrame) -> DataFrame:
     costs one row per task), then anti-joined with the catalog's ids.
     """
     counts = (
-        record_items(records, keep=[])
+        record_items(records, keep=[], with_category=False)
         .where(F.col("item_id").isNotNull())
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -341,7 +340,7 @@ def top_products(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     per task); the total comes from the same per-id counts.
     """
     counts = (
-        record_items(records, keep=[])
+        record_items(records, keep=[], with_category=False)
         .where(F.col("item_id").isNotNull())
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("n_approx"))

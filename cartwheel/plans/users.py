@@ -27,7 +27,7 @@ def clean_users(records: DataFrame, as_of: str | _dt.date | None = DEFAULT_AS_OF
     the purchase JSON, ``province`` from the address and ``reg_days``, the
     days from the registration date to ``as_of`` (today when None).
     """
-    p = parse_purchase("purchase_history")
+    p = parse_purchase("purchase_history", ["average_price", "purchase_frequency"])
     age = F.col("age")
     return records.withColumns(
         {
