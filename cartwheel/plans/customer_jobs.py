@@ -14,6 +14,8 @@ from cartwheel.plans import customers
 from cartwheel.plans import sql_macros as M
 from cartwheel.plans.inputs import load_catalog, load_category_map, load_facts, load_records
 from cartwheel.plans.purchase_jobs import USER_PURCHASE_SUMMARY_SQL, user_purchase_summary_job
+from cartwheel.session import run_dir
+from cartwheel.sources.versions import merge_into
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -122,3 +124,37 @@ SELECT a.*, b.revenue AS revenue_year_before,
 FROM monthly a LEFT JOIN monthly b
     ON b.main_category = a.main_category AND b.month = a.month - INTERVAL 12 MONTH
 """
+
+
+def linked_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that probably belong to one customer, by shared email addresses."""
+    return customers.linked_accounts(load_records(spark, base_dir))
+
+
+LINKED_ACCOUNTS_SQL = """
+WITH RECURSIVE held AS (
+    SELECT DISTINCT id, translate(trim(email, ' ' || chr(12288)),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
+    FROM user_records WHERE email LIKE '%@%'),
+links AS (SELECT DISTINCT a.id, b.id AS other FROM held a JOIN held b USING (email)),
+reach AS (SELECT id, other FROM links UNION SELECT r.id, l.other FROM reach r JOIN links l ON r.other = l.id),
+grouped AS (SELECT id, min(other) AS group_id FROM reach GROUP BY id),
+sizes AS (
+    SELECT group_id, count(DISTINCT id) AS n_accounts, count(DISTINCT email) AS n_emails
+    FROM grouped JOIN held USING (id) GROUP BY group_id)
+SELECT id, group_id, n_accounts, n_emails FROM grouped JOIN sizes USING (group_id) WHERE n_accounts > 1
+"""
+
+
+def rolling_active_buyers_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Buyers of the 7 and 30 days up to each day.
+
+    The daily summaries are kept in ``folder``.  Called again with the same one,
+    the job adds the records of ``base_dir`` to them; it needs only new records.
+    """
+    records = load_records(spark, base_dir)
+    folder = folder or f"{run_dir(spark, 'rolling_active_buyers')}/summaries"
+    stored = merge_into(spark, folder, lambda table: customers.merge_buyer_summaries(table, records))
+    return customers.rolling_active_buyers(stored)

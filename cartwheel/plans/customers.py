@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import utc_date
 from cartwheel.functions.taxonomy import OTHER_CATEGORY, map_taxonomy
+from cartwheel.operators.components import group_members
 from cartwheel.operators.quantiles import exact_quantiles
 from cartwheel.operators.ranking import with_rank
+from cartwheel.operators.sketches import merge_sketches, rolling_distinct, sketch_by
 from cartwheel.plans.catalog import merge_catalog_products
 from cartwheel.plans.purchases import record_items
 from cartwheel.session import checkpointed
@@ -61,6 +65,36 @@ def customer_lifetime_value(summary: DataFrame) -> DataFrame:
     return ranked.withColumn("value_rank", F.when(~missing, F.col("value_rank")))
 
 
+def linked_accounts(records: DataFrame) -> DataFrame:
+    """Accounts that share an email address, directly or through other accounts.
+
+    An address is any text with ``@``, without spaces at its ends and with
+    ASCII letters in either case.  Accounts without a link have no row.
+    """
+    address = F.btrim("email", F.lit(" \u3000"))
+    address = F.translate(address, ascii_uppercase, ascii_lowercase)
+    held = checkpointed(
+        records.where(F.contains("email", F.lit("@"))).select("id", address.alias("email")).distinct()
+    )
+    groups = checkpointed(group_members(held, "id", "email"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_accounts")).where("n_accounts > 1")
+    linked = groups.join(sizes, "group_id")
+    emails = linked.join(held, "id").groupBy("group_id").agg(F.count_distinct("email").alias("n_emails"))
+    return linked.join(emails, "group_id").select("id", "group_id", "n_accounts", "n_emails")
+
+
+def merge_buyer_summaries(stored: DataFrame | None, records: DataFrame) -> DataFrame:
+    """One sketch of the buyers of each UTC day: ``stored`` ones with later ``records`` added."""
+    bought = records.where(F.col("timestamp").isNotNull()).select("id", utc_date("timestamp").alias("day"))
+    new = sketch_by(bought, "day", "id")
+    return merge_sketches(stored.unionByName(new), "day") if stored else new
+
+
+def rolling_active_buyers(summaries: DataFrame, windows: Sequence[int] = (7, 30)) -> DataFrame:
+    """About how many buyers the days up to each day had, from the daily summaries alone."""
+    return rolling_distinct(summaries, "day", windows).withColumnRenamed("n", "n_users_approx")
+
+
 def rfm_segments(summary: DataFrame, as_of: dt.date) -> DataFrame:
     """Scores from 1 to 5 (best) for recency, frequency and spend of each user.
 
@@ -109,13 +143,11 @@ def repeat_purchase_intervals(facts: DataFrame) -> DataFrame:
     return counts.withColumn("cum_share", so_far / F.sum("n").over(category))
 
 
-def monthly_category_revenue(
-    records: DataFrame, catalog_lines: DataFrame, category_map: DataFrame
-) -> DataFrame:
-    """Revenue per month and main category against the same month a year before.
+def sold_items(records: DataFrame, catalog_lines: DataFrame, category_map: DataFrame) -> DataFrame:
+    """Items of purchases with a time: ``id``, ``day``, ``main_category`` and ``price``.
 
-    A record sent again counts once, and each product has the one price of its
-    latest catalog entry, so neither inflates the revenue.
+    A record sent again counts once, and each product has the one price and
+    category of its latest catalog entry, so neither inflates the sales.
     """
     products = merge_catalog_products(catalog_lines).select(
         F.col("product_id").alias("item_id"), "category", "price"
@@ -123,13 +155,20 @@ def monthly_category_revenue(
     products = map_taxonomy(products, category_map, "category", "main_category", OTHER_CATEGORY)
     sent_once = records.where(F.col("timestamp").isNotNull()).distinct()
     items = record_items(sent_once, with_category=False).select(
-        "id", "item_id", F.trunc(utc_date("timestamp"), "month").alias("month")
+        "id", "item_id", utc_date("timestamp").alias("day")
     )
     main = F.coalesce("main_category", F.lit(OTHER_CATEGORY)).alias("main_category")
+    return items.join(products, "item_id", "left").select("id", "day", main, "price")
+
+
+def monthly_category_revenue(
+    records: DataFrame, catalog_lines: DataFrame, category_map: DataFrame
+) -> DataFrame:
+    """Revenue per month and main category against the same month a year before."""
     # First per buyer, so that counting buyers needs no second pass over the items.
     per_buyer = (
-        items.join(products, "item_id", "left")
-        .groupBy("month", main, "id")
+        sold_items(records, catalog_lines, category_map)
+        .groupBy(F.trunc("day", "month").alias("month"), "main_category", "id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("paid"))
     )
     monthly = per_buyer.groupBy("month", "main_category").agg(

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.purchase import with_purchase
+from cartwheel.functions.text import extract_province
 from cartwheel.operators.baskets import build_baskets, build_sequences
+from cartwheel.operators.grouped_rules import grouped_rules
 from cartwheel.operators.rules import (
     RULE_COLUMNS,
     association_rules,
@@ -52,6 +54,20 @@ def user_category_rules(
     return association_rules(user_category_baskets(facts), "items", min_support, min_confidence)
 
 
+def category_rules_by_province(
+    facts: DataFrame, min_support: float = 0.05, min_confidence: float = 0.5
+) -> DataFrame:
+    """Category rules within each province, with its number of users.
+
+    A user with addresses in two provinces has a basket in each; no address and
+    an address without a province are provinces too.
+    """
+    placed = facts.select("id", "main_category", extract_province("chinese_address").alias("province"))
+    baskets = build_baskets(placed, ["province", "id"], "main_category")
+    rules = grouped_rules(baskets, "province", "items", min_support, min_confidence)
+    return rules.withColumnRenamed("n_baskets", "n_users")
+
+
 def recommend_categories(
     facts: DataFrame, min_support: float = 0.05, min_confidence: float = 0.5
 ) -> DataFrame:

@@ -5,16 +5,18 @@ Each ``*_job(spark, base_dir)`` reads the tables in ``base_dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from cartwheel.plans import mining
 from cartwheel.plans import purchases as P
 from cartwheel.plans import sql_macros as M
 from cartwheel.plans.inputs import load_facts, load_records
 from cartwheel.session import run_dir
-from cartwheel.sources.versions import next_version
-from cartwheel.sources.sinks import read_jsonl, write_jsonl, write_table
+from cartwheel.sources.sinks import read_jsonl, replace_jsonl, write_table
+from cartwheel.sources.tables import read_catalog_json
 
 
 def _itemsets_sql(baskets: str, min_support: float) -> str:
@@ -161,15 +163,7 @@ def record_category_sequences_job(spark: SparkSession, base_dir: str) -> DataFra
     return mining.record_category_sequences(load_records(spark, base_dir))
 
 
-EXPORTED_RULE_SCHEMA = T.StructType(
-    [
-        T.StructField("antecedent", T.StringType()),
-        T.StructField("consequent", T.StringType()),
-        T.StructField("confidence", T.DoubleType()),
-        T.StructField("lift", T.DoubleType()),
-        T.StructField("support", T.DoubleType()),
-    ]
-)
+EXPORTED_RULES = "antecedent string, consequent string, confidence double, lift double, support double"
 
 
 def export_refund_rules_jsonl_job(
@@ -177,22 +171,11 @@ def export_refund_rules_jsonl_job(
 ) -> DataFrame:
     """Refund rules exported as JSON Lines, read back from the export.
 
-    Each export is a new version in ``folder`` and takes the place of the last.
+    An export to the same ``folder`` takes the place of the last.
     """
     folder = folder or f"{run_dir(spark, 'export_refund_rules_jsonl')}/refund_patterns"
-    target = next_version(spark, folder)
-    write_jsonl(mining.refund_rules(load_facts(spark, base_dir)), target)
-    return read_jsonl(spark, target, EXPORTED_RULE_SCHEMA)
-
-
-# Folder names of the mining report's results.
-REPORT_RESULTS = [
-    "payment_category_association_rules",
-    "high_value_payment_method",
-    "seasonality_analysis",
-    "seasonal_patterns",
-    "refund_patterns",
-]
+    replace_jsonl(mining.refund_rules(load_facts(spark, base_dir)), folder)
+    return read_jsonl(spark, folder, EXPORTED_RULES)
 
 
 # The fact columns that the report's analyses read.
@@ -208,33 +191,97 @@ REPORT_COLUMNS = [
 ]
 
 
+# Per result of the mining report: its folder, its analysis and the fields of its lines.
+REPORT_RESULTS = {
+    "payment_category_association_rules": (mining.payment_category_rules, EXPORTED_RULES),
+    "high_value_payment_method": (P.high_value_payments, "payment_method string, n bigint"),
+    "seasonality_analysis": (P.seasonality, "quarter int, main_category string, n bigint"),
+    "seasonal_patterns": (mining.purchase_sequences, "sequence string, freq bigint"),
+    "refund_patterns": (mining.refund_rules, EXPORTED_RULES),
+}
+
+
+def export_report(facts: DataFrame, folder: str) -> None:
+    """Run the report's analyses on purchase facts and export each below ``folder``.
+
+    The facts are written once and every analysis reads them back, so the
+    JSON parsing, catalog join and labelling run a single time and a lost
+    executor never forces them again.
+    """
+    stored = f"{run_dir(facts.sparkSession, 'purchase_mining')}/facts"
+    facts = write_table(facts.select(*REPORT_COLUMNS), stored)
+    for name, (analyse, _) in REPORT_RESULTS.items():
+        replace_jsonl(analyse(facts), f"{folder}/{name}", sort_sets=True)
+
+
 def purchase_mining_report_job(
     spark: SparkSession, base_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Flatten once, run five analyses on the stored facts and export each.
+    """Export five analyses of the purchases below ``folder``; returns the lines of each.
 
-    The facts are written once and every analysis reads them back, so the
-    JSON parsing, catalog join and labelling run a single time and a lost
-    executor never forces them again.  The exports of one call lie together in
-    a new version in ``folder``, each under its result's name.
+    A report in the same ``folder`` takes the place of the last.
     """
-    run = next_version(spark, folder or run_dir(spark, "purchase_mining_report"))
-    facts = write_table(load_facts(spark, base_dir).select(*REPORT_COLUMNS), f"{run}/facts")
-    results = {
-        "payment_category_association_rules": lambda: mining.payment_category_rules(facts),
-        "high_value_payment_method": lambda: P.high_value_payments(facts),
-        "seasonality_analysis": lambda: P.seasonality(facts),
-        "seasonal_patterns": lambda: mining.purchase_sequences(facts),
-        "refund_patterns": lambda: mining.refund_rules(facts),
-    }
-    counts = []
-    for name in REPORT_RESULTS:
-        folder = f"{run}/{name}"
-        write_jsonl(results[name](), folder, sort_sets=True)
-        counts.append((name, spark.read.text(folder).count()))
+    folder = folder or run_dir(spark, "purchase_mining_report")
+    export_report(load_facts(spark, base_dir), folder)
+    counts = [(name, spark.read.text(f"{folder}/{name}").count()) for name in REPORT_RESULTS]
     return spark.createDataFrame(counts, "result string, n bigint")
 
 
+def run_purchase_mining(
+    records: DataFrame, catalog_files: str, category_map: DataFrame, folder: str | None = None
+) -> DataFrame:
+    """Mine purchases with a product catalog in JSON files and return every finding.
+
+    ``catalog_files`` hold one object ``{"products": [...]}`` per line; a line
+    that can't be read fails the job.  The five exports lie below ``folder``
+    and take the place of an earlier run's.  Each exported line comes back as a
+    row with its ``result`` and the ``path`` of its folder; fields that a
+    result doesn't have are NULL.
+    """
+    spark = records.sparkSession
+    folder = folder or run_dir(spark, "run_purchase_mining")
+    export_report(P.flatten_purchases(records, read_catalog_json(spark, catalog_files), category_map), folder)
+    findings = [
+        read_jsonl(spark, f"{folder}/{name}", fields).select(
+            F.lit(name).alias("result"), F.lit(f"{folder}/{name}").alias("path"), "*"
+        )
+        for name, (_, fields) in REPORT_RESULTS.items()
+    ]
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), findings)
+    rules = ["antecedent", "consequent", "confidence", "lift", "support"]
+    counts = ["sequence", "freq", "payment_method", "quarter", "main_category", "n"]
+    return union.select("result", "path", *rules, *counts)
+
+
+def category_rules_by_province_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category rules of each province's users, to compare regional baskets."""
+    return mining.category_rules_by_province(load_facts(spark, base_dir), 0.05, 0.5)
+
+
+CATEGORY_RULES_BY_PROVINCE_SQL = f"""
+WITH baskets AS (
+    SELECT province, id, list_sort(list_distinct(list(main_category))) AS items
+    FROM (SELECT *, {M.PROVINCE} AS province FROM {M.FACTS}) GROUP BY province, id),
+sizes AS (SELECT province, count(*) AS n_users FROM baskets GROUP BY province),
+subsets AS (
+    SELECT province, list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS items
+    FROM baskets, range(1, CAST(1 AS BIGINT) << len(items)) r(m)),
+frequent AS (
+    SELECT s.province, items, count(*) AS freq, any_value(n_users) AS n_users
+    FROM subsets s JOIN sizes z ON s.province IS NOT DISTINCT FROM z.province
+    GROUP BY s.province, items HAVING count(*) >= ceil(CAST(0.05 AS DOUBLE) * any_value(n_users))),
+split AS (
+    SELECT f.*, list_filter(f.items, lambda x: x <> t.y) AS antecedent, [t.y] AS consequent
+    FROM frequent f, unnest(f.items) AS t(y) WHERE len(f.items) >= 2)
+SELECT s.province, antecedent, consequent, s.freq / a.freq AS confidence,
+    s.freq / a.freq / (c.freq / s.n_users) AS lift, s.freq / s.n_users AS support, s.n_users
+FROM split s
+JOIN frequent a ON a.items = antecedent AND a.province IS NOT DISTINCT FROM s.province
+JOIN frequent c ON c.items = consequent AND c.province IS NOT DISTINCT FROM s.province
+WHERE s.freq / a.freq >= 0.5
+"""
+
+
 def similar_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each product, the ten that a product page would suggest with it."""
     return mining.similar_products(load_records(spark, base_dir))

@@ -95,9 +95,38 @@ def test_merge_jobs_over_two_arrivals_equal_one_run(spark, odd_dir, scratch_dir)
 
 
 def test_a_second_export_replaces_the_first(spark, odd_dir, scratch_dir):
-    from cartwheel.plans.mining_jobs import export_refund_rules_jsonl_job
-    from cartwheel.sources.versions import versions
-
-    exports = [export_refund_rules_jsonl_job(spark, odd_dir, f"{scratch_dir}/rules") for _ in range(2)]
-    assert as_bag(exports[0].collect()) == as_bag(exports[1].collect())
-    assert versions(spark, f"{scratch_dir}/rules") == [0, 1]
+    from cartwheel.plans import mining_jobs
+
+    for _ in range(2):
+        rules = as_bag(mining_jobs.export_refund_rules_jsonl_job(spark, odd_dir, f"{scratch_dir}/rules").collect())
+        report = mining_jobs.purchase_mining_report_job(spark, odd_dir, f"{scratch_dir}/report").collect()
+        assert spark.read.json(f"{scratch_dir}/rules").count() == len(rules) > 0
+        counts = {r.result: spark.read.json(f"{scratch_dir}/report/{r.result}").count() for r in report}
+        assert counts == {r.result: r.n for r in report} and counts["refund_patterns"] == len(rules)
+
+
+def test_mining_with_catalog_files_returns_every_finding(spark, odd_dir, scratch_dir):
+    from cartwheel.plans import mining_jobs
+    from cartwheel.plans.inputs import load_category_map
+
+    load_catalog(spark, odd_dir).select("products").write.json(f"{scratch_dir}/catalog")
+    parts = load_records(spark, odd_dir), f"{scratch_dir}/catalog", load_category_map(spark, odd_dir)
+    first = mining_jobs.run_purchase_mining(*parts, f"{scratch_dir}/out").collect()
+    found = mining_jobs.run_purchase_mining(*parts, f"{scratch_dir}/out")
+    assert as_bag(found.collect()) == as_bag(first)
+    counts = {r.result: r.n for r in mining_jobs.purchase_mining_report_job(spark, odd_dir).collect()}
+    assert {r.result: r["count"] for r in found.groupBy("result").count().collect()} == {
+        name: n for name, n in counts.items() if n
+    }
+    assert found.where("path <> concat('" + scratch_dir + "/out/', result)").isEmpty()
+    rules = found.where("result = 'refund_patterns'").select("antecedent", "consequent", "support")
+    want = mining_jobs.refund_rules_job(spark, odd_dir).selectExpr(
+        "array_join(antecedent, ',')", "array_join(consequent, ',')", "support"
+    )
+    assert as_bag(rules.collect()) == as_bag(want.collect())
+
+    # Made-up broken line: the job must not go on without its products.
+    with open(f"{scratch_dir}/broken.json", "w") as lines:
+        lines.write('{"products": [{"id": 1}]}\n{"products": [{"id"\n')
+    with pytest.raises(Exception, match="MALFORMED|Malformed|FAILFAST"):
+        mining_jobs.run_purchase_mining(parts[0], f"{scratch_dir}/broken.json", parts[2], f"{scratch_dir}/out")
