@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.session import run_dir
+from cartwheel.sources import write_table
+
 # Chinese and Japanese, Thai, Lao, Burmese and Khmer letters with their marks: no spaces between words.
 UNSPACED = (
     "\u3005-\u3007\u3041-\u3096\u3099\u309a\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\uff66-\uff9f"
@@ -48,9 +51,11 @@ class BlockMaxIndex:
     Items lie in at most ``blocks`` blocks.  For each term the index keeps its
     largest score in each block; a passage whose terms can't reach the
     threshold with these maxima is never scored against the block's items.
+    ``usual`` holds the number of items, their mean and greatest length and the
+    items with each term over the whole benchmark, of which ``items`` may be a part.
     """
 
-    def __init__(self, items: list[tuple], shingle: int, blocks: int = 64):
+    def __init__(self, items: list[tuple], shingle: int, usual: tuple, blocks: int = 64):
         self.ids = [item_id for item_id, _ in items]
         parts = [(text[: answer_start(text)], text[answer_start(text) :]) for _, text in items]
         self.words = [words_of(text) for _, text in items]
@@ -59,15 +64,14 @@ class BlockMaxIndex:
         self.parts = [[words_of(part) for part in pair] for pair in parts]
         counts = [Counter(words) for words in self.words]
         self.terms = {t: k for k, t in enumerate(sorted(set().union(*counts)))}
-        found = Counter(t for c in counts for t in c)
-        mean = np.mean([len(words) for words in self.words])
+        n_items, mean, longest, found = usual
         self.per_block = -(-len(items) // blocks)
         self.highest = np.zeros((len(self.terms) + 1, -(-len(items) // self.per_block)), "f4")
         self.postings: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         for item, c in enumerate(counts):
             norm = K1 * (1 - B + B * len(self.words[item]) / mean)
             weight = {
-                t: np.log1p((len(items) - found[t] + 0.5) / (found[t] + 0.5)) * n / (n + norm)
+                t: np.log1p((n_items - found[t] + 0.5) / (found[t] + 0.5)) * n / (n + norm)
                 for t, n in c.items()
             }
             total = sum(weight.values())
@@ -78,9 +82,9 @@ class BlockMaxIndex:
         self.postings = {t: dict(p) for t, p in self.postings.items()}
         common, self.slack = self._common(counts, found)
         self.rare = np.where(common, 0, self.highest.max(axis=1))
-        self.window = 2 * max(map(len, self.words))
+        self.window = 2 * longest
 
-    def _common(self, counts: list[Counter], found: Counter, share: float = 0.25):
+    def _common(self, counts: list[Counter], found: dict[str, int], share: float = 0.25):
         """Mark the most frequent terms that give no item more than ``share`` of its score.
 
         Whatever a passage has of them adds at most the returned slack.
@@ -88,7 +92,7 @@ class BlockMaxIndex:
         common = np.zeros(len(self.terms) + 1, bool)
         common[-1] = True
         given, slack = np.zeros(len(counts)), 0.0
-        for t, _ in found.most_common():
+        for t in sorted(self.terms, key=found.get, reverse=True):
             for postings in self.postings[self.terms[t]].values():
                 for item, weight in postings:
                     given[item] += weight
@@ -170,7 +174,7 @@ def find_leaks(
 
     Tasks hold the index of at most ``items_at_once`` items.  A larger
     benchmark is searched block after block, each with a pass over the
-    documents.
+    documents; words weigh the same in all of them.
 
     Returns ``doc_id``, ``item_id``, the overlap of the item's question (all
     but its last sentence), of its answer (the last sentence) and of both
@@ -186,13 +190,19 @@ def find_leaks(
     item_kind = benchmark.schema["item_id"].dataType
     schema = f"doc_id {kinds['doc_id']}, item_id {item_kind.simpleString()}, {LEAK}"
     found = None
+    # Hashed on the whole row, a block holds items_at_once rows on average.
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    terms = write_table(_item_terms(items), f"{run_dir(spark, 'decontamination')}/terms")
+    sizes = terms.where("term is null").agg(F.count("*"), F.avg("n"), F.max("n")).first()
+    found_in = terms.where("term is not null").groupBy("term").agg(F.count("*").alias("items"))
     for block in range(blocks):
-        # Hashed on the whole row, a block holds items_at_once rows on average.
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        part = items.where(F.col("block") == block).drop("block")
         rows = sorted((tuple(r) for r in part.collect()), key=str)
         if not rows:
             continue
-        index = spark.sparkContext.broadcast(_Lazy(rows, shingle))
+        own = terms.where(F.col("block") == block).select("term").distinct()
+        usual = *sizes, dict(map(tuple, found_in.join(own, "term").collect()))
+        index = spark.sparkContext.broadcast(_Lazy(rows, shingle, usual))
         leaks = documents.select("doc_id", "text").mapInArrow(
             _search(index, threshold, overlap, shingle), schema
         )
@@ -200,15 +210,34 @@ def find_leaks(
     return spark.createDataFrame([], schema) if found is None else found
 
 
+def _item_terms(items: DataFrame) -> DataFrame:
+    """A row per item and distinct word, and one without a word that has the item's length."""
+
+    def split(batches):
+        for batch in batches:
+            rows = []
+            for block, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = words_of(text)
+                rows += [(block, None, len(words)), *((block, word, 1) for word in set(words))]
+            if rows:
+                blocks, terms, sizes = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(blocks, pa.int64()), pa.array(terms, pa.string()), pa.array(sizes, pa.int64())],
+                    ["block", "term", "n"],
+                )
+
+    return items.select("block", "text").mapInArrow(split, "block long, term string, n long")
+
+
 class _Lazy:
     """Items whose index each worker process builds when it first needs it."""
 
-    def __init__(self, rows: list[tuple], shingle: int):
-        self.rows, self.shingle, self.index = rows, shingle, None
+    def __init__(self, rows: list[tuple], shingle: int, usual: tuple):
+        self.rows, self.shingle, self.usual, self.index = rows, shingle, usual, None
 
     def get(self) -> BlockMaxIndex:
         if self.index is None:
-            self.index = BlockMaxIndex(self.rows, self.shingle)
+            self.index = BlockMaxIndex(self.rows, self.shingle, self.usual)
         return self.index
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import fingerprint128, lower_ascii, strip
+from cartwheel.llm.text import fingerprint128, free_names, lower_ascii, strip
 from cartwheel.session import run_dir
 from cartwheel.sources import write_table
 
@@ -96,28 +96,28 @@ def dedup_lines(documents: DataFrame, min_chars: int = 40, min_docs: int = 5) ->
 
     Returns all columns of ``documents`` with the new ``text`` and the long
     columns ``n_lines`` (before) and ``n_dropped``.  A null text is one empty
-    line and becomes an empty text.  Rows with the same ``doc_id`` count as one
-    document and lose the same positions; rows without one keep their text.
+    line and becomes an empty text.  Repeated rows of a document each count
+    towards ``min_docs`` and lose the same lines; rows without a ``doc_id`` keep
+    their text.
     """
     spark = documents.sparkSession
     lines = write_table(
         line_hashes(documents.where("doc_id is not null"), min_chars),
         f"{run_dir(spark, 'line_dedup')}/lines",
     )
-    bitmaps = drop_bitmaps(lines, min_docs).toDF("_doc", "_dropped")
-    joined = documents.drop("n_lines", "n_dropped").join(
-        bitmaps, documents["doc_id"] == F.col("_doc"), "left"
-    )
-    split = joined.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
+    doc, dropped, lined = free_names(documents.columns, "_doc", "_dropped", "_lines")
+    bitmaps = drop_bitmaps(lines, min_docs).toDF(doc, dropped)
+    joined = documents.drop("n_lines", "n_dropped").join(bitmaps, F.col("doc_id") == F.col(doc), "left")
+    split = joined.withColumn(lined, F.split(F.coalesce("text", F.lit("")), "\n"))
     kept = F.expr(
-        "filter(_lines, (line, i) -> coalesce(getbit(get(_dropped, i div 64), i % 64), 0) = 0)"
+        f"filter({lined}, (line, i) -> coalesce(getbit(get({dropped}, i div 64), i % 64), 0) = 0)"
     )
-    n_dropped = F.expr("aggregate(_dropped, 0L, (n, bits) -> n + bit_count(bits))")
+    n_dropped = F.expr(f"aggregate({dropped}, 0L, (n, bits) -> n + bit_count(bits))")
     return (
         split.withColumn(
-            "text", F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
+            "text", F.when(F.col(dropped).isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
         )
-        .withColumn("n_lines", F.size("_lines").cast("long"))
+        .withColumn("n_lines", F.size(lined).cast("long"))
         .withColumn("n_dropped", F.coalesce(n_dropped, F.lit(0).cast("long")))
-        .drop("_doc", "_dropped", "_lines")
+        .drop(doc, dropped, lined)
     )

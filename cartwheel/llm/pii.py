@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cartwheel.session import run_dir
 from cartwheel.sources import write_table
 
-KINDS = ["email", "ip", "card", "phone"]
+KINDS = ["email", "ip", "card", "phone", "secret"]
+CHECKED = KINDS[:4]  # kinds that a pattern and its check find without the trees
 
 # Each pattern is tried once per run of its characters: the look-behinds (or
 # \G, the end of the last match) and possessive repeats keep time linear.
@@ -23,8 +24,14 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     # Proposes numbers written without a country code; trees decide on them.
     "national": r"(?<![\p{L}0-9+.(-])\(?[0-9][ ().0-9-]{5,}[0-9](?![\p{L}0-9])",
+    # Proposes any long run that a key, token or password could be, long words included.
+    "secret": r"(?<![\p{L}0-9+/_-])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+(?!\p{L})",
 }
 
+# How a secret is announced, and text that gives a long run no reason to be one.
+NAMED = r"(?i)(key|token|secret|passwo?r?d|pwd|credentials?|bearer|auth)[a-z_]*['\"]?\s*[:=]?\s*['\"]?$"
+PLAIN = r"(^|[\p{L}.,;!?)])\s*$"
+
 FEATURES = {
     "n_digits": "char_length(digits)",
     "groups": "size(split(match, '[^0-9]+'))",
@@ -39,10 +46,25 @@ FEATURES = {
 }
 
 
+# A secret is known by its letters and digits alone, so that the words around it can teach the trees.
+LOOKS = {
+    "digit_share": "char_length(digits) / char_length(match)",
+    "capital_share": "char_length(regexp_replace(match, '[^A-Z]', '')) / char_length(match)",
+    "vowel_share": "char_length(regexp_replace(match, '[^aeiouAEIOU]', '')) / char_length(match)",
+    "switches": "size(regexp_extract_all(match, '[0-9][A-Za-z]', 0)) / char_length(match)",
+    "different": "size(array_distinct(split(match, ''))) / char_length(match)",
+}
+
+
+# Of the false runs in the sample some are secrets that nothing announces, so they weigh less.
+NUMBER_CAUTION, SECRET_CAUTION = 99, 1
+
+
 def _matches(kind: str) -> tuple[Column, Column]:
     """The texts between the matches of a pattern, and the matches."""
-    needed = F.contains("text", F.lit("@")) if kind == "email" else F.rlike("text", F.lit("[0-9]"))
     pattern = PATTERNS[kind]
+    first = {"email": "@", "secret": "[A-Za-z0-9+/_-]{16}"}.get(kind, "[0-9]")
+    needed = F.rlike("text", F.lit(first))
     return (
         F.when(needed, F.split("text", pattern, -1)).alias(f"gaps_{kind}"),
         F.when(needed, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias(f"hits_{kind}"),
@@ -67,57 +89,64 @@ def candidates(documents: DataFrame) -> DataFrame:
     """All proposed spans, with offsets in characters (end exclusive) and features.
 
     ``valid`` tells whether a span passes its pattern's check and is null for
-    patterns without one.  A document without candidates has one row of nulls.
+    patterns without one; ``named`` whether the text before a long run calls it
+    a secret, null where that can't be told.  ``row`` numbers the rows of
+    ``documents``; one without candidates has one row of nulls.
     """
-    found = documents.select("doc_id", "text").select(
-        "doc_id", *[column for kind in PATTERNS for column in _matches(kind)]
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    found = numbered.select(
+        "row", "doc_id", *[column for kind in PATTERNS for column in _matches(kind)]
     )
     spans = [
         F.expr(
             f"transform(hits_{kind}, (m, i) -> struct('{kind}' as kind, i as i, "
             f"char_length(get(gaps_{kind}, i)) as gap, m as match, "
-            f"right(get(gaps_{kind}, i), 1) as before, left(get(gaps_{kind}, i + 1), 1) as after))"
+            f"right(get(gaps_{kind}, i), {24 if kind == 'secret' else 1}) as before, left(get(gaps_{kind}, i + 1), 1) as after))"
         )
         for kind in PATTERNS
     ]
     every = F.concat(*[F.coalesce(s, F.array()) for s in spans])
-    rows = found.select("doc_id", F.explode_outer(every).alias("s")).select("doc_id", "s.*")
+    rows = found.select("row", "doc_id", F.explode_outer(every).alias("s")).select("row", "doc_id", "s.*")
     # Offsets: all gaps up to a match and all matches before it.
-    upto = W.partitionBy("doc_id", "kind").orderBy("i").rowsBetween(W.unboundedPreceding, 0)
+    upto = W.partitionBy("row", "kind").orderBy("i").rowsBetween(W.unboundedPreceding, 0)
     length = F.char_length("match")
     placed = rows.withColumn("end", F.sum(F.col("gap") + length).over(upto)).withColumn(
         "start", F.col("end") - length
     )
     digits = placed.withColumn("digits", F.regexp_replace("match", "[^0-9]", ""))
+    named = F.when(F.rlike("before", F.lit(NAMED)), True).when(F.rlike("before", F.lit(PLAIN)), False)
     return digits.withColumn("valid", _is_valid()).select(
+        "row",
         "doc_id",
         "kind",
         "start",
         "end",
         "valid",
         "digits",
-        *[F.expr(e).cast("double").alias(name) for name, e in FEATURES.items()],
+        F.when(F.col("kind") == "secret", named).alias("named"),
+        *[F.expr(e).cast("double").alias(name) for name, e in (FEATURES | LOOKS).items()],
     )
 
 
-def _score(found: DataFrame, sample_rows: int, precision: float) -> DataFrame:
-    """Add ``accepted`` to number candidates by boosted trees with a calibrated threshold.
+def _score(
+    found: DataFrame, label: str, features: dict[str, str], sample_rows: int, caution: float
+) -> DataFrame:
+    """Add ``accepted`` by boosted trees, learnt from candidates whose ``label`` is known.
 
-    The trees learn from a sample of at most ``sample_rows`` checked matches:
-    those that pass are personal data, those that fail are not.  A fifth of the
-    sample is held out, and the threshold is the lowest score at and above
-    which ``precision`` of these pass.  Without both kinds nothing is accepted.
+    The trees learn from a sample of at most ``sample_rows`` labelled candidates.
+    A fifth of it is held out to set the threshold: one false candidate above it
+    weighs as much as ``caution`` true ones.  Without both labels nothing is accepted.
     """
     spark = found.sparkSession
     nothing = found.withColumn("accepted", F.lit(False))
-    order = F.xxhash64("doc_id", "start", "kind")
-    known = found.where("valid is not null and kind <> 'email'").withColumn("order", order)
-    sample = known.orderBy("order").limit(sample_rows).withColumn("label", F.col("valid").cast("double"))
+    order = F.xxhash64("row", "start", "kind")
+    known = found.where(F.col(label).isNotNull()).withColumn("order", order)
+    sample = known.orderBy("order").limit(sample_rows).withColumn("label", F.col(label).cast("double"))
     sample = write_table(sample, f"{run_dir(spark, 'pii')}/sample").coalesce(1)
     held_out = F.pmod("order", F.lit(5)) == 0
     if sample.where(~held_out).select("label").distinct().count() < 2:
         return nothing
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1)
     model = trees.fit(assembler.transform(sample.where(~held_out)))
     score = vector_to_array("probability")[1]
@@ -126,39 +155,46 @@ def _score(found: DataFrame, sample_rows: int, precision: float) -> DataFrame:
         .select(score.alias("score"), "label")
         .collect()
     )
-    threshold, passed = None, 0.0
-    for n, (value, label) in enumerate(sorted(tested, reverse=True), 1):
-        passed += label
-        if passed >= precision * n:
-            threshold = value
+    threshold, best, gain = None, 0.0, 0.0
+    ranked = sorted(tested, reverse=True)
+    for n, (value, true) in enumerate(ranked, 1):
+        gain += 1 if true else -caution
+        # Equal scores stand or fall together; the threshold lies halfway to the next one.
+        after = ranked[n][0] if n < len(ranked) else 0.0
+        if gain > best and after < value:
+            threshold, best = (value + after) / 2, gain
     if threshold is None:
         return nothing
-    filled = found.fillna(0.0, list(FEATURES))
-    scored = model.transform(assembler.transform(filled))
-    accepted = (score >= threshold) & F.expr("char_length(digits) between 9 and 15")
-    return scored.withColumn("accepted", F.coalesce(accepted & F.col("valid").isNull(), F.lit(False)))
+    scored = model.transform(assembler.transform(found.fillna(0.0, list(features))))
+    return scored.withColumn("accepted", score >= threshold).select(*nothing.columns)
 
 
-def find_personal_data(
-    documents: DataFrame, sample_rows: int = 5_000, precision: float = 0.99
-) -> DataFrame:
-    """Personal data in every whole text: emails, IP addresses, card and phone numbers.
+def find_personal_data(documents: DataFrame, sample_rows: int = 5_000) -> DataFrame:
+    """Personal data in every whole text: emails, IP addresses, card and phone numbers, secrets.
 
-    Matches that pass their kind's check are always reported.  Boosted trees,
-    trained on such matches, add phone numbers without a country code where
-    format and surroundings look the same and no other span overlaps.
+    Matches that pass their kind's check are always reported.  Boosted trees add
+    what no such match overlaps: phone numbers without a country code that look
+    like checked ones, and keys, tokens and passwords.  For these the trees learn
+    the look of long runs that texts call a secret against that of other long
+    runs, so they also find secrets that nothing announces.
 
     Returns per document ``doc_id`` and ``spans``, an array of structs with
     ``start``, ``rank`` (place in ``KINDS``), ``kind``, ``end`` and ``base``
     (false if the trees added it), in order.  Null and empty texts have no
-    spans.  Rows with the same ``doc_id`` give one result; other columns are
-    ignored; an empty table gives no rows.
+    spans.  Repeated rows give repeated results; other columns are ignored; an
+    empty table gives no rows.
     """
     spark = documents.sparkSession
     found = write_table(candidates(documents), f"{run_dir(spark, 'pii')}/candidates")
-    scored = _score(found, sample_rows, precision)
+    plain = found.where("kind is null or kind not in ('national', 'secret')")
+    numbers = _score(found.where("kind not in ('email', 'secret')"), "valid", FEATURES, sample_rows, NUMBER_CAUTION)
+    national = numbers.where("kind = 'national'").withColumn(
+        "accepted", F.expr("accepted and char_length(digits) between 9 and 15")
+    )
+    secrets = _score(found.where("kind = 'secret'"), "named", LOOKS, sample_rows, SECRET_CAUTION)
+    scored = plain.withColumn("accepted", F.lit(False)).unionByName(national).unionByName(secrets)
     base = F.coalesce("valid", F.lit(False))
-    by_start = W.partitionBy("doc_id").orderBy("start", "end")
+    by_start = W.partitionBy("row").orderBy("start", "end")
     before = F.max(F.when(base, F.col("end"))).over(by_start.rowsBetween(W.unboundedPreceding, -1))
     after = F.min(F.when(base, F.col("start"))).over(by_start.rowsBetween(1, W.unboundedFollowing))
     clear = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (
@@ -169,10 +205,11 @@ def find_personal_data(
         "start", F.array_position(F.lit(KINDS), kind).alias("rank"), kind.alias("kind"), "end", "base"
     )
     return (
-        scored.select("doc_id", "kind", "start", "end", "accepted", base.alias("base"), clear.alias("clear"))
+        scored.select("row", "doc_id", "kind", "start", "end", "accepted", base.alias("base"), clear.alias("clear"))
         .withColumn("span", F.when(F.col("base") | (F.col("accepted") & F.col("clear")), span))
-        .groupBy("doc_id")
+        .groupBy("row", "doc_id")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+        .drop("row")
     )
 
 
@@ -180,9 +217,9 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Replace every span by its kind in square brackets.
 
     ``spans`` comes from :func:`find_personal_data`; of overlapping spans the
-    first one counts.  Texts without spans, null ones included, stay as they are.
+    first one counts.  Each ``doc_id`` must stand for one text.  Texts without spans, null ones included, stay as they are.
     """
-    found = spans.where(F.size("spans") > 0).toDF("_doc", "_spans")
+    found = spans.where(F.size("spans") > 0).toDF("_doc", "_spans").dropDuplicates(["_doc"])
     pieces = F.expr(
         "aggregate(_spans, struct('' as done, 0 as at), (a, s) -> if(s.start < a.at, a, struct("
         "a.done || substring(text, a.at + 1, int(s.start) - a.at) || '[' || s.kind || ']' as done, "

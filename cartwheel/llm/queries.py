@@ -139,7 +139,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[counted(kind) for kind in pii.KINDS],
+        *[counted(kind) for kind in pii.CHECKED],
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

@@ -9,6 +9,14 @@ BLANKS = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def free_names(taken: list[str], *names: str) -> list[str]:
+    """``names`` with as many underscores in front as it takes to differ from those ``taken``."""
+    lowered = {name.lower() for name in taken}
+    while lowered & set(names):
+        names = tuple(f"_{name}" for name in names)
+    return list(names)
+
+
 def strip(text: Column) -> Column:
     """``text`` without ASCII white space at both ends."""
     return F.btrim(text, F.lit(BLANKS))

@@ -43,6 +43,15 @@ class Words:
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         self.bounds = np.searchsorted(self.starts, offsets)
 
+    def checks(self, which: np.ndarray) -> np.ndarray:
+        """Length, first, middle and last byte of the words at positions ``which``, as one number.
+
+        Together with the hash it tells words apart even among very many.
+        """
+        data, start, stop = np.frombuffer(self.data, "u1"), self.starts[which], self.ends[which]
+        each = [stop - start, data[start], data[(start + stop) // 2], data[stop - 1]]
+        return np.stack([part.astype("u1") for part in each], axis=1).view("<u4").ravel()
+
     def take(self, which: np.ndarray) -> list[bytes]:
         """The bytes of the words at positions ``which``."""
         spans = zip(self.starts[which].tolist(), self.ends[which].tolist())

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from cartwheel.llm import components, line_dedup, pii, quality, simhash
 from tests.llm import brute
+from tests.llm.conftest import prose
 
 
 def by_id(df) -> dict:
@@ -69,6 +72,30 @@ def test_trees_add_only_numbers_clear_of_other_spans(spark):
     assert not found[1001].spans
 
 
+def test_trees_find_secrets_that_texts_name_and_others(spark):
+    # Keys and the words around them are invented for the test.
+    rng = random.Random(7)
+    keys = ["".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40]))) for _ in range(300)]
+    rows = [(i, f'{prose(rng, 9)} api_key = "{key}" {prose(rng, 5)}') for i, key in enumerate(keys[:250])]
+    rows += [(i, f"{prose(rng, 9)} {key} {prose(rng, 5)}") for i, key in enumerate(keys[250:], 250)]
+    rows += [(i, f"{prose(rng, 9)} {prose(rng, 12).replace(' ', '')} {prose(rng, 5)}") for i in range(300, 900)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    spans = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "secret"] for r in found}
+    hits = sum(spans[i] == [key] for i, key in enumerate(keys))
+    assert hits >= 0.95 * len(keys) and sum(bool(spans[i]) for i in range(250, 300)) >= 45
+    assert sum(bool(spans[i]) for i in range(300, 900)) <= 6
+
+
+def test_offsets_of_repeated_rows_and_rows_without_an_id(spark):
+    text = "é 10.0.0.1 and 10.0.0.2"  # made-up addresses
+    rows = [(1, text), (1, text), (1, "10.0.0.9"), (None, text), (None, "x")]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = sorted((str(r.doc_id), [(s.start, s.end) for s in r.spans]) for r in found)
+    both = [(2, 10), (15, 23)]
+    assert spans == [("1", [(0, 8)]), ("1", both), ("1", both), ("None", []), ("None", both)]
+
+
 def test_redaction_names_the_kind(spark):
     rows = [(1, "é mail a@b.example now"), (2, None), (3, "clean")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -121,3 +121,32 @@ def test_short_items_and_scripts_without_spaces_leak_from_long_documents(spark):
     found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {*((i, i) for i in items), (10, 3)}
     assert all(r.answer_overlap == 1 for r in found if r.item_id in (3, 6))
+
+
+def test_leaks_are_the_same_for_any_number_of_items_at_once(spark):
+    rng = random.Random(9)
+    items = [(i, sentence(rng, rng.choice(list(SYLLABLES)), rng.randint(5, 40))) for i in range(60)]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        kept = words[: max(5, int(len(words) * rng.choice([0.6, 0.8, 0.9, 1])))]
+        docs.append((i, " ".join([sentence(rng, "north", 50), *kept, sentence(rng, "south", 50)])))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = [
+        {(r.doc_id, r.item_id): (round(r.overlap, 9), round(r.score, 5)) for r in leaks.collect()}
+        for leaks in (decontamination.find_leaks(docs, benchmark, items_at_once=n) for n in (4096, 7))
+    ]
+    assert found[0] == found[1]
+
+    # Every pair of document and item, without an index.
+    want = {}
+    for doc_id, text in map(tuple, docs.collect()):
+        passage = decontamination.words_of(text)
+        for item_id, item in items:
+            words = decontamination.words_of(item)
+            runs = decontamination.shingles(words, 5)
+            share = len(runs & decontamination.shingles(passage, min(5, len(words)))) / len(runs)
+            if share >= 0.8:
+                want[doc_id, item_id] = round(share, 9)
+    assert len(want) > 20 and {pair: overlap for pair, (overlap, _) in found[0].items()} == want

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from cartwheel.llm import packing, sharding, token_files, warc
-from cartwheel.llm.tokens import tokenizer_file, word_encoder
+from cartwheel.llm.tokens import WordEncoder, tokenizer_file, word_encoder
 from cartwheel.sources import write_table
 
 
@@ -32,6 +32,13 @@ def test_word_encoder_equals_the_tokenizer(texts, ids):
     assert [e.tolist() for e in encoder.encode(list(texts.values()))] == list(ids.values())
 
 
+def test_word_memory_that_starts_again(texts, ids):
+    encoder = WordEncoder(tokenizer_file(), limit=20_000)
+    for _ in range(2):
+        for doc_id, text in texts.items():
+            assert [e.tolist() for e in encoder.encode([text])] == [ids[doc_id]]
+
+
 def test_shards_are_even_and_gapless(spark, documents, texts, no_documents):
     rows = sharding.shard_documents(documents, 4, part_rows=5).collect()
     sizes, slots = defaultdict(int), defaultdict(list)

@@ -21,3 +21,16 @@ def test_documents_without_an_id_stay_unless_they_hold_a_benchmark_item(spark, s
     write_table(spark.createDataFrame([(1, item)], "item_id long, text string"), f"{scratch_dir}/benchmark.parquet")
     pieces = corpus_pipeline.run(spark, scratch_dir).where("start = 0").collect()
     assert Counter(piece.doc_id for piece in pieces) == {1: 1, 3: 1, 5: 1, None: 3}
+
+
+def test_unlabelled_documents_with_columns_of_any_name(spark, scratch_dir):
+    rng = random.Random(9)
+    line, item = prose(rng, 30), prose(rng, 20)
+    docs = [(i, f"{prose(rng, 60)}\n{line}\n{prose(rng, 60)}") for i in range(6)]
+    docs += [(7, "1 2 3"), (8, f"{prose(rng, 90)} {item} {prose(rng, 90)}"), (9, None)]
+    rows = [(doc_id, text, None, 1, 2, 3) for doc_id, text in docs]
+    schema = "doc_id long, text string, lang string, _doc int, leaked int, _lines int"
+    write_table(spark.createDataFrame(rows, schema).coalesce(1), f"{scratch_dir}/documents.parquet")
+    write_table(spark.createDataFrame([(1, item)], "item_id long, text string"), f"{scratch_dir}/benchmark.parquet")
+    pieces = corpus_pipeline.run(spark, scratch_dir).where("start = 0").collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(6))
