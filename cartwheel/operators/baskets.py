@@ -29,7 +29,7 @@ def build_sequences(
     item: str,
     out: str = "sequence",
 ) -> DataFrame:
-    """Per key, the items ordered by ``order_by`` (ascending, NULLs first).
+    """Per key, the items ordered by ``order_by`` (ascending, NULLs first), then by themselves.
 
     Repeats are kept.  The order is fixed inside the aggregate, by sorting the
     collected ``(order..., item)`` structs, so it does not depend on how the

@@ -23,8 +23,8 @@ from cartwheel.session import checkpointed
 
 ELECTRONICS = "电子产品"
 
-# Step order of a user's purchase sequence.
-FACT_STEP_ORDER = ["purchase_date", "timestamp", "item_pos"]
+# Step order of a user's purchase sequence; steps that tie follow by the item itself.
+FACT_STEP_ORDER = ["timestamp", "item_pos"]
 
 
 def user_category_baskets(facts: DataFrame) -> DataFrame:
@@ -36,9 +36,7 @@ def user_category_baskets(facts: DataFrame) -> DataFrame:
 
 def user_category_sequences(facts: DataFrame) -> DataFrame:
     """Per user, main categories in purchase order, one step per fact row."""
-    seqs = build_sequences(
-        facts, "id", [F.col(c) for c in FACT_STEP_ORDER] + [F.col("main_category")], "main_category"
-    )
+    seqs = build_sequences(facts, "id", [F.col(c) for c in FACT_STEP_ORDER], "main_category")
     return seqs.withColumn("n_steps", F.size("sequence").cast("int"))
 
 

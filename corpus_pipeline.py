@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import decontamination, language, line_dedup, packing, simhash
+from cartwheel.llm.text import free_names
 from cartwheel.llm.tokens import tokenizer_file
 from cartwheel.session import run_dir
 from cartwheel.sources import scan_parquet, table_path, write_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter."""
+    """Drop documents in which no language can be told: those without a letter.
+
+    If no document has a language label to learn from, all with a letter stay.
+    """
     found = language.identify_language(docs, docs.select("doc_id", "text", "lang"))
-    return found.where("lang_pred <> 'und'").select(*docs.columns)
+    told = (F.col("lang_pred") != "und") | F.rlike("text", F.lit(r"\p{L}"))
+    return found.where(told).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,6 +42,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the document with the smallest id of each group of near duplicates.
 
     Documents without an id all stay: a group can't name them as its copies.
+    Rows with the same id are one document and stay or go together.
     """
     groups = simhash.near_duplicate_groups(docs, shingle=3, max_bits=3)
     first = groups.where("doc_id = component_id").select("doc_id")
@@ -49,8 +55,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     items = scan_parquet(spark, table_path(sf_dir, "benchmark"))
     key = F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("binary"), 256))
     leaks = decontamination.find_leaks(docs.select(key.alias("doc_id"), "text"), items)
-    leaked = leaks.select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, key == F.col("leaked"), "left_anti").select(*docs.columns)
+    (name,) = free_names(docs.columns, "leaked")
+    leaked = leaks.select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(leaked, key == F.col(name), "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
