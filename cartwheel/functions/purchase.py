@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +21,6 @@ PURCHASE_SCHEMA = T.StructType(
     ]
 )
 
-_UNTYPED = {"category": "variant", "items": "array<variant>"}
-
 _END_MARK = -2_023_406_815  # no purchase has this frequency
 
 # Strict JSON: no single quotes, no NaN/Infinity literals.
@@ -37,22 +33,16 @@ _STRICT_JSON = {
 _MAYBE_UNQUOTED = r"^[-0-9\[{tf]"
 
 
-def _read(text: Column, types: dict[str, str]) -> Column:
-    """The text between brackets with an end mark after it, as an array of objects.
-
-    The parser ignores what follows a complete value.  With the end mark as the
-    next element, other text before it is malformed.
-    """
-    fields = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"purchase_frequency":{_END_MARK}}}]'))
-    return F.from_json(framed, f"array<struct<{fields}>>", _STRICT_JSON)
-
-
 def _typed(value: Column, json_type: str, sql_type: str) -> Column:
     """A variant of the given JSON type as a SQL value, else NULL."""
     return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", sql_type))
 
 
+def _item(element: Column) -> Column:
+    value = F.try_variant_get(element, "$.id", "variant")
+    return F.struct(_typed(value, "BIGINT", "bigint").alias("id"))
+
+
 def parse_purchase(text: Column | str, fields: Sequence[str] | None = None) -> Column:
     """Parse a purchase text into ``PURCHASE_SCHEMA``, or into the ``fields`` named.
 
@@ -65,43 +55,32 @@ def parse_purchase(text: Column | str, fields: Sequence[str] | None = None) -> C
     kinds = {f.name: f.dataType.simpleString() for f in PURCHASE_SCHEMA if fields is None or f.name in fields}
     wanted = list(kinds)
     kinds.setdefault("purchase_frequency", "int")  # the end mark has it
+    # The parser ignores what follows a complete value.  With an end mark as the
+    # next element of an array, other text before the mark is malformed.
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"purchase_frequency":{_END_MARK}}}]'))
+    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+    parsed = F.from_json(framed, f"array<struct<{schema}>>", _STRICT_JSON)
+
+    # Declared types are quick to read, but any value can be read as a string and
+    # one odd item spoils the list.  Only such fields are looked at again.
+    def category(value: Column) -> Column:
+        again = F.try_variant_get(F.try_parse_json(text), "$.category", "variant")
+        unsure = F.rlike(value, F.lit(_MAYBE_UNQUOTED))
+        return F.when(unsure, _typed(again, "STRING", "string")).otherwise(value)
 
-    def item(element: Column) -> Column:
-        value = F.try_variant_get(element, "$.id", "variant")
-        return F.struct(_typed(value, "BIGINT", "bigint").alias("id"))
+    def items(value: Column) -> Column:
+        again = F.try_variant_get(F.try_parse_json(text), "$.items", "array<variant>")
+        return F.coalesce(value, F.transform(again, _item))
 
-    def shape(found: Column, category=lambda c: c, items=lambda i: i) -> Column:
-        of = {"category": category, "items": items}
-        columns = [of.get(name, lambda c: c)(found[0][name]).alias(name) for name in wanted]
+    checks = {"category": category, "items": items}
+
+    def shape(found: Column) -> Column:
+        columns = [checks.get(name, lambda c: c)(found[0][name]).alias(name) for name in wanted]
         whole = (F.size(found) == 2) & (found[1]["purchase_frequency"] == _END_MARK)
         return F.when(whole & found[0].isNotNull(), F.struct(*columns))
 
-    def once(parsed: Column, use) -> Column:
-        # Named by the lambda, the parsed text is used many times but computed once.
-        return F.transform(F.array(parsed), use)[0]
-
-    # Declared types are quick to read, but any value can be read as a string and
-    # one odd item spoils the list.  Only such texts are read again as untyped values.
-    unsure = []
-    if "category" in wanted:
-        unsure.append(lambda p: F.coalesce(F.rlike(p["category"], F.lit(_MAYBE_UNQUOTED)), F.lit(False)))
-    if "items" in wanted:
-        unsure.append(lambda p: p["items"].isNull())
-    if not unsure:
-        return once(_read(text, kinds), lambda found: shape(found))
-    untyped = kinds | {name: kind for name, kind in _UNTYPED.items() if name in kinds}
-    slow = once(
-        _read(text, untyped),
-        lambda found: shape(
-            found, lambda c: _typed(c, "STRING", "string"), lambda items: F.transform(items, item)
-        ),
-    )
-
-    def look(found: Column) -> Column:
-        again = reduce(or_, [test(found[0]) for test in unsure])
-        return F.when(found[0].isNotNull() & again, slow).otherwise(shape(found))
-
-    return once(_read(text, kinds), look)
+    # Named by the lambda, the parsed text is used many times but computed once.
+    return F.transform(F.array(parsed), shape)[0]
 
 
 def with_purchase(records: DataFrame, *keep: str, fields: Sequence[str] | None = None) -> DataFrame:
