@@ -13,6 +13,10 @@ from cartwheel.session import run_dir
 from cartwheel.sources import write_table
 
 
+# Rows this close to a center lie on it; the rest is rounding.
+SAME_POINT = 1e-9
+
+
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by ``(x - mean) / population stddev`` (0 when that is 0).
 
@@ -43,7 +47,9 @@ def kmeans_segments(
     """``(key, cluster, distance)``: a converged k-means assignment.
 
     Lloyd iterations run until no row changes cluster, so every center is the
-    mean of its members and every row sits with its nearest center.
+    mean of its members and every row sits with its nearest center.  A cluster
+    without members moves to the row farthest from its center, so none stays
+    empty while there are ``k`` distinct points.
     ``distance`` is the Euclidean distance to that center.  The key and the
     standardised features are written once and read by every iteration.
     """
@@ -68,7 +74,12 @@ def kmeans_segments(
     while True:
         cluster = nearest(centers)["cluster"]
         means = z.groupBy(cluster.alias("cluster")).agg(*[F.avg(c).alias(c) for c in features])
-        moved = centers | {row["cluster"]: [row[c] for c in features] for row in means.collect()}
+        moved = {row["cluster"]: [row[c] for c in features] for row in means.collect()}
+        empty = [i for i in range(k) if i not in moved]
+        if empty:
+            far = z.agg(F.max(F.struct(nearest(moved)["distance"], *features)).alias("far")).first()["far"]
+            if far["distance"] > SAME_POINT:
+                moved[empty[0]] = [far[c] for c in features]
         changed = z.where(nearest(moved)["cluster"] != cluster).count()
         centers = moved
         if not changed:

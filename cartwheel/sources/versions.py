@@ -41,6 +41,12 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/v={max(versions(spark, folder, finished=False), default=-1) + 1}"
 
 
+def publish(spark: SparkSession, version: str) -> None:
+    """Mark a version that holds several tables as finished."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
+
+
 def merge_into(
     spark: SparkSession, folder: str, merge: Callable[[DataFrame | None], DataFrame]
 ) -> DataFrame:

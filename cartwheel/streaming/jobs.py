@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwheel.functions.labels import DEFAULT_SEED
 from cartwheel.operators import quality
@@ -34,16 +34,15 @@ def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
-    if until_done:
-        query.awaitTermination()
+def run_stream(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a stream; with ``available_now``, work off what is there and stop."""
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer
-
-
 def flatten_stream(
     records: DataFrame,
     catalog_lines: DataFrame,
@@ -65,7 +64,7 @@ def flatten_stream(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    return _run(_trigger(writer, available_now).start(), available_now)
+    return run_stream(writer, available_now)
 
 
 def _overwrite_each_batch(path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
@@ -98,7 +97,7 @@ def quality_counter_stream(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_overwrite_each_batch(table_dir, shape))
     )
-    return _run(_trigger(writer, available_now).start(), available_now)
+    return run_stream(writer, available_now)
 
 
 def daily_category_count_stream(
@@ -122,7 +121,7 @@ def daily_category_count_stream(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_overwrite_each_batch(table_dir))
     )
-    return _run(_trigger(writer, available_now).start(), available_now)
+    return run_stream(writer, available_now)
 
 
 def latest_profile_stream(
@@ -157,7 +156,21 @@ def latest_profile_stream(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(upsert)
     )
-    return _run(_trigger(writer, available_now).start(), available_now)
+    return run_stream(writer, available_now)
+
+
+def stored_rows(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """The newest compacted base and all changes after it, with the ``batch`` each row is from."""
+    bases = [b for b in versions(spark, f"{table_dir}/base", "upto") if upto is None or b <= upto]
+    rows = spark.read.parquet(f"{table_dir}/changes")
+    if bases:
+        rows = rows.where(F.col("batch") > bases[-1])
+    if upto is not None:
+        rows = rows.where(F.col("batch") <= upto)
+    if bases:
+        base = spark.read.parquet(f"{table_dir}/base/upto={bases[-1]}")
+        rows = rows.unionByName(base.withColumn("batch", F.lit(bases[-1])))
+    return rows
 
 
 def current_profiles(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
@@ -166,17 +179,8 @@ def current_profiles(spark: SparkSession, table_dir: str, upto: int | None = Non
     Starts from the newest compacted base (at or before ``upto``) and merges
     the change folders written after it.
     """
-    bases = [b for b in versions(spark, f"{table_dir}/base", "upto") if upto is None or b <= upto]
-    changes = spark.read.parquet(f"{table_dir}/changes")
-    if bases:
-        base = spark.read.parquet(f"{table_dir}/base/upto={bases[-1]}")
-        changes = changes.where(F.col("batch") > bases[-1])
-    if upto is not None:
-        changes = changes.where(F.col("batch") <= upto)
-    columns = [c for c in changes.columns if c not in ("id", "batch")]
-    rows = changes.select("id", "batch", *columns)
-    if bases:
-        rows = base.select("id", F.lit(bases[-1]).alias("batch"), *columns).unionByName(rows)
+    rows = stored_rows(spark, table_dir, upto)
+    columns = [c for c in rows.columns if c not in ("id", "batch")]
     latest = F.max_by(F.struct(*columns), "batch")
     return rows.groupBy("id").agg(latest.alias("_r")).select("id", "_r.*")
 
@@ -211,7 +215,7 @@ def late_hourly_count_stream(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    return _run(_trigger(writer, available_now).start(), available_now)
+    return run_stream(writer, available_now)
 
 
 def last_version(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -231,4 +235,6 @@ __all__ = [
     "latest_profile_stream",
     "quality_counter_stream",
     "record_stream",
+    "run_stream",
+    "stored_rows",
 ]

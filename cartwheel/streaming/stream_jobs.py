@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.plans import sql_macros
 from cartwheel.plans.inputs import USER_RECORDS, load_catalog, load_category_map
 from cartwheel.plans.profiles import public_profiles
 from cartwheel.session import run_dir
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA, check_schema, table_path
 from cartwheel.streaming import jobs as S
+from cartwheel.streaming import visits
 
 
 # Files per micro-batch: bounds a batch's size while a backlog is worked off.
@@ -91,9 +93,35 @@ def stream_late_hourly_counts_job(
     return spark.read.parquet(f"{run}/hours").orderBy(F.col("hour_start"))
 
 
+def stream_purchase_sessions_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Every shopping visit, purchases at most half an hour apart, after every file."""
+    run = folder or run_dir(spark, "stream_purchase_sessions")
+    visits.visit_stream(_records(spark, base_dir), f"{run}/table", f"{run}/checkpoint")
+    return visits.current_visits(spark, f"{run}/table")
+
+
+PURCHASE_SESSIONS_SQL = f"""
+WITH times AS (SELECT DISTINCT id, timestamp FROM user_records WHERE timestamp IS NOT NULL),
+marked AS (
+    SELECT *, coalesce(timestamp - lag(timestamp) OVER w > INTERVAL 30 MINUTE, true) AS starts
+    FROM times WINDOW w AS (PARTITION BY id ORDER BY timestamp)),
+numbered AS (SELECT *, count_if(starts) OVER (PARTITION BY id ORDER BY timestamp) AS visit FROM marked),
+items AS (
+    SELECT id, timestamp, list(item_id) FILTER (WHERE item_id IS NOT NULL) AS found
+    FROM {sql_macros.items_from(sql_macros.PARSED_RECORDS)} GROUP BY id, timestamp)
+SELECT n.id, min(n.timestamp) AS visit_start, max(n.timestamp) AS visit_end, count(*) AS n_purchases,
+    coalesce(list_sort(list_distinct(flatten(list(i.found) FILTER (WHERE i.found IS NOT NULL)))),
+        CAST([] AS BIGINT[])) AS item_ids
+FROM numbered n LEFT JOIN items i ON i.id = n.id AND i.timestamp = n.timestamp
+GROUP BY n.id, n.visit
+"""
+
+
 # Once every file is consumed the streams equal their batch counterparts.
 def _reference_sql():
-    from cartwheel.plans import purchase_jobs, sql_macros, user_jobs
+    from cartwheel.plans import purchase_jobs, user_jobs
 
     return {
         "stream_flatten_purchases": purchase_jobs.FLATTEN_PURCHASES_SQL,
@@ -103,6 +131,7 @@ def _reference_sql():
             f"{sql_macros.FACTS} GROUP BY 1, 2"
         ),
         "stream_latest_profiles": user_jobs.LATEST_USER_PROFILES_SQL,
+        "stream_purchase_sessions": PURCHASE_SESSIONS_SQL,
     }
 
 

@@ -6,14 +6,14 @@ import os
 
 import pytest
 
-from cartwheel.plans import customer_jobs, ingest, mining_jobs, purchase_jobs, user_jobs
+from cartwheel.plans import customer_jobs, ingest, mart, mining_jobs, purchase_jobs, user_jobs
 from cartwheel.streaming import stream_jobs
 from tests.conftest import as_bag, data_root, duck
 
 
 def _pairs():
     pairs = []
-    for mod in (user_jobs, purchase_jobs, mining_jobs, customer_jobs, ingest):
+    for mod in (user_jobs, purchase_jobs, mining_jobs, customer_jobs, ingest, mart):
         for name in dir(mod):
             if name.endswith("_SQL"):
                 job = name[: -len("_SQL")].lower() + "_job"
