@@ -6,6 +6,7 @@ code generation and never call into Python per row.
 
 from cartwheel.functions.arrays import stringify_arrays
 from cartwheel.functions.dates import calendar_parts, days_since, parse_date, utc_date
+from cartwheel.functions.digest import row_digest
 from cartwheel.functions.labels import hash_unit, payment_label, refund_label
 from cartwheel.functions.purchase import (
     PURCHASE_SCHEMA,
@@ -28,6 +29,7 @@ __all__ = [
     "parse_purchase",
     "payment_label",
     "refund_label",
+    "row_digest",
     "stringify_arrays",
     "utc_date",
 ]

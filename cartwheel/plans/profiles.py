@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.digest import row_digest
 from cartwheel.session import checkpointed
 from cartwheel.sources.tables import PROFILE_COLUMNS
 
@@ -86,34 +87,31 @@ def profile_history(records: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
     previous profile and the row offsets across buckets.  A user with a large
     share of all rows is therefore spread over many tasks.
     """
-    profile = F.struct(*PROFILE_COLUMNS)
-    order = F.struct("timestamp", "purchase_history", *PROFILE_COLUMNS)
-    # The de-duplicated rows feed four branches below; checkpointing them
-    # keeps the de-duplicating shuffle from running once per branch.
-    rows = checkpointed(
+    rows = (
         records.where(F.col("timestamp").isNotNull())
         .groupBy("id", "timestamp", "purchase_history", *PROFILE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .select(
+        .withColumn("_b", F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)))
+        .withColumn("_look", row_digest(*PROFILE_COLUMNS))
+    )
+    in_bucket = Window.partitionBy("id", "_b").orderBy("timestamp", "purchase_history", *PROFILE_COLUMNS)
+    # Once ranked, rows need neither the purchase text nor a second profile.
+    ranked = checkpointed(
+        rows.select(
             "id",
+            "_b",
             "timestamp",
+            *PROFILE_COLUMNS,
+            "_look",
             "_copies",
-            F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)).alias("_b"),
-            order.alias("_o"),
-            profile.alias("_prof"),
+            F.row_number().over(in_bucket).alias("_n"),
+            F.lag("_look").over(in_bucket).alias("_prev_in"),
+            F.sum("_copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
         )
     )
-    in_bucket = Window.partitionBy("id", "_b").orderBy("_o")
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = rows.select(
-        "*",
-        F.lag("_prof").over(in_bucket).alias("_prev_in"),
-        (F.row_number().over(in_bucket) == 1).alias("_first_in"),
-        F.sum("_copies").over(upto).alias("_cum_in"),
-    )
     per_user = Window.partitionBy("id").orderBy("_b")
-    buckets = rows.groupBy("id", "_b").agg(
-        F.max_by("_prof", "_o").alias("_last"), F.sum("_copies").alias("_bc")
+    buckets = ranked.groupBy("id", "_b").agg(
+        F.max_by("_look", "_n").alias("_last"), F.sum("_copies").alias("_bc")
     )
     buckets = buckets.select(
         "id",
@@ -124,26 +122,27 @@ def profile_history(records: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
         ).alias("_offset"),
         F.sum("_bc").over(Window.partitionBy("id")).alias("_total"),
     )
-    joined = ranked.join(buckets, ["id", "_b"])
-    prev = F.when(F.col("_first_in"), F.col("_prev_last")).otherwise(F.col("_prev_in"))
-    changed = prev.isNull() | ~prev.eqNullSafe(F.col("_prof"))
-    starts = checkpointed(joined.where(changed).select(
+    # The first row of a bucket has no previous one there.
+    maybe = ranked.where(F.col("_prev_in").isNull() | (F.col("_prev_in") != F.col("_look")))
+    joined = maybe.join(buckets, ["id", "_b"])
+    prev = F.coalesce("_prev_in", "_prev_last")
+    starts = checkpointed(joined.where(prev.isNull() | (prev != F.col("_look"))).select(
         "id",
         "_b",
-        "_o",
-        "_prof",
+        "_n",
+        *PROFILE_COLUMNS,
         "_total",
         F.col("timestamp").alias("valid_from"),
-        (F.col("_offset") + F.col("_cum_in") - F.col("_copies")).alias("_start"),
+        (F.col("_offset") + F.coalesce("_before", F.lit(0))).alias("_start"),
     ))
-    next_in = Window.partitionBy("id", "_b").orderBy("_o")
+    next_in = Window.partitionBy("id", "_b").orderBy("_n")
     with_next = starts.select(
         "*",
         F.lead("_start").over(next_in).alias("_next_start"),
         F.lead("valid_from").over(next_in).alias("_next_from"),
     )
     firsts = starts.groupBy("id", "_b").agg(
-        F.min(F.struct("_o", "_start", "valid_from")).alias("_first")
+        F.min(F.struct("_n", "_start", "valid_from")).alias("_first")
     )
     firsts = firsts.select(
         "id", "_b", F.lead("_first").over(Window.partitionBy("id").orderBy("_b")).alias("_later")
@@ -154,7 +153,7 @@ def profile_history(records: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
         "id",
         "valid_from",
         F.coalesce(F.col("_next_from"), F.col("_later.valid_from")).alias("valid_to"),
-        *[F.col(f"_prof.{c}").alias(c) for c in PROFILE_COLUMNS],
+        *PROFILE_COLUMNS,
         (F.coalesce(next_start, F.col("_total")) - F.col("_start")).cast("long").alias("n_records"),
     )
 

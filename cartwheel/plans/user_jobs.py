@@ -129,14 +129,7 @@ PROVINCE_QUALITY_BREAKDOWN_SQL = (
 
 def duplicate_record_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records received more than once (all columns equal), with their copies."""
-    records = load_records(spark, base_dir)
-    cols = records.columns
-    return (
-        records.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-        .select("id", "timestamp", "purchase_history", "copies")
-    )
+    return users.repeated_records(load_records(spark, base_dir))
 
 
 DUPLICATE_RECORD_REPORT_SQL = (

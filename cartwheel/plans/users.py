@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import days_since, parse_date
+from cartwheel.functions.digest import row_digest
 from cartwheel.functions.purchase import parse_purchase
 from cartwheel.functions.text import extract_province
 from cartwheel.operators.histogram import histogram
@@ -170,6 +171,21 @@ def segment_histograms(
     return histogram(segment, columns or SEGMENT_HISTOGRAM_COLUMNS, bins)
 
 
+def repeated_records(records: DataFrame) -> DataFrame:
+    """Records with an equal in every column, once each, with their number of ``copies``.
+
+    The profile is compared by its digest, so only the columns returned are shuffled.
+    """
+    kept = ["id", "timestamp", "purchase_history"]
+    profile = row_digest(*[c for c in records.columns if c not in kept])
+    return (
+        records.groupBy(*kept, profile.alias("_profile"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+        .drop("_profile")
+    )
+
+
 def top_groups(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The ``k`` largest groups of ``key`` as ``(key, n, rank)``.
 

@@ -119,3 +119,12 @@ def test_segment_from_raw_records_equals_cleaned_path(spark, records, scratch_di
     assert sorted(map(tuple, pushed.collect())) == sorted(map(tuple, direct.collect()))
     plan = pushed._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(income), IsNotNull(credit_score), GreaterThanOrEqual(income" in plan
+
+
+def test_repeated_records_differ_in_no_column(records):
+    plain = records.where("id = 5")
+    # The same values under other columns: NULLs stand elsewhere.
+    moved = plain.withColumn("gender", F.lit(None).cast("string")).withColumn("email", F.lit("e@x"))
+    swapped = moved.withColumn("gender", F.col("email")).withColumn("email", F.lit(None).cast("string"))
+    found = users.repeated_records(plain.union(plain).union(moved).union(swapped).union(records)).collect()
+    assert [(r.id, r.purchase_history, r.copies) for r in found] == [(5, None, 3)]
