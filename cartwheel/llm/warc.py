@@ -188,36 +188,30 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: its response or revisit, request and metadata.
 
     Requests and metadata name their response in ``WARC-Concurrent-To``; all
-    records of a transaction meet under the response's id.  Parts that are
-    missing are null structs' fields; records whose response is missing, and
-    other record types, are left out.
+    records of a transaction meet under the response's id.  Missing parts have
+    null fields; records whose response is missing, and other record types, are
+    left out.  Of several records with the same id, one is taken whole.
     """
     answer = F.col("record_type").isin("response", "revisit")
     key = F.when(answer, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture_id")
 
-    def part(column: str, when: Column) -> Column:
-        return F.max(F.when(when, F.col(column)))
+    def one(kind: Column, *columns: str) -> Column:
+        return F.max(F.when(kind, F.struct(*columns)))
 
-    columns = {
-        "record_type": answer, "refers_to": answer, "target_uri": answer, "warc_date": answer,
-        "declared_digest": answer, "payload_bytes": answer, "payload_digest": answer,
-        "head": answer, "payload": answer,
-    }
-    is_request, is_metadata = F.col("record_type") == "request", F.col("record_type") == "metadata"
+    # The digest comes first, as it tells records apart before their texts do.
+    columns = ["declared_digest", "record_type", "refers_to", "target_uri", "warc_date"]
+    columns += ["payload_bytes", "payload_digest", "head", "payload"]
+    kind = F.col("record_type")
     grouped = records.groupBy(key).agg(
-        *[part(c, when).alias(c) for c, when in columns.items()],
-        part("record_id", is_request).alias("request_id"),
-        part("head", is_request).alias("request_head"),
-        part("record_id", is_metadata).alias("metadata_id"),
-        part("payload", is_metadata).alias("metadata_text"),
+        one(answer, *columns).alias("response"),
+        one(kind == "request", "record_id", "head").alias("request"),
+        one(kind == "metadata", "record_id", "payload").alias("metadata"),
     )
-    return grouped.where("capture_id is not null and record_type is not null").select(
+    return grouped.where("capture_id is not null and response is not null").select(
         "capture_id",
-        F.struct(*columns).alias("response"),
-        F.struct(F.col("request_id").alias("record_id"), F.col("request_head").alias("head")).alias(
-            "request"
+        "response",
+        F.struct("request.record_id", "request.head").alias("request"),
+        F.struct(F.col("metadata.record_id").alias("record_id"), F.col("metadata.payload").alias("text")).alias(
+            "metadata"
         ),
-        F.struct(
-            F.col("metadata_id").alias("record_id"), F.col("metadata_text").alias("text")
-        ).alias("metadata"),
     )
