@@ -28,8 +28,6 @@ from cartwheel.llm.tokens import tokenizer_file
 from cartwheel.session import run_dir
 from cartwheel.sources import scan_parquet, table_path, write_table
 
-VOCABULARY = 49_408
-
 
 def _read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(sf_dir, name))
@@ -91,7 +89,7 @@ def token_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files and describe each document read back from them."""
     folder = run_dir(spark, "tokens")
     manifest = token_files.write_token_files(
-        _read(spark, sf_dir, "documents"), f"{folder}/files", tokenizer_file(), VOCABULARY, end_id=2
+        _read(spark, sf_dir, "documents"), f"{folder}/files", tokenizer_file(), end_id=2
     )
     manifest = write_table(manifest, f"{folder}/manifest")
     return token_files.read_token_files(spark, manifest, f"{folder}/files").select(

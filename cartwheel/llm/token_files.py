@@ -36,6 +36,8 @@ def bits_for(vocabulary: int) -> int:
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` in ``bits`` bits each, lowest bit first."""
+    if len(ids) and int(ids.max()) >> bits:
+        raise ValueError(f"id {ids.max()} needs more than {bits} bits")
     if bits == 16:
         return ids.astype("<u2").tobytes()
     each = (ids[:, None] >> np.arange(bits, dtype="u4")) & 1
@@ -50,6 +52,12 @@ def unpack_bits(data: bytes, bits: int, n: int) -> np.ndarray:
     return each.reshape(n, bits) @ (np.uint32(1) << np.arange(bits, dtype="u4"))
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its store, which for a plain path is the cluster's default one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def filesystem(folder: str) -> tuple[fs.FileSystem, str]:
     """The store and path behind a folder's URI or plain path."""
     if "://" not in folder and not folder.startswith("file:"):
@@ -143,9 +151,7 @@ class TokenFileReader:
             i = j
 
 
-def write_token_files(
-    documents: DataFrame, folder: str, tokenizer: str, vocabulary: int, end_id: int = 2
-) -> DataFrame:
+def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int = 2) -> DataFrame:
     """Tokenise all documents and write them in ascending ``doc_id`` order.
 
     Documents are range-partitioned by id; each task writes one file into
@@ -158,14 +164,15 @@ def write_token_files(
     ``doc_id`` come first, as id -1.  Repeated ids keep all their rows.  Other
     columns are ignored; an empty table gives no files.
     """
-    bits = bits_for(vocabulary)
+    folder = qualified(documents.sparkSession, folder)
 
     def write(batches):
-        encode = word_encoder(tokenizer).encode
+        encoder = word_encoder(tokenizer)
+        bits = bits_for(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
         writer = None
         for batch in batches:
             doc_ids, texts = (column.to_pylist() for column in batch.columns)
-            for doc_id, ids in zip(doc_ids, encode(texts)):
+            for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
                 if writer is None:
                     store, path = filesystem(folder)
                     store.create_dir(path)
@@ -200,6 +207,7 @@ def read_token_files(spark: SparkSession, manifest: DataFrame, folder: str) -> D
     Returns ``doc_id``, ``start`` (ids of all documents before it, over all
     files), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
     """
+    folder = qualified(spark, folder)
 
     def read(batches):
         for batch in batches:

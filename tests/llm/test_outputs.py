@@ -104,6 +104,13 @@ def test_pages_without_an_id_are_captures_of_their_own(spark, scratch_dir):
     }
 
 
+def test_a_page_archived_twice_is_one_of_its_captures(spark, scratch_dir):
+    rows = [(1, "http://a/1", "b"), (1, "http://b/2", "a"), (1, "http://b/2", "a")]
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch_dir}/a")
+    (row,) = warc.assemble_captures(warc.read_warc(spark, f"{scratch_dir}/a")).collect()
+    assert (1, row.response.target_uri, row.response.payload) in rows
+
+
 def test_cut_archive_is_an_error():
     with pytest.raises(ValueError):
         list(warc.records_in(io.BytesIO(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort")))
@@ -125,10 +132,15 @@ def test_token_file_random_access(vocabulary):
     assert [each.tolist() for _, _, each in reader.documents()] == [d.tolist() for d in docs]
 
 
+def test_an_id_beyond_the_vocabulary_is_an_error():
+    with pytest.raises(ValueError):
+        token_files.pack_bits(np.array([1, 8], "u4"), 3)
+
+
 def test_token_files_hold_all_documents_in_order(spark, documents, ids, no_documents, scratch_dir):
     for name, docs, want in (("all", documents, ids), ("none", no_documents, {})):
         folder = os.path.join(scratch_dir, name)
-        manifest = token_files.write_token_files(docs, f"{folder}/files", tokenizer_file(), 49_408)
+        manifest = token_files.write_token_files(docs, f"{folder}/files", tokenizer_file())
         manifest = write_table(manifest, f"{folder}/manifest")
         rows = token_files.read_token_files(spark, manifest, f"{folder}/files").collect()
         at = 0
