@@ -198,18 +198,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     def one(kind: Column, *columns: str) -> Column:
         return F.max(F.when(kind, F.struct(*columns)))
 
-    # The digest comes first, as it tells records apart before their texts do.
-    columns = ["declared_digest", "record_type", "refers_to", "target_uri", "warc_date"]
-    columns += ["payload_bytes", "payload_digest", "head", "payload"]
+    # The payload follows the record chosen by the other columns, whose digest
+    # settles it, so it isn't shuffled for those who don't ask for it.
+    columns = ["payload_digest", "record_type", "refers_to", "target_uri", "warc_date"]
+    columns += ["declared_digest", "payload_bytes", "head"]
     kind = F.col("record_type")
     grouped = records.groupBy(key).agg(
         one(answer, *columns).alias("response"),
+        F.max_by("payload", F.when(answer, F.struct(*columns))).alias("payload"),
         one(kind == "request", "record_id", "head").alias("request"),
         one(kind == "metadata", "record_id", "payload").alias("metadata"),
     )
     return grouped.where("capture_id is not null and response is not null").select(
         "capture_id",
-        "response",
+        F.struct("response.*", "payload").alias("response"),
         F.struct("request.record_id", "request.head").alias("request"),
         F.struct(F.col("metadata.record_id").alias("record_id"), F.col("metadata.payload").alias("text")).alias(
             "metadata"
