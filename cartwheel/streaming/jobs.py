@@ -12,7 +12,8 @@ Exactly-once delivery comes from Spark's checkpointed sources and sinks:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from cartwheel.plans.purchases import FACT_COLUMNS, flatten_purchases
 from cartwheel.sources.tables import USER_RECORDS_SCHEMA
 from cartwheel.sources.versions import latest_version, versions
 
+# Tasks that keep the open hours of a stream; each holds a few rows.
+HOUR_PARTITIONS = 4
+
 
 def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """User-record files at ``path`` (a folder or glob) as a stream."""
@@ -43,6 +47,23 @@ def run_stream(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
     return query
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Streams run in this context keep their state in at most ``n`` partitions.
+
+    A stream has one task per state partition in every batch, however little
+    changed, and each reports to the driver.  A checkpoint keeps the number it
+    was begun with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(n, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def flatten_stream(
     records: DataFrame,
     catalog_lines: DataFrame,
@@ -200,7 +221,8 @@ def late_hourly_count_stream(
     of the latest event time always count.  Records further behind are not
     guaranteed to count: an hour already written is never updated again, but
     the watermark's guarantee runs one way only, so such a record may still
-    be counted in an hour that was never open.
+    be counted in an hour that was never open.  The open hours are few rows
+    however many records arrive, so ``HOUR_PARTITIONS`` tasks keep them.
     """
     counts = (
         records.where(F.col("timestamp").isNotNull())
@@ -215,7 +237,8 @@ def late_hourly_count_stream(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    return run_stream(writer, available_now)
+    with state_partitions(records.sparkSession, HOUR_PARTITIONS):
+        return run_stream(writer, available_now)
 
 
 def last_version(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -236,5 +259,6 @@ __all__ = [
     "quality_counter_stream",
     "record_stream",
     "run_stream",
+    "state_partitions",
     "stored_rows",
 ]

@@ -114,6 +114,16 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch_dir):
     assert "16:00" not in got
 
 
+def test_open_hours_are_kept_by_few_tasks(spark, small_dir, scratch_dir):
+    src, ck = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "ck")
+    _split_records(spark, small_dir, src, parts=2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    S.late_hourly_count_stream(S.record_stream(spark, src, 1), os.path.join(scratch_dir, "hours"), ck)
+    kept = [name for name in os.listdir(f"{ck}/state/0") if name.isdigit()]
+    assert 1 <= len(kept) <= S.HOUR_PARTITIONS < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_stream_jobs_read_the_named_table_alone_and_resume(spark, small_dir, scratch_dir):
     import pytest
 
