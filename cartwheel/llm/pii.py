@@ -56,7 +56,7 @@ LOOKS = {
 }
 
 
-# Of the false runs in the sample some are secrets that nothing announces, so they weigh less.
+# Of the runs that count as false some are secrets that nothing announces, so they weigh less.
 NUMBER_CAUTION, SECRET_CAUTION = 99, 1
 
 
@@ -128,48 +128,61 @@ def candidates(documents: DataFrame) -> DataFrame:
     )
 
 
-def _score(
-    found: DataFrame, label: str, features: dict[str, str], sample_rows: int, caution: float
-) -> DataFrame:
-    """Add ``accepted`` by boosted trees, learnt from candidates whose ``label`` is known.
+def best_threshold(scores: DataFrame) -> float | None:
+    """The score from which on accepting everything gains most; None if nothing gains.
 
-    The trees learn from a sample of at most ``sample_rows`` labelled candidates.
-    A fifth of it is held out to set the threshold: one false candidate above it
-    weighs as much as ``caution`` true ones.  Without both labels nothing is accepted.
+    ``scores`` has ``score`` (0 to 1) and ``gain``.  Equal scores stand or fall
+    together; the threshold lies halfway to the next lower one.  Gains are summed
+    within steps of a thousandth and over the steps, so no task needs all scores.
+    """
+    step = F.floor(F.col("score") * 1000).alias("step")
+    gains = scores.groupBy(step, "score").agg(F.sum("gain").alias("gain"))
+    gains = write_table(gains, f"{run_dir(scores.sparkSession, 'pii')}/gains")
+    higher = W.orderBy(F.desc("step")).rowsBetween(W.unboundedPreceding, -1)
+    steps = gains.groupBy("step").agg(F.sum("gain").alias("gain"))
+    steps = steps.select("step", F.coalesce(F.sum("gain").over(higher), F.lit(0.0)).alias("before"))
+    within = F.sum("gain").over(W.partitionBy("step").orderBy(F.desc("score")))
+    totals = gains.withColumn("within", within).join(steps, "step")
+    best = totals.agg(F.max(F.struct((F.col("before") + F.col("within")).alias("total"), "score"))).first()[0]
+    if best is None or best.total <= 0:
+        return None
+    lower = gains.where(F.col("score") < best.score).agg(F.max("score")).first()[0]
+    return (best.score + (lower or 0.0)) / 2
+
+
+def _score(found: DataFrame, label: str, features: dict[str, str], caution: float) -> DataFrame:
+    """Add ``accepted`` by boosted trees, learnt from all candidates whose ``label`` is known.
+
+    Candidates with equal features and labels are one row that weighs as much as
+    they do.  A fifth of the candidates is held out to set the threshold: one
+    false candidate above it weighs as much as ``caution`` true ones.  Without
+    both labels nothing is accepted.
     """
-    spark = found.sparkSession
     nothing = found.withColumn("accepted", F.lit(False))
-    order = F.xxhash64("row", "start", "kind")
-    known = found.where(F.col(label).isNotNull()).withColumn("order", order)
-    sample = known.orderBy("order").limit(sample_rows).withColumn("label", F.col(label).cast("double"))
-    sample = write_table(sample, f"{run_dir(spark, 'pii')}/sample").coalesce(1)
-    held_out = F.pmod("order", F.lit(5)) == 0
-    if sample.where(~held_out).select("label").distinct().count() < 2:
+    held_out = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(5)) == 0
+    known = (
+        found.where(F.col(label).isNotNull())
+        .groupBy(held_out.alias("held_out"), F.col(label).cast("double").alias("label"), *features)
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    )
+    known = write_table(known, f"{run_dir(found.sparkSession, 'pii')}/known")
+    learnt = known.where("not held_out")
+    if learnt.select("label").distinct().count() < 2:
         return nothing
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1)
-    model = trees.fit(assembler.transform(sample.where(~held_out)))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="weight")
+    model = trees.fit(assembler.transform(learnt))
     score = vector_to_array("probability")[1]
-    tested = (
-        model.transform(assembler.transform(sample.where(held_out)))
-        .select(score.alias("score"), "label")
-        .collect()
-    )
-    threshold, best, gain = None, 0.0, 0.0
-    ranked = sorted(tested, reverse=True)
-    for n, (value, true) in enumerate(ranked, 1):
-        gain += 1 if true else -caution
-        # Equal scores stand or fall together; the threshold lies halfway to the next one.
-        after = ranked[n][0] if n < len(ranked) else 0.0
-        if gain > best and after < value:
-            threshold, best = (value + after) / 2, gain
+    gain = F.when(F.col("label") == 1, F.col("weight")).otherwise(-caution * F.col("weight"))
+    tested = model.transform(assembler.transform(known.where("held_out")))
+    threshold = best_threshold(tested.select(score.alias("score"), gain.alias("gain")))
     if threshold is None:
         return nothing
     scored = model.transform(assembler.transform(found.fillna(0.0, list(features))))
     return scored.withColumn("accepted", score >= threshold).select(*nothing.columns)
 
 
-def find_personal_data(documents: DataFrame, sample_rows: int = 5_000) -> DataFrame:
+def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data in every whole text: emails, IP addresses, card and phone numbers, secrets.
 
     Matches that pass their kind's check are always reported.  Boosted trees add
@@ -187,11 +200,11 @@ def find_personal_data(documents: DataFrame, sample_rows: int = 5_000) -> DataFr
     spark = documents.sparkSession
     found = write_table(candidates(documents), f"{run_dir(spark, 'pii')}/candidates")
     plain = found.where("kind is null or kind not in ('national', 'secret')")
-    numbers = _score(found.where("kind not in ('email', 'secret')"), "valid", FEATURES, sample_rows, NUMBER_CAUTION)
+    numbers = _score(found.where("kind not in ('email', 'secret')"), "valid", FEATURES, NUMBER_CAUTION)
     national = numbers.where("kind = 'national'").withColumn(
         "accepted", F.expr("accepted and char_length(digits) between 9 and 15")
     )
-    secrets = _score(found.where("kind = 'secret'"), "named", LOOKS, sample_rows, SECRET_CAUTION)
+    secrets = _score(found.where("kind = 'secret'"), "named", LOOKS, SECRET_CAUTION)
     scored = plain.withColumn("accepted", F.lit(False)).unionByName(national).unionByName(secrets)
     base = F.coalesce("valid", F.lit(False))
     by_start = W.partitionBy("row").orderBy("start", "end")

@@ -87,6 +87,39 @@ def test_trees_find_secrets_that_texts_name_and_others(spark):
     assert sum(bool(spans[i]) for i in range(300, 900)) <= 6
 
 
+def test_trees_learn_from_every_known_candidate(spark, monkeypatch):
+    weights = []
+
+    class Trees(pii.GBTClassifier):
+        def fit(self, dataset):
+            weights.append(dataset.agg(F.sum("weight")).first()[0])
+            return super().fit(dataset)
+
+    monkeypatch.setattr(pii, "GBTClassifier", Trees)
+    # Made-up addresses, some of them with parts over 255.
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.expr("'at 10.0.0.' || id % 400").alias("text"))
+    assert pii.find_personal_data(docs).where(F.size("spans") > 0).count() == 50 * 256
+    known = pii.candidates(docs).where("valid is not null").count()
+    assert len(weights) == 1 and 0.79 * known < weights[0] < 0.81 * known
+
+
+def test_threshold_with_the_highest_gain(spark):
+    rng = random.Random(3)
+    scores = [(rng.randrange(5000) / 5000, rng.choice([1.0, 1.0, -3.0])) for _ in range(4000)]
+    scores = [(s, 1.0 if s > 0.8 and rng.random() < 0.9 else gain) for s, gain in scores]
+    values = sorted({s for s, _ in scores}, reverse=True)
+    total = {v: sum(gain for s, gain in scores if s >= v) for v in values}
+    best = max(values, key=lambda v: (total[v], v))
+    after = max(v for v in values if v < best)
+
+    def threshold(rows):
+        return pii.best_threshold(spark.createDataFrame(rows, "score double, gain double"))
+
+    assert threshold(scores) == (best + after) / 2
+    assert threshold([(0.5, 1.0), (0.5, 1.0)]) == 0.25
+    assert threshold([(0.5, 1.0), (0.5, -1.0)]) is None and threshold([]) is None
+
+
 def test_offsets_of_repeated_rows_and_rows_without_an_id(spark):
     text = "é 10.0.0.1 and 10.0.0.2"  # made-up addresses
     rows = [(1, text), (1, text), (1, "10.0.0.9"), (None, text), (None, "x")]
